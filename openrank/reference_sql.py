@@ -336,3 +336,77 @@ SELECT feed_date, CAST(inserted AS BIGINT) AS inserted, CAST(touched - inserted
        CAST(state_rows - touched AS BIGINT) AS carried, CAST(opens_added AS BIGINT) AS opens_added,
        CAST(state_rows AS BIGINT) AS state_rows
 FROM per_day"""
+
+# State after every run date, by brute force: each run date joined with all earlier merges.
+DATED_STATES_CTE = f"""run_dates AS (
+  SELECT DISTINCT feed_date FROM campaign_feed WHERE feed_date BETWEEN {START} AND {END}
+),
+merges AS (
+  SELECT DATE '2024-02-29' AS applied, userId, campaign, open_count, last_event_date FROM user_state_base
+  UNION ALL
+  SELECT feed_date, userId, campaign, open_count, last_event_date FROM rollups
+  WHERE feed_date IN (SELECT feed_date FROM run_dates)
+),
+report_days AS (
+  SELECT DISTINCT feed_date AS report_date FROM (
+    SELECT feed_date FROM campaign_feed UNION ALL SELECT feed_date FROM engagement_events
+  ) WHERE feed_date BETWEEN {START} AND {END}
+),
+states AS (
+  SELECT d.report_date, m.userId, m.campaign, sum(m.open_count) AS open_count, max(m.last_event_date) AS last_event_date
+  FROM report_days d JOIN merges m ON m.applied <= d.report_date
+  GROUP BY d.report_date, m.userId, m.campaign
+),
+dated_matched AS (
+  SELECT s.report_date, h.campaign_id, h.campaign_name, h.number_of_steps,
+         CASE WHEN h.number_of_steps <> 0 THEN s.open_count / h.number_of_steps END AS percent_completion
+  FROM states s JOIN history h ON s.campaign = h.campaign_id AND s.last_event_date = h.snapshot_date
+       AND h.snapshot_date <= s.report_date
+),
+dated_ranked AS (
+  SELECT report_date, campaign_name, campaign_id,
+         round(CAST(avg(percent_completion) AS DECIMAL(38,18)), 12) AS m12,
+         CAST(dense_rank() OVER (PARTITION BY report_date
+              ORDER BY round(CAST(avg(percent_completion) AS DECIMAL(38,18)), 12) DESC NULLS LAST) AS INTEGER) AS rank
+  FROM dated_matched WHERE report_date IN (SELECT feed_date FROM run_dates)
+  GROUP BY report_date, campaign_name, campaign_id
+)"""
+
+RANKING_HISTORY = f"""WITH {CLEAN_CTE}, {HISTORY_CTE}, {DATED_STATES_CTE}
+SELECT report_date, campaign_name, CAST(round(m12, 2) AS DOUBLE) AS average_percent_completion, rank
+FROM dated_ranked ORDER BY report_date, rank, campaign_name NULLS LAST"""
+
+RANK_MOVEMENT = f"""WITH {CLEAN_CTE}, {HISTORY_CTE}, {DATED_STATES_CTE}
+SELECT report_date, campaign_id, campaign_name, CAST(round(m12, 2) AS DOUBLE) AS average_percent_completion, rank,
+       lag(rank) OVER (PARTITION BY campaign_id, campaign_name ORDER BY report_date) AS previous_rank,
+       CAST(lag(rank) OVER (PARTITION BY campaign_id, campaign_name ORDER BY report_date) - rank AS INTEGER) AS rank_change
+FROM dated_ranked"""
+
+REPORT_DAY_OVER_DAY = f"""WITH {CLEAN_CTE}, {HISTORY_CTE}, {DATED_STATES_CTE},
+a AS (SELECT campaign_id, campaign_name, CAST(round(m12, 2) AS DOUBLE) AS c FROM dated_ranked WHERE report_date = DATE '2024-04-30'),
+b AS (SELECT campaign_id, campaign_name, CAST(round(m12, 2) AS DOUBLE) AS c FROM dated_ranked WHERE report_date = {END}),
+pairs AS (SELECT campaign_id, campaign_name FROM a UNION SELECT campaign_id, campaign_name FROM b),
+joined AS (
+SELECT p.campaign_id, p.campaign_name,
+       (SELECT number_of_steps FROM history h WHERE h.campaign_id = p.campaign_id AND h.snapshot_date = DATE '2024-04-30') AS steps_a,
+       (SELECT number_of_steps FROM history h WHERE h.campaign_id = p.campaign_id AND h.snapshot_date = {END}) AS steps_b,
+       (SELECT c FROM a WHERE a.campaign_id = p.campaign_id AND a.campaign_name IS NOT DISTINCT FROM p.campaign_name) AS completion_a,
+       (SELECT c FROM b WHERE b.campaign_id = p.campaign_id AND b.campaign_name IS NOT DISTINCT FROM p.campaign_name) AS completion_b
+FROM pairs p)
+SELECT *, CAST(steps_b - steps_a AS INTEGER) AS steps_added FROM joined"""
+
+RUN_RECONCILIATION = f"""WITH {CLEAN_CTE}, {HISTORY_CTE}, {DATED_STATES_CTE},
+ran AS (SELECT feed_date FROM run_dates)
+SELECT d.report_date AS feed_date,
+  CAST((SELECT count(*) FROM engagement_events e WHERE e.feed_date = d.report_date) AS BIGINT) AS raw_events,
+  CAST(CASE WHEN d.report_date IN (SELECT * FROM ran) THEN (SELECT count(*) FROM deduped x WHERE x.feed_date = d.report_date) ELSE 0 END AS BIGINT) AS deduped,
+  CAST(CASE WHEN d.report_date IN (SELECT * FROM ran) THEN (SELECT count(*) FROM deduped x WHERE x.feed_date = d.report_date
+       AND (action IS NULL OR action = 'DELIVERY_FAILED')) ELSE 0 END AS BIGINT) AS failed_dropped,
+  CAST(CASE WHEN d.report_date IN (SELECT * FROM ran) THEN (SELECT count(*) FROM kept x WHERE x.feed_date = d.report_date
+       AND (userId IS NULL OR campaign IS NULL OR event_date IS NULL)) ELSE 0 END AS BIGINT) AS quarantined,
+  CAST(CASE WHEN d.report_date IN (SELECT * FROM ran) THEN (SELECT count(*) FROM rollups x WHERE x.feed_date = d.report_date) ELSE 0 END AS BIGINT) AS rollup_rows,
+  CAST((SELECT count(*) FROM campaign_feed c WHERE c.feed_date = d.report_date) AS BIGINT) AS campaign_rows,
+  CAST((SELECT count(DISTINCT id) FROM campaign_feed c WHERE c.feed_date = d.report_date) AS BIGINT) AS snapshot_rows,
+  CAST((SELECT count(*) FROM states s WHERE s.report_date = d.report_date) AS BIGINT) AS state_rows,
+  CAST((SELECT count(*) FROM dated_matched m WHERE m.report_date = d.report_date) AS BIGINT) AS matched_rows
+FROM report_days d"""

@@ -47,3 +47,17 @@ CASES = [
 def test_matches_sql(spark, small_folder, name, statement, ordered):
     result = getattr(catalog, name)(spark, small_folder)
     assert_same(result, small_folder, statement, ordered)
+
+
+TIMELINE_CASES = [
+    ("ranking_history", sql.RANKING_HISTORY, True),
+    ("rank_movement", sql.RANK_MOVEMENT, False),
+    ("report_day_over_day", sql.REPORT_DAY_OVER_DAY, False),
+    ("run_reconciliation", sql.RUN_RECONCILIATION, False),
+]
+
+
+@pytest.mark.parametrize("name,statement,ordered", TIMELINE_CASES, ids=[c[0] for c in TIMELINE_CASES])
+def test_timeline_matches_sql(spark, small_folder, name, statement, ordered):
+    result = getattr(catalog, name)(spark, small_folder)
+    assert_same(result, small_folder, statement, ordered)
