@@ -434,3 +434,9 @@ def sink_overview_csv(spark: SparkSession, folder: str, run_date: str = WINDOW_E
     overview = camp.flatten_campaigns(feeds.campaigns.where(F.col("feed_date") == F.lit(day)))
     warehouse.write_overview(overview, day)
     return warehouse.read_report("overview", day)
+
+
+def sink_ranking_csv(spark: SparkSession, folder: str, run_date: str = WINDOW_END) -> DataFrame:
+    """One run date's ranking CSV of a rebuilt window, read back in file order."""
+    warehouse = rebuild_window(spark, folder)
+    return warehouse.read_report("ranking", run_date)

@@ -52,8 +52,9 @@ def _history_cte(through: str | None = None) -> str:
 HISTORY_CTE = _history_cte()
 
 # Per feed date: distinct records, failures dropped, unusable rows set aside.
-CLEAN_CTE = f"""deduped AS (
-  SELECT DISTINCT feed_date, userId, campaign, action, eventTimestamp FROM engagement_events
+def _clean_cte(source: str = "engagement_events") -> str:
+    return f"""deduped AS (
+  SELECT DISTINCT feed_date, userId, campaign, action, eventTimestamp FROM {source}
 ),
 kept AS (
   SELECT *, {EVENT_DATE} AS event_date FROM deduped
@@ -70,6 +71,9 @@ rollups AS (
 )"""
 
 
+CLEAN_CTE = _clean_cte()
+
+
 def _state_cte(through: str = END) -> str:
     return f"""run_dates AS (
   SELECT DISTINCT feed_date FROM campaign_feed WHERE feed_date BETWEEN {START} AND {END}

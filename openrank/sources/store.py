@@ -159,11 +159,14 @@ class Warehouse:
 
         Only the given dates are marked, so an incomplete folder left by an
         earlier stopped run is never promoted by accident. A date with no rows
-        still gets an (empty) complete folder.
+        still gets an (empty) complete folder. The rebalance hint lets adaptive
+        execution gather each small date into few files and split a large
+        date across many tasks.
         """
         days = sorted({_date(d) for d in dates})
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", column)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(column)
             .parquet(base)
@@ -206,7 +209,7 @@ class Warehouse:
             raise FileNotFoundError(folder)
         return read_csv(self.spark, folder, schema)
 
-    def write_reports_by_date(self, frames: dict, threads: int = 8) -> None:
+    def write_reports_by_date(self, frames: dict, threads: int = 16) -> None:
         """Write many small dated report folders concurrently.
 
         ``frames`` maps (report, date) to a DataFrame. Each write is its own
