@@ -74,7 +74,7 @@ def campaign_flatten(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_stamp(spark: SparkSession, folder: str) -> DataFrame:
     """Flattened campaigns stamped with the run date of their file."""
-    return camp.stamp_snapshots(Feeds(spark, folder).campaigns)
+    return camp.stamp_snapshots(Feeds(spark, folder).campaigns).select(*camp.SNAPSHOT_COLUMNS)
 
 
 def snapshot_append(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,34 +33,52 @@ def stamp_snapshots(raw: DataFrame, run_date: Column | str = "feed_date") -> Dat
     """Flattened campaigns with ``snapshot_date`` set to the run date of their file.
 
     The run date comes from the file (its ``feed_date`` by default, or a
-    literal), never from dates inside the data.
+    literal), never from dates inside the data. The file name is kept, when
+    present, so that copies of a campaign can be told apart.
     """
     run = F.col(run_date) if isinstance(run_date, str) else run_date
-    return flatten_campaigns(raw.withColumn("snapshot_date", run), "snapshot_date").select(
-        *SNAPSHOT_COLUMNS
-    )
+    keep = ["snapshot_date"] + (["source_file"] if "source_file" in raw.columns else [])
+    flat = flatten_campaigns(raw.withColumn("snapshot_date", run), *keep)
+    return flat.select(*SNAPSHOT_COLUMNS, *keep[1:])
+
+
+def _filled(name: str, empty) -> list[Column]:
+    """A column as (is present, value with nulls filled), which orders nulls first in any engine."""
+    return [F.col(name).isNotNull(), F.coalesce(F.col(name), F.lit(empty))]
 
 
 def unique_snapshots(snapshots: DataFrame) -> DataFrame:
     """One row per (campaign_id, snapshot_date), leaving out rows without an id.
 
     Copies of an id on one date (a repeated element, a resend file, a date
-    stored twice) collapse to one; if they differ the least of their values
-    is kept, so the choice is the same on every run.
+    stored twice) collapse to one. When they differ, the copy from the
+    greatest file name wins (a ``_resend`` file sorts after the day's main
+    file), then the greatest values, so every run makes the same choice.
     """
+    source = F.coalesce(F.col("source_file"), F.lit("")) if "source_file" in snapshots.columns else F.lit("")
+    order = F.struct(
+        source,
+        *_filled("campaign_name", ""),
+        *_filled("number_of_steps", 0),
+        *_filled("start_date", "0001-01-01"),
+        *_filled("end_date", "0001-01-01"),
+    )
     values = F.struct(*SNAPSHOT_VALUES)
     return (
         snapshots.where(F.col("campaign_id").isNotNull())
         .groupBy("campaign_id", "snapshot_date")
-        .agg(F.min(values).alias("v"))
+        .agg(F.max_by(values, order).alias("v"))
         .select("campaign_id", *[F.col("v." + c).alias(c) for c in SNAPSHOT_VALUES], "snapshot_date")
     )
 
 
 def append_history(stored: DataFrame, new_snapshots: DataFrame) -> DataFrame:
     """Stored history plus new snapshot rows, unique per campaign and date."""
-    both = stored.select(*SNAPSHOT_COLUMNS).unionByName(new_snapshots.select(*SNAPSHOT_COLUMNS))
-    return unique_snapshots(both)
+    def with_source(df: DataFrame) -> DataFrame:
+        source = F.col("source_file") if "source_file" in df.columns else F.lit(None).cast("string")
+        return df.select(*SNAPSHOT_COLUMNS, source.alias("source_file"))
+
+    return unique_snapshots(with_source(stored).unionByName(with_source(new_snapshots)))
 
 
 def _same_values(left: str, right: str) -> Column:

@@ -36,16 +36,23 @@ FLAT_COLUMNS = f"""id AS campaign_id, details.name AS campaign_name,
 def _history_cte(through: str | None = None) -> str:
     limit = f"AND snapshot_date <= {through}" if through else ""
     return f"""history AS (
-  SELECT campaign_id, snapshot_date,
-         min(campaign_name) AS campaign_name, min(number_of_steps) AS number_of_steps,
-         min(start_date) AS start_date, min(end_date) AS end_date
+  SELECT campaign_id, campaign_name, number_of_steps, start_date, end_date, snapshot_date
   FROM (
-    SELECT campaign_id, campaign_name, number_of_steps, start_date, end_date, snapshot_date
-    FROM campaign_snapshot_base
-    UNION ALL
-    SELECT {FLAT_COLUMNS}, feed_date AS snapshot_date FROM campaign_feed
-  ) WHERE campaign_id IS NOT NULL {limit}
-  GROUP BY campaign_id, snapshot_date
+    SELECT *, row_number() OVER (
+      PARTITION BY campaign_id, snapshot_date
+      ORDER BY coalesce(source_file, '') DESC,
+               campaign_name IS NOT NULL DESC, campaign_name DESC,
+               number_of_steps IS NOT NULL DESC, number_of_steps DESC,
+               start_date IS NOT NULL DESC, start_date DESC,
+               end_date IS NOT NULL DESC, end_date DESC) AS copy
+    FROM (
+      SELECT campaign_id, campaign_name, number_of_steps, start_date, end_date, snapshot_date,
+             CAST(NULL AS VARCHAR) AS source_file
+      FROM campaign_snapshot_base
+      UNION ALL
+      SELECT {FLAT_COLUMNS}, feed_date AS snapshot_date, source_file FROM campaign_feed
+    ) WHERE campaign_id IS NOT NULL {limit}
+  ) WHERE copy = 1
 )"""
 
 
