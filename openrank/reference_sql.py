@@ -33,7 +33,7 @@ FLAT_COLUMNS = f"""id AS campaign_id, details.name AS campaign_name,
        {_iso_date("details.schedule[2]")} AS end_date"""
 
 # History: stored rows plus every feed date's snapshot, one row per campaign and date.
-def _history_cte(through: str | None = None) -> str:
+def _history_cte(through: str | None = None, feed: str = "campaign_feed") -> str:
     limit = f"AND snapshot_date <= {through}" if through else ""
     return f"""history AS (
   SELECT campaign_id, campaign_name, number_of_steps, start_date, end_date, snapshot_date
@@ -50,7 +50,7 @@ def _history_cte(through: str | None = None) -> str:
              CAST(NULL AS VARCHAR) AS source_file
       FROM campaign_snapshot_base
       UNION ALL
-      SELECT {FLAT_COLUMNS}, feed_date AS snapshot_date, source_file FROM campaign_feed
+      SELECT {FLAT_COLUMNS}, feed_date AS snapshot_date, source_file FROM {feed}
     ) WHERE campaign_id IS NOT NULL {limit}
   ) WHERE copy = 1
 )"""
@@ -275,7 +275,11 @@ counted AS (
 SELECT * FROM counted WHERE names_for_id > 1 OR ids_with_name > 1"""
 
 RETROACTIVE_PENALTY_CHECK = f"""WITH {CLEAN_CTE}, {_state_cte()}, {HISTORY_CTE}, {MATCHED_CTE},
-latest AS (SELECT campaign_id, arg_max(number_of_steps, snapshot_date) AS latest_steps FROM history GROUP BY 1)
+latest AS (
+  SELECT h.campaign_id, h.number_of_steps AS latest_steps FROM history h
+  JOIN (SELECT campaign_id, max(snapshot_date) AS d FROM history GROUP BY 1) m
+    ON h.campaign_id = m.campaign_id AND h.snapshot_date = m.d
+)
 SELECT campaign_name, campaign_id, CAST(count(*) AS BIGINT) AS users, avg(percent_completion) AS pit_mean,
        avg(CASE WHEN latest_steps <> 0 THEN open_count / latest_steps END) AS naive_mean,
        CAST(count(*) FILTER (WHERE CASE WHEN latest_steps <> 0 THEN open_count / latest_steps END < percent_completion) AS BIGINT) AS penalised

@@ -41,3 +41,11 @@ def small_folder():
 @pytest.fixture(scope="session")
 def tiny_folder():
     return os.path.join(data_dir(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_folder():
+    folder = os.path.join(data_dir(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-row copy of the tables")
+    return folder

@@ -49,6 +49,13 @@ def test_matches_sql(spark, small_folder, name, statement, ordered):
     assert_same(result, small_folder, statement, ordered)
 
 
+@pytest.mark.parametrize("name,statement,ordered", CASES, ids=[c[0] for c in CASES])
+def test_matches_sql_on_odd_rows(spark, odd_folder, name, statement, ordered):
+    """The same checks on a copy of the tables with nulls, repeated rows and repeated keys."""
+    result = getattr(catalog, name)(spark, odd_folder)
+    assert_same(result, odd_folder, statement, ordered)
+
+
 TIMELINE_CASES = [
     ("ranking_history", sql.RANKING_HISTORY, True),
     ("rank_movement", sql.RANK_MOVEMENT, False),
