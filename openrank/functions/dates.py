@@ -13,8 +13,8 @@ ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # An event time: yyyy-MM-ddTHH:mm:ss, an optional fraction of 1 to 9 digits,
 # and an optional zone suffix (Z or +HH:MM / -HH:MM) that is ignored.
 EVENT_TIME_TEXT = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])"
-    r"(?:\.([0-9]{1,9}))?(?:Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+    r"(?:\.[0-9]{1,9})?(?:Z|[+-][0-9]{2}:[0-9]{2})?$"
 )
 
 
@@ -23,26 +23,22 @@ def iso_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE_TEXT), F.try_to_date(text, "yyyy-MM-dd"))
 
 
+# The fraction digits of a text already known to match EVENT_TIME_TEXT.
+FRACTION_TEXT = r"^.{19}\.([0-9]{1,9})"
+
+
 def event_time(text: Column) -> Column:
     """Local date-time written in an event timestamp, or null when the text is unusable.
 
     The zone suffix is dropped rather than applied, so the date part never
     shifts, and fraction digits beyond microseconds are cut, not rounded.
+    One full pattern match decides the layout; the value is then assembled
+    from fixed positions and cast, which also rejects impossible calendar
+    dates such as April 31.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, EVENT_TIME_TEXT, i)
-
-    fraction = F.rpad(F.substring(part(7), 1, 6), 6, "0")
-    seconds = F.concat(part(6), F.lit("."), fraction).cast("decimal(8,6)")
-    stamp = F.try_make_timestamp_ntz(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
-        seconds,
-    )
-    return F.when(text.rlike(EVENT_TIME_TEXT), stamp)
+    fraction = F.rpad(F.substring(F.regexp_extract(text, FRACTION_TEXT, 1), 1, 6), 6, "0")
+    local = F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 8), F.lit("."), fraction)
+    return F.when(text.rlike(EVENT_TIME_TEXT), local.try_cast("timestamp_ntz"))
 
 
 def run_date_from_file_name(name: Column, feed: str) -> Column:

@@ -425,3 +425,13 @@ SELECT d.report_date AS feed_date,
   CAST((SELECT count(*) FROM states s WHERE s.report_date = d.report_date) AS BIGINT) AS state_rows,
   CAST((SELECT count(*) FROM dated_matched m WHERE m.report_date = d.report_date) AS BIGINT) AS matched_rows
 FROM report_days d"""
+
+EVENT_TIMESTAMP_PARSE = f"""WITH parsed AS (
+  SELECT eventTimestamp,
+         CASE WHEN regexp_matches(eventTimestamp, {TS_PATTERN}) THEN TRY_CAST(
+           substr(eventTimestamp, 1, 10) || ' ' || substr(eventTimestamp, 12, 8) || '.' ||
+           rpad(substr(regexp_extract(eventTimestamp, '^.{{19}}\\.([0-9]{{1,9}})', 1), 1, 6), 6, '0')
+         AS TIMESTAMP) END AS event_ts
+  FROM engagement_events
+)
+SELECT eventTimestamp, event_ts, CAST(event_ts AS DATE) AS event_date, event_ts IS NOT NULL AS valid FROM parsed"""

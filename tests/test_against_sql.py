@@ -18,6 +18,7 @@ CASES = [
     ("events_dedup", sql.EVENTS_DEDUP, False),
     ("events_drop_failed", sql.EVENTS_DROP_FAILED, False),
     ("event_quarantine", sql.EVENT_QUARANTINE, False),
+    ("event_timestamp_parse", sql.EVENT_TIMESTAMP_PARSE, False),
     ("activity_rollup", sql.ACTIVITY_ROLLUP, False),
     ("state_merge", sql.STATE_MERGE, False),
     ("final_user_state", sql.FINAL_USER_STATE, False),
