@@ -83,8 +83,9 @@ def snapshot_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_change_history(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per campaign version with the dates it held."""
-    return camp.change_history(Feeds(spark, folder).history())
+    """One row per campaign version with the dates it held, stored as a change-only table."""
+    warehouse = Warehouse(spark, new_work_folder(spark, "versions"))
+    return warehouse.write_versions(camp.change_history(Feeds(spark, folder).history()))
 
 
 def snapshot_carry_forward(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ Layout under one root (any URI Spark can write)::
     internal/event_quarantine/feed_date=YYYY-MM-DD/        rejected event records
     internal/unmatched_users/report_date=YYYY-MM-DD/       state rows the report could not match
     internal/campaign_rejects/feed_date=YYYY-MM-DD/        unusable campaign elements
+    internal/campaign_versions/                            change-only campaign history
     output/reports/campaign_overview/campaign_overview_yyyyMMdd/
     output/reports/current_campaign_engagement_report/current_campaign_engagement_report_yyyyMMdd/
 
@@ -52,6 +53,7 @@ class Warehouse:
         self.quarantine = f"{self.root}/internal/event_quarantine"
         self.unmatched = f"{self.root}/internal/unmatched_users"
         self.campaign_rejects = f"{self.root}/internal/campaign_rejects"
+        self.versions = f"{self.root}/internal/campaign_versions"
         self.reports = f"{self.root}/output/reports"
 
     # dated folders ---------------------------------------------------------
@@ -145,6 +147,11 @@ class Warehouse:
         """Write snapshot rows of many dates in one job, replacing only those dates."""
         return self._write_partitions(history, self.snapshots, "snapshot_date", dates)
 
+    def write_versions(self, versions: DataFrame) -> DataFrame:
+        """Store the change-only campaign history (one row per version) and read it back."""
+        versions.write.mode("overwrite").parquet(self.versions)
+        return self.spark.read.schema(versions.schema).parquet(self.versions)
+
     # side tables -----------------------------------------------------------
     def write_dated(self, df: DataFrame, base: str, column: str, dates) -> list[dt.date]:
         return self._write_partitions(df, base, column, dates)
