@@ -188,3 +188,26 @@ def test_backfill_equals_daily_runs_and_resume_ignores_partial_versions(spark, w
     os.remove(stopped)
     assert resume(spark, bulk, campaigns, events, DAY2) == [DAY2]
     assert sorted(bulk.read_state_as_of(DAY2).collect()) == sorted(daily.read_state_as_of(DAY2).collect())
+
+
+def test_added_step_after_a_delivery_moves_the_user_to_the_new_count(spark, world):
+    root, landing = world
+    write_json(landing, "crm_campaign_20230721.json", [campaign("S", "Series", ["s1", "s2", "s3"])])
+    write_json(landing, "crm_engagement_20230721.json", [event("u1", "S", f"2023-07-21T0{i}:00:00", "MESSAGE_OPENED") for i in range(3)])
+    write_json(landing, "crm_campaign_20230722.json", [campaign("S", "Series", ["s1", "s2", "s3", "s4"])])
+    write_json(landing, "crm_engagement_20230722.json", [event("u1", "S", "2023-07-22T09:00:00", "MESSAGE_DELIVERED")])
+    store = Warehouse(spark, os.path.join(root, "store"))
+    assert ranking_rows(run_daily(spark, store, landing, DAY1).ranking) == [("Series", 1.0, 1)]
+    assert ranking_rows(run_daily(spark, store, landing, DAY2).ranking) == [("Series", 0.75, 1)]
+
+
+def test_an_open_delivered_on_two_days_counts_on_both(spark, world):
+    root, landing = world
+    write_json(landing, "crm_campaign_20230721.json", [campaign("S", "Series", ["s1", "s2", "s3", "s4"])])
+    write_json(landing, "crm_engagement_20230721.json", [event("u1", "S", "2023-07-21T01:00:00", "MESSAGE_OPENED")])
+    write_json(landing, "crm_campaign_20230722.json", [campaign("S", "Series", ["s1", "s2", "s3", "s4"])])
+    write_json(landing, "crm_engagement_20230722.json", [event("u1", "S", "2023-07-21T01:00:00", "MESSAGE_OPENED")])
+    store = Warehouse(spark, os.path.join(root, "store"))
+    run_daily(spark, store, landing, DAY1)
+    run_daily(spark, store, landing, DAY2)
+    assert [(r.open_count, r.last_event_date) for r in store.read_state_as_of(DAY2).collect()] == [(2, DAY1)]
