@@ -99,6 +99,11 @@ def campaign_name_changes(spark: SparkSession, folder: str) -> DataFrame:
     return camp.name_changes(Feeds(spark, folder).history())
 
 
+def campaign_schedule_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Campaign snapshots listed before their start or after their end date."""
+    return camp.schedule_drift(Feeds(spark, folder).history())
+
+
 def campaign_feed_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Campaign elements that cannot be used, with problem codes."""
     return camp.validate_campaigns(Feeds(spark, folder).campaigns)

@@ -186,3 +186,34 @@ def validate_campaigns(feed: DataFrame) -> DataFrame:
         feed.select("feed_date", "source_file", "id", codes.alias("problems"))
         .where(F.array_size("problems") > 0)
     )
+
+
+def schedule_drift(history: DataFrame) -> DataFrame:
+    """Snapshot rows of campaigns listed outside their own schedule.
+
+    ``position`` is before_start or after_end and ``days_outside`` the
+    distance to the nearer schedule bound; rows with a missing or unusable
+    bound are not judged. Campaigns listed after their end still collect
+    users and still appear in the ranking, so this shows where that happens.
+    """
+    day = F.col("snapshot_date")
+    position = (
+        F.when(day < F.col("start_date"), "before_start").when(day > F.col("end_date"), "after_end")
+    )
+    outside = F.when(day < F.col("start_date"), F.datediff("start_date", day)).otherwise(
+        F.datediff(day, "end_date")
+    )
+    return (
+        history.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull())
+        .withColumn("position", position)
+        .where(F.col("position").isNotNull())
+        .select(
+            "campaign_id",
+            "campaign_name",
+            "snapshot_date",
+            "start_date",
+            "end_date",
+            "position",
+            outside.cast("int").alias("days_outside"),
+        )
+    )

@@ -435,3 +435,10 @@ EVENT_TIMESTAMP_PARSE = f"""WITH parsed AS (
   FROM engagement_events
 )
 SELECT eventTimestamp, event_ts, CAST(event_ts AS DATE) AS event_date, event_ts IS NOT NULL AS valid FROM parsed"""
+
+CAMPAIGN_SCHEDULE_DRIFT = f"""WITH {HISTORY_CTE}
+SELECT campaign_id, campaign_name, snapshot_date, start_date, end_date,
+       CASE WHEN snapshot_date < start_date THEN 'before_start' ELSE 'after_end' END AS position,
+       CAST(CASE WHEN snapshot_date < start_date THEN start_date - snapshot_date ELSE snapshot_date - end_date END AS INTEGER) AS days_outside
+FROM history
+WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND (snapshot_date < start_date OR snapshot_date > end_date)"""

@@ -14,6 +14,7 @@ CASES = [
     ("snapshot_carry_forward", sql.SNAPSHOT_CARRY_FORWARD, False),
     ("campaign_name_changes", sql.CAMPAIGN_NAME_CHANGES, False),
     ("campaign_feed_validation", sql.CAMPAIGN_FEED_VALIDATION, False),
+    ("campaign_schedule_drift", sql.CAMPAIGN_SCHEDULE_DRIFT, False),
     ("campaign_overview_report", sql.CAMPAIGN_OVERVIEW_END, False),
     ("events_dedup", sql.EVENTS_DEDUP, False),
     ("events_drop_failed", sql.EVENTS_DROP_FAILED, False),
