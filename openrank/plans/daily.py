@@ -54,9 +54,19 @@ class DailyRun:
 
 
 def run_daily(
-    spark: SparkSession, warehouse: Warehouse, landing: str, run_date, lines: bool = False
+    spark: SparkSession,
+    warehouse: Warehouse,
+    landing: str,
+    run_date,
+    lines: bool = False,
+    element_per_line: bool = False,
 ) -> DailyRun:
-    """Run the daily job for ``run_date`` over the files in ``landing``."""
+    """Run the daily job for ``run_date`` over the files in ``landing``.
+
+    Event files are JSON arrays by default; ``lines`` reads JSON Lines and
+    ``element_per_line`` reads arrays written one element per line with a
+    splittable scan, for daily files too large for one task.
+    """
     day = as_date(run_date)
     token = day.strftime("%Y%m%d")
     campaign_paths = files_for_date(spark, landing, CAMPAIGN_FEED, token)
@@ -65,7 +75,7 @@ def run_daily(
     campaigns = read_campaign_files(spark, campaign_paths)
     if campaigns.limit(1).count() == 0:
         raise MissingCampaignFeed(f"the campaign files for {day} hold no campaigns")
-    events = read_event_files(spark, files_for_date(spark, landing, EVENT_FEED, token), lines)
+    events = read_event_files(spark, files_for_date(spark, landing, EVENT_FEED, token), lines, element_per_line)
 
     prior_state, _ = warehouse.read_state_before(day)
 

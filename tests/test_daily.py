@@ -211,3 +211,20 @@ def test_an_open_delivered_on_two_days_counts_on_both(spark, world):
     run_daily(spark, store, landing, DAY1)
     run_daily(spark, store, landing, DAY2)
     assert [(r.open_count, r.last_event_date) for r in store.read_state_as_of(DAY2).collect()] == [(2, DAY1)]
+
+
+def test_array_files_with_one_element_per_line_read_splittably(spark, world):
+    root, landing = world
+    records = [event(f"u{i}", "A", "2023-07-25T00:00:00", "MESSAGE_OPENED") for i in range(5)]
+    with open(os.path.join(landing, "crm_engagement_20230725.json"), "w", encoding="utf-8") as out:
+        out.write("[\n" + ",\n".join(json.dumps(r) for r in records) + "\n]\n")
+    with open(os.path.join(landing, "crm_engagement_20230726.json"), "w", encoding="utf-8") as out:
+        out.write("[" + ",\n".join(json.dumps(r) for r in records) + "]")
+    for day in ("20230725", "20230726"):
+        paths = files_for_date(spark, landing, "engagement", day)
+        fast = sorted(tuple(r) for r in read_event_files(spark, paths, element_per_line=True).collect())
+        slow = sorted(tuple(r) for r in read_event_files(spark, paths).collect())
+        assert fast == slow and len(fast) == 5
+    pretty = files_for_date(spark, landing, "engagement", "20230721")
+    with pytest.raises(Exception):
+        read_event_files(spark, pretty, element_per_line=True).collect()
