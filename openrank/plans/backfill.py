@@ -19,6 +19,7 @@ from openrank.operators.scoring import present_ranking
 from openrank.operators.state import expand_changes, merge_state, state_changes
 from openrank.plans.rebuild import as_date, in_range, run_date_list
 from openrank.plans.timeline import ranking_timeline
+from openrank.sources.scratch import shared_folder
 from openrank.sources.store import Warehouse
 
 
@@ -61,6 +62,7 @@ def backfill(
     Returns the run dates written.
     """
     start, end = as_date(start), as_date(end)
+    shared_folder(spark)
     dates = run_date_list(campaigns, start, end)
     if not dates:
         return []

@@ -4,12 +4,22 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+FALLBACK = "_openrank_checkpoints"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; an error when unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When the session names none, a folder under the session's warehouse
+    location (``spark.sql.warehouse.dir``, shared storage on a cluster) is
+    set as the checkpoint folder, so ``checkpoint()`` and working files
+    always land in storage every executor can reach.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/{FALLBACK}")
+        base = spark.sparkContext.getCheckpointDir()
     return base.rstrip("/")
 
 
