@@ -128,6 +128,53 @@ def unmatched_state(state: DataFrame, history: DataFrame) -> DataFrame:
     return located.select("userId", "campaign", "open_count", "last_event_date", reason.alias("reason"))
 
 
+def unmatched_by_date(versions: DataFrame, history: DataFrame, run_dates: DataFrame, last_date) -> DataFrame:
+    """Per run date, the state rows that date's exact-date matching drops, with the reason.
+
+    ``versions`` holds one full state per run date (column ``as_of``); a date
+    sees only snapshots stored up to it. The reasons are those of
+    :func:`unmatched_state`, judged against the history as it stood on the
+    date: a campaign's last stored date on D is the latest snapshot on or
+    before D, found by spreading each snapshot date over the days until the
+    next one (campaigns times days, joined by equality).
+    """
+    keys = broadcast_if_small(history.select("campaign_id", "snapshot_date"))
+    missing = versions.join(
+        keys,
+        (versions["campaign"] == keys["campaign_id"])
+        & (versions["last_event_date"] == keys["snapshot_date"])
+        & (keys["snapshot_date"] <= versions["as_of"]),
+        "left_anti",
+    )
+    by_date = Window.partitionBy("campaign_id").orderBy("snapshot_date")
+    end = F.lit(last_date).cast("date")
+    spans = keys.select(
+        "campaign_id",
+        F.min("snapshot_date").over(Window.partitionBy("campaign_id")).alias("first_date"),
+        F.col("snapshot_date").alias("last_date"),
+        F.coalesce(F.date_sub(F.lead("snapshot_date").over(by_date), 1), F.greatest("snapshot_date", end)).alias("until"),
+    )
+    bounds = spans.select(
+        "campaign_id", "first_date", "last_date", F.explode(F.sequence("last_date", "until")).alias("as_of")
+    ).join(F.broadcast(run_dates.select("as_of")), "as_of")
+    located = missing.join(
+        broadcast_if_small(bounds),
+        (missing["campaign"] == bounds["campaign_id"]) & (missing["as_of"] == bounds["as_of"]),
+        "left",
+    )
+    d = F.col("last_event_date")
+    reason = (
+        F.when(F.col("campaign").isNull(), "null_campaign")
+        .when(F.col("first_date").isNull(), "unknown_campaign")
+        .when(d < F.col("first_date"), "before_first")
+        .when(d > F.col("last_date"), "after_last")
+        .otherwise("gap")
+    )
+    return located.select(
+        missing["as_of"].alias("report_date"), "userId", "campaign", "open_count", "last_event_date", reason.alias("reason")
+    )
+
+
 def coverage_gaps(state: DataFrame, history: DataFrame) -> DataFrame:
     """Campaign and date pairs where users were last active but no snapshot exists."""
     unmatched = unmatched_state(state.where(F.col("campaign").isNotNull()), history)

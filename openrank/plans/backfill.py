@@ -15,7 +15,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from openrank.operators.campaigns import flatten_campaigns, stamp_snapshots, unique_snapshots
 from openrank.operators.events import accepted_events, prepare_events, rejected_events, rollup_activity
-from openrank.operators.scoring import present_ranking
+from openrank.operators.scoring import present_ranking, unmatched_by_date
 from openrank.operators.state import expand_changes, merge_state, state_changes
 from openrank.plans.rebuild import as_date, in_range, run_date_list
 from openrank.plans.timeline import ranking_timeline
@@ -80,8 +80,14 @@ def backfill(
     base_date = prior_date or (start - dt.timedelta(days=1))
     changes = state_changes(prior_state, rollups, base_date).checkpoint()
 
-    versions = expand_changes(changes, runs.withColumnRenamed("feed_date", "as_of"), end)
+    as_of = runs.withColumnRenamed("feed_date", "as_of")
+    versions = expand_changes(changes, as_of, end)
     warehouse.write_state_versions(versions, dates)
+    stored = warehouse.read_history(through=end)
+    stored_versions = warehouse.read_state_versions(dates)
+    warehouse.write_dated(
+        unmatched_by_date(stored_versions, stored, as_of, end), warehouse.unmatched, "report_date", dates
+    )
 
     if reports:
         write_reports(spark, warehouse, scoped, changes, dates, end)

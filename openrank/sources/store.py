@@ -23,6 +23,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import DateType, StringType, StructField, StructType
+
 from openrank.schemas import OVERVIEW, RANKING, SNAPSHOT, USER_STATE
 from openrank.sources import fs
 
@@ -110,6 +112,18 @@ class Warehouse:
         day = _date(run_date)
         return self.read_state_before(day + dt.timedelta(days=1))[0]
 
+    def read_state_versions(self, dates) -> DataFrame:
+        """Complete state versions of the given dates as one table with an ``as_of`` column."""
+        wanted = {_date(d) for d in dates}
+        chosen = [p for d, p in self.state_versions().items() if d in wanted]
+        schema = StructType(USER_STATE.fields + [StructField("as_of", DateType())])
+        if not chosen:
+            return self.spark.createDataFrame([], schema)
+        return (
+            self.spark.read.schema(schema).option("basePath", self.state).parquet(*chosen)
+            .select("as_of", *USER_STATE.fieldNames())
+        )
+
     def write_state_version(self, state: DataFrame, run_date) -> str:
         folder = f"{self.state}/as_of={_date(run_date).isoformat()}"
         state.write.mode("overwrite").parquet(folder)
@@ -120,6 +134,12 @@ class Warehouse:
         return self._write_partitions(versions, self.state, "as_of", dates)
 
     # snapshot history ------------------------------------------------------
+    def read_unmatched(self, run_date) -> DataFrame:
+        """The state rows a run date's report could not match, as stored beside its report."""
+        folder = f"{self.unmatched}/report_date={_date(run_date).isoformat()}"
+        schema = StructType(USER_STATE.fields + [StructField("reason", StringType())])
+        return self.spark.read.schema(schema).parquet(folder)
+
     def read_history(self, through=None, before=None) -> DataFrame:
         """Complete snapshot partitions on or before ``through`` / strictly before ``before``."""
         dates = self.snapshot_dates()

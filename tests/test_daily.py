@@ -181,6 +181,7 @@ def test_backfill_equals_daily_runs_and_resume_ignores_partial_versions(spark, w
     assert backfill(spark, bulk, campaigns, events, DAY1, DAY2) == [DAY1, DAY2]
     for day in (DAY1, DAY2):
         assert sorted(bulk.read_state_as_of(day).collect()) == sorted(daily.read_state_as_of(day).collect())
+        assert sorted(bulk.read_unmatched(day).collect()) == sorted(daily.read_unmatched(day).collect())
         assert ranking_rows(bulk.read_report("ranking", day)) == ranking_rows(daily.read_report("ranking", day))
     assert sorted(bulk.read_history().collect()) == sorted(daily.read_history().collect())
 
