@@ -34,6 +34,19 @@ def list_names(spark: SparkSession, path: str, directories: bool | None = None)
     return sorted(names)
 
 
+def complete_children(spark: SparkSession, path: str) -> set[str]:
+    """Names of the folders directly under ``path`` that hold a completion marker.
+
+    One glob lists every marker at once, instead of one existence check per
+    folder, so a history of thousands of dated folders costs one listing.
+    """
+    fs, p = _fs_and_path(spark, f"{path.rstrip('/')}/*/{MARKER}")
+    found = fs.globStatus(p)
+    if found is None:
+        return set()
+    return {status.getPath().getParent().getName() for status in found}
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """True when ``folder`` carries a completion marker."""
     return exists(spark, f"{folder.rstrip('/')}/{MARKER}")

@@ -60,15 +60,16 @@ class Warehouse:
 
     # dated folders ---------------------------------------------------------
     def _dated(self, base: str, column: str, complete_only: bool = True) -> dict[dt.date, str]:
-        found = {}
-        for name in fs.list_names(self.spark, base, directories=True):
-            if not name.startswith(column + "="):
-                continue
-            folder = f"{base}/{name}"
-            if complete_only and not fs.is_complete(self.spark, folder):
-                continue
-            found[_date(name.split("=", 1)[1])] = folder
-        return found
+        names = (
+            fs.complete_children(self.spark, base)
+            if complete_only
+            else set(fs.list_names(self.spark, base, directories=True))
+        )
+        return {
+            _date(name.split("=", 1)[1]): f"{base}/{name}"
+            for name in sorted(names)
+            if name.startswith(column + "=")
+        }
 
     def state_versions(self) -> dict[dt.date, str]:
         """Complete state versions by date."""
