@@ -8,6 +8,7 @@ equals running the days one by one.
 """
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,29 +69,37 @@ def backfill(
         return []
     prior_state, prior_date = warehouse.read_state_before(start)
     scoped = in_range(campaigns, "feed_date", start, end)
-
-    warehouse.write_snapshot_history(unique_snapshots(stamp_snapshots(scoped)), dates)
-
     runs = date_table(spark, dates, "feed_date")
+    as_of = runs.withColumnRenamed("feed_date", "as_of")
     prepared = prepare_events(
         in_range(events, "feed_date", start, end).join(F.broadcast(runs), "feed_date", "left_semi")
     )
-    warehouse.write_dated(rejected_events(prepared), warehouse.quarantine, "feed_date", dates)
-    rollups = rollup_activity(accepted_events(prepared))
-    base_date = prior_date or (start - dt.timedelta(days=1))
-    changes = state_changes(prior_state, rollups, base_date).checkpoint()
-
-    as_of = runs.withColumnRenamed("feed_date", "as_of")
-    versions = expand_changes(changes, as_of, end)
-    warehouse.write_state_versions(versions, dates)
-    stored = warehouse.read_history(through=end)
-    stored_versions = warehouse.read_state_versions(dates)
-    warehouse.write_dated(
-        unmatched_by_date(stored_versions, stored, as_of, end), warehouse.unmatched, "report_date", dates
-    )
 
-    if reports:
-        write_reports(spark, warehouse, scoped, changes, dates, end)
+    # Independent writes run as concurrent Spark jobs; each waits only for what it reads.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        snapshots = pool.submit(
+            warehouse.write_snapshot_history, unique_snapshots(stamp_snapshots(scoped)), dates
+        )
+        rejects = pool.submit(
+            warehouse.write_dated, rejected_events(prepared), warehouse.quarantine, "feed_date", dates
+        )
+        base_date = prior_date or (start - dt.timedelta(days=1))
+        changes = state_changes(prior_state, rollup_activity(accepted_events(prepared)), base_date).checkpoint()
+        versions = pool.submit(warehouse.write_state_versions, expand_changes(changes, as_of, end), dates)
+        snapshots.result()
+        versions.result()
+
+        def store_unmatched():
+            stored = unmatched_by_date(
+                warehouse.read_state_versions(dates), warehouse.read_history(through=end), as_of, end
+            )
+            warehouse.write_dated(stored, warehouse.unmatched, "report_date", dates)
+
+        unmatched = pool.submit(store_unmatched)
+        if reports:
+            write_reports(spark, warehouse, scoped, changes, dates, end)
+        unmatched.result()
+        rejects.result()
     return dates
 
 
