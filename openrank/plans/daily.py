@@ -7,10 +7,10 @@ Order of work for run date D:
 2. Load the latest complete state version before D (an absent state folder
    means a first run) and the complete history before D. Unusable stored
    state is an error and nothing is written.
-3. Store D's snapshot rows (replacing D's partition), the overview CSV,
-   unusable campaign elements, and rejected events.
-4. Merge D's rollup into the state and store it as version D.
-5. Read version D and the history through D back, score, rank, and write
+3. Store, as concurrent jobs, D's snapshot rows (replacing D's partition),
+   the overview CSV, unusable campaign elements, rejected events, and the
+   state merged with D's rollup as version D.
+4. Read version D and the history through D back, score, rank, and write
    the ranking CSV and the unmatched state rows.
 
 Every write replaces only D's own folders and none of them is read by the
@@ -18,6 +18,7 @@ same run, so rerunning D after a failure or a correction gives the same
 result as running it once.
 """
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,23 +81,38 @@ def run_daily(
     prior_state, _ = warehouse.read_state_before(day)
 
     snapshots = unique_snapshots(stamp_snapshots(campaigns, F.lit(day)))
-    warehouse.write_snapshot_date(snapshots, day)
-    warehouse.write_overview(flatten_campaigns(campaigns), day)
-    warehouse.write_one_date(
-        validate_campaigns(campaigns), warehouse.campaign_rejects, "feed_date", day
-    )
-
     prepared = prepare_events(events)
-    warehouse.write_one_date(rejected_events(prepared), warehouse.quarantine, "feed_date", day)
     rollup = rollup_activity(accepted_events(prepared))
-    state_folder = warehouse.write_state_version(merge_state(prior_state, rollup), day)
-
-    state = warehouse.read_state_folder(state_folder)
-    history = warehouse.read_history(through=day)
-    ranking = rank_report(lookup_exact(state, history))
-    warehouse.write_ranking(ranking, day)
-    unmatched = unmatched_state(state, history)
-    warehouse.write_one_date(
-        unmatched.withColumn("report_date", F.lit(day)), warehouse.unmatched, "report_date", day
-    )
+    state_folder = f"{warehouse.state}/as_of={day.isoformat()}"
+
+    # The day's writes are independent Spark jobs; they run concurrently.
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        writes = [
+            pool.submit(warehouse.write_snapshot_date, snapshots, day),
+            pool.submit(warehouse.write_overview, flatten_campaigns(campaigns), day),
+            pool.submit(
+                warehouse.write_one_date, validate_campaigns(campaigns), warehouse.campaign_rejects, "feed_date", day
+            ),
+            pool.submit(warehouse.write_one_date, rejected_events(prepared), warehouse.quarantine, "feed_date", day),
+            pool.submit(warehouse.write_state_version, merge_state(prior_state, rollup), day),
+        ]
+        for write in writes:
+            write.result()
+
+        state = warehouse.read_state_folder(state_folder)
+        history = warehouse.read_history(through=day)
+        ranking = rank_report(lookup_exact(state, history))
+        unmatched = unmatched_state(state, history)
+        reports = [
+            pool.submit(warehouse.write_ranking, ranking, day),
+            pool.submit(
+                warehouse.write_one_date,
+                unmatched.withColumn("report_date", F.lit(day)),
+                warehouse.unmatched,
+                "report_date",
+                day,
+            ),
+        ]
+        for write in reports:
+            write.result()
     return DailyRun(day, state, history, ranking, unmatched)
