@@ -3,13 +3,12 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from openrank.operators import campaigns as camp
 from openrank.operators import events as ev
 from openrank.operators import scoring as sc
 from openrank.operators.state import merge_state
-from openrank.schemas import RAW_CAMPAIGN, RAW_EVENT, SNAPSHOT, USER_STATE
+from openrank.schemas import RAW_CAMPAIGN, SNAPSHOT, USER_STATE
 from openrank.sources.tables import CAMPAIGN_FEED, ENGAGEMENT_EVENTS
 
 D = dt.date
