@@ -325,3 +325,7 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, small_folder):
     for name in ["engagement_ranking_report", "snapshot_lookup", "rank_movement", "approx_top_openers"]:
         plan = getattr(catalog, name)(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan, name
+    lookup = catalog.snapshot_lookup(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in lookup
+    top = catalog.top_users_per_campaign(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in top and "Partial" in top
