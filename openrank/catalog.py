@@ -105,8 +105,16 @@ def campaign_schedule_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def campaign_feed_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Campaign elements that cannot be used, with problem codes."""
-    return camp.validate_campaigns(Feeds(spark, folder).campaigns)
+    """Campaign elements that cannot be used, with problem codes, stored per run date apart from the history."""
+    feeds = Feeds(spark, folder)
+    warehouse = Warehouse(spark, new_work_folder(spark, "campaign-rejects"))
+    flagged = camp.validate_campaigns(feeds.campaigns)
+    dates = [r.feed_date for r in feeds.campaigns.select("feed_date").distinct().collect()]
+    warehouse.write_dated(flagged, warehouse.campaign_rejects, "feed_date", dates)
+    stored = spark.read.schema(flagged.schema).option("basePath", warehouse.campaign_rejects).parquet(
+        warehouse.campaign_rejects
+    )
+    return stored.select(*flagged.columns)
 
 
 def campaign_overview_report(spark: SparkSession, folder: str, run_date: str = WINDOW_END) -> DataFrame:
