@@ -108,13 +108,15 @@ def campaign_feed_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Campaign elements that cannot be used, with problem codes, stored per run date apart from the history."""
     feeds = Feeds(spark, folder)
     warehouse = Warehouse(spark, new_work_folder(spark, "campaign-rejects"))
-    flagged = camp.validate_campaigns(feeds.campaigns)
     dates = [r.feed_date for r in feeds.campaigns.select("feed_date").distinct().collect()]
-    warehouse.write_dated(flagged, warehouse.campaign_rejects, "feed_date", dates)
-    stored = spark.read.schema(flagged.schema).option("basePath", warehouse.campaign_rejects).parquet(
-        warehouse.campaign_rejects
-    )
-    return stored.select(*flagged.columns)
+    return _stored_by_date(warehouse, warehouse.campaign_rejects, camp.validate_campaigns(feeds.campaigns), dates)
+
+
+def _stored_by_date(warehouse: Warehouse, base: str, rows: DataFrame, dates) -> DataFrame:
+    """Store ``rows`` one folder per ``feed_date`` under ``base`` and read the stored table back."""
+    warehouse.write_dated(rows, base, "feed_date", dates)
+    stored = warehouse.spark.read.schema(rows.schema).option("basePath", base).parquet(base)
+    return stored.select(*rows.columns)
 
 
 def campaign_overview_report(spark: SparkSession, folder: str, run_date: str = WINDOW_END) -> DataFrame:
@@ -152,8 +154,11 @@ def event_timestamp_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Event records set aside because they cannot be attributed or dated."""
-    return ev.rejected_events(ev.prepare_events(Feeds(spark, folder).events))
+    """Event records set aside because they cannot be attributed or dated, stored per run date."""
+    feeds = Feeds(spark, folder)
+    warehouse = Warehouse(spark, new_work_folder(spark, "quarantine"))
+    dates = [r.feed_date for r in feeds.events.select("feed_date").distinct().collect()]
+    return _stored_by_date(warehouse, warehouse.quarantine, ev.rejected_events(ev.prepare_events(feeds.events)), dates)
 
 
 def activity_rollup(spark: SparkSession, folder: str) -> DataFrame:
