@@ -20,6 +20,9 @@ from openrank.llm.batches import flat_bytes, ranges, segment_sums
 # Pieces kept by a Python worker; when full, it starts again. About 150 bytes each.
 KEPT_PIECES = 400_000
 _LONGEST_KEPT = 64
+_WORDS_AT_ONCE = 200
+# Stands for a blank in byte-level vocabularies.
+_BLANK_LETTER = "\u0120"
 
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
@@ -111,9 +114,30 @@ def library_encoder(path: str) -> tuple[PieceEncoder, int]:
         steps = before.get("pretokenizers", [before])
         known = any((s.get("type") == "ByteLevel" and s.get("use_regex") and not s.get("add_prefix_space")) or s.get("pattern", {}).get("Regex") in _SPLITS for s in steps)
 
-        def encode(pieces: list[str]) -> list[bytes]:
+        suffix = json.loads(tokenizer.to_str())["model"].get("end_of_word_suffix")
+        edge = np.zeros(tokenizer.get_vocab_size(), bool)
+        edge[[i for t, i in tokenizer.get_vocab().items() if (t.endswith(suffix) if suffix else t[0] == _BLANK_LETTER)]] = True
+
+        def each(pieces: list[str]) -> list[bytes]:
             return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(pieces, add_special_tokens=False)]
 
+        def encode(pieces: list[str]) -> list[bytes]:
+            """Plain words are encoded many to a text, which costs far less, and told apart by the ids that begin or end a word."""
+            plain = [k for k, p in enumerate(pieces) if p[0] == " " and p[1:].isalpha()]
+            lots = [plain[k : k + _WORDS_AT_ONCE] for k in range(0, len(plain), _WORDS_AT_ONCE)] if known else []
+            found: list[bytes | None] = [None] * len(pieces)
+            for lot, text in zip(lots, tokenizer.encode_batch(["".join(pieces[k] for k in lot) for lot in lots], add_special_tokens=False)):
+                ids = np.array(text.ids, "<u4")
+                at = np.flatnonzero(edge[ids])
+                if len(at) == len(lot):
+                    bounds = np.append(0, at + 1) if suffix else np.append(at, len(ids))
+                    for k, a, b in zip(lot, bounds[:-1].tolist(), bounds[1:].tolist()):
+                        found[k] = ids[a:b].tobytes()
+            rest = [k for k, x in enumerate(found) if x is None]
+            for k, x in zip(rest, each([pieces[k] for k in rest])):
+                found[k] = x
+            return found
+
         special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         _loaded[path] = PieceEncoder(encode, special, known), tokenizer.get_vocab_size()
     return _loaded[path]
