@@ -3,7 +3,7 @@
 Documents are sets of word shingles. Each of several independent trees sends
 a document down a path of minwise tokens: two sets of Jaccard similarity s
 agree on a token with probability s. Nodes with few documents are compared
-exhaustively; larger ones branch on the next token. Every candidate pair is
+exhaustively; larger ones branch on further tokens. Every candidate pair is
 confirmed on the full sets before it links two documents.
 
 Equal word sequences are one set from the start. Pairs that only confirm what
@@ -63,26 +63,28 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of sets that meet in a small node of any tree, each once."""
+    """Pairs ``a < b`` of sets that meet in a small node of any tree, or with the first set of a large one.
+
+    The number of tokens that a node's sets share doubles from level to level,
+    so even near-equal sets part within eight levels. Sets that agree on all
+    tokens only need the node's first set.
+    """
     live = sets.select("id", F.posexplode("paths").alias("tree", "path")).select("id", "tree", F.xxhash64("tree", "path").alias("node"))
-    pairs, depth = None, 1
+    pairs, shared = None, 1
     while True:
-        sizes = live.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
+        sizes = live.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("head")).where("n > 1")
         placed = live.join(sizes, "node").checkpoint()
         small = placed.where(F.col("n") <= NODE_SETS).select("node", "id")
         met = small.toDF("node", "a").join(small.toDF("node", "b"), "node").where("a < b").select("a", "b")
-        pairs = met if pairs is None else pairs.union(met)
         large = placed.where(F.col("n") > NODE_SETS)
-        if large.isEmpty():
+        met = met.union(large.where("head < id").select(F.col("head").alias("a"), F.col("id").alias("b")))
+        pairs = met if pairs is None else pairs.union(met)
+        if shared >= TOKENS or large.isEmpty():
             return pairs.distinct()
-        if depth == TOKENS:
-            # All tokens are equal: the sets are alike, and one of them stands for the node.
-            heads = large.groupBy("node").agg(F.min("id").alias("a"))
-            return pairs.union(large.join(heads, "node").where("a < id").select("a", F.col("id").alias("b"))).distinct()
-        at = (F.col("tree") * (TOKENS // TREES) + depth - 1) % TOKENS
-        token = F.col("tokens").substr(at * 2 + 1, F.lit(2))
-        live = large.join(sets.select("id", "tokens"), "id").select("id", "tree", F.xxhash64("node", token).alias("node"))
-        depth += 1
+        first = F.col("tree") * (TOKENS // TREES) + shared - 1
+        more = F.concat("tokens", "tokens").substr(first % TOKENS * 2 + 1, F.lit(2 * shared))
+        live = large.select("id", "tree", "node").join(sets.select("id", "tokens"), "id").select("id", "tree", F.xxhash64("node", more).alias("node"))
+        shared *= 2
 
 
 def _likely(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -137,9 +139,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     joined = components(links)
     apart = likely.join(joined.toDF("a", "of_a"), "a", "left").join(joined.toDF("b", "of_b"), "b", "left")
     apart = apart.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
-    links = links.union(_confirmed(apart, texts, words, similarity)).checkpoint()
-
-    found = sets.select("sequence", "id").join(components(links), "id", "left").select("sequence", F.coalesce("component", "id").alias("component"))
+    across = _confirmed(apart, texts, words, similarity).join(apart, ["a", "b"]).select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")).checkpoint()
+    groups = sets.select("sequence", "id").join(joined, "id", "left").select("sequence", F.coalesce("component", "id").alias("id"))
+    further = components(across) if not across.isEmpty() else joined.limit(0)
+    found = groups.join(further, "id", "left").select("sequence", F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     result = described.select("doc_id", "n_shingles", "sequence").join(found, "sequence", "left").withColumn("component", F.when(F.col("doc_id").isNotNull(), component))
     return result.select("doc_id", "n_shingles", F.col("component").alias("component_id"), F.coalesce(F.col("doc_id") == F.col("component"), F.lit(True)).alias("kept"))
