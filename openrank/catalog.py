@@ -99,6 +99,12 @@ def campaign_name_changes(spark: SparkSession, folder: str) -> DataFrame:
     return camp.name_changes(Feeds(spark, folder).history())
 
 
+def campaign_step_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates on which a campaign gained steps, and how many."""
+    feeds = Feeds(spark, folder)
+    return camp.step_changes(feeds.stored_history.unionByName(camp.stamp_snapshots(feeds.campaigns).select(*feeds.stored_history.columns)))
+
+
 def campaign_schedule_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Campaign snapshots listed before their start or after their end date."""
     return camp.schedule_drift(Feeds(spark, folder).history())
@@ -237,9 +243,22 @@ def snapshot_asof_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Final state rows that exact-date matching drops, with the reason."""
+    """Final state rows that exact-date matching drops, with the reason, as stored beside the last run's report."""
+    feeds, warehouse = Feeds(spark, folder), Warehouse(spark, new_work_folder(spark, "unmatched"))
+    warehouse.write_one_date(sc.unmatched_state(feeds.state(), feeds.history()), warehouse.unmatched, "report_date", WINDOW_END)
+    return warehouse.read_unmatched(WINDOW_END)
+
+
+def unmatched_users_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The state rows that each run date's ranking left out, as the rebuild stored them per date."""
+    warehouse = rebuild_window(spark, folder, reports=False)
+    return warehouse.read_unmatched_history()
+
+
+def never_reached_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Users whom a campaign never reached, because every delivery failed."""
     feeds = Feeds(spark, folder)
-    return sc.unmatched_state(feeds.state(), feeds.history())
+    return ev.never_reached(feeds.events, feeds.stored_state)
 
 
 def feed_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:

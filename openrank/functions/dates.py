@@ -41,7 +41,16 @@ def event_time(text: Column) -> Column:
     return F.when(text.rlike(EVENT_TIME_TEXT), local.try_cast("timestamp_ntz"))
 
 
+def file_date_pattern(feed: str) -> str:
+    """Pattern of a landing file's name; its group is the run date.
+
+    The name holds the feed word, then, after anything but digits, a run of
+    digits that begins with the date as yyyyMMdd, and ends in ``.json``.
+    """
+    return feed + r"[^0-9]*([0-9]{8}).*\.json$"
+
+
 def run_date_from_file_name(name: Column, feed: str) -> Column:
-    """Run date of a landing file: the eight digits right after ``<feed>_`` in its name."""
-    digits = F.regexp_extract(name, feed + r"_([0-9]{8})", 1)
+    """Run date of a landing file, or null when its name has none."""
+    digits = F.regexp_extract(name, file_date_pattern(feed), 1)
     return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))

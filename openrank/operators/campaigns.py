@@ -217,3 +217,20 @@ def schedule_drift(history: DataFrame) -> DataFrame:
             outside.cast("int").alias("days_outside"),
         )
     )
+
+
+def step_changes(snapshots: DataFrame) -> DataFrame:
+    """Each date on which a campaign had more steps than on the date it was last listed before.
+
+    A campaign listed more than once on a date counts with its greatest step
+    count; rows without id or step count are left out.
+    """
+    counts = (
+        snapshots.where("campaign_id is not null and number_of_steps is not null")
+        .groupBy("campaign_id", F.col("snapshot_date").alias("change_date"))
+        .agg(F.max("number_of_steps").alias("steps_after"))
+    )
+    before = F.lag("steps_after").over(Window.partitionBy("campaign_id").orderBy("change_date"))
+    risen = counts.withColumn("steps_before", before).where("steps_after > steps_before")
+    added = (F.col("steps_after") - F.col("steps_before")).alias("steps_added")
+    return risen.select("campaign_id", "change_date", "steps_before", "steps_after", added)

@@ -146,3 +146,19 @@ def campaign_daily_activity(accepted: DataFrame) -> DataFrame:
         F.count_if(action == OPENED).alias("opens"),
         F.count_if((action != DELIVERED) & (action != OPENED)).alias("other_actions"),
     )
+
+
+def never_reached(events: DataFrame, state: DataFrame) -> DataFrame:
+    """Users and campaigns with failed deliveries only, over all events and the stored state.
+
+    The same failure delivered again, in any file, counts once by its timestamp text.
+    """
+    known = events.where("userId is not null and campaign is not null and action is not null")
+    failed = F.col("action") == FAILED
+    dated = with_event_time(known)
+    pairs = dated.groupBy("userId", "campaign", F.when(failed, F.col("eventTimestamp")).alias("text"), failed.alias("failed")).agg(F.max("event_date").alias("day"))
+    only_failed = pairs.groupBy("userId", "campaign").agg(
+        F.count("*").alias("failed_deliveries"), F.max("day").alias("last_failed_date"), F.bool_and("failed").alias("only_failed")
+    )
+    found = only_failed.where("only_failed").drop("only_failed")
+    return found.join(state.select("userId", "campaign"), ["userId", "campaign"], "left_anti")

@@ -67,7 +67,9 @@ def backfill(
     dates = run_date_list(campaigns, start, end)
     if not dates:
         return []
-    prior_state, prior_date = warehouse.read_state_before(start)
+    prior_state, prior_date = warehouse.read_state_before(dates[0])
+    first = dates[0] if prior_date is None else None
+    warehouse.log_runs(dates, first, complete=False)
     scoped = in_range(campaigns, "feed_date", start, end)
     runs = date_table(spark, dates, "feed_date")
     as_of = runs.withColumnRenamed("feed_date", "as_of")
@@ -100,6 +102,7 @@ def backfill(
             write_reports(spark, warehouse, scoped, changes, dates, end)
         unmatched.result()
         rejects.result()
+    warehouse.log_runs(dates, first, complete=True)
     return dates
 
 
@@ -117,15 +120,17 @@ def write_reports(spark, warehouse: Warehouse, campaigns: DataFrame, changes: Da
 
 
 def resume(spark: SparkSession, warehouse: Warehouse, campaigns: DataFrame, events: DataFrame, end) -> list[dt.date]:
-    """Carry on after a stopped run: rebuild from the day after the latest complete version.
+    """Carry on after a stopped run: rebuild from the first run date that lacks any of its outputs.
 
-    Versions without a completion marker are ignored and rewritten.
+    Dates before the store's starting state are left alone.
     """
-    complete = warehouse.state_versions()
-    if not complete:
+    versions, runs = warehouse.state_versions(), warehouse.runs()
+    starts = [day + dt.timedelta(days=1) for day in versions if day not in runs] or list(runs)
+    if not starts:
         raise RuntimeError(f"no complete state version under {warehouse.state}")
-    start = max(complete) + dt.timedelta(days=1)
-    return backfill(spark, warehouse, campaigns, events, start, end)
+    complete = warehouse.complete_runs()
+    missing = [day for day in run_date_list(campaigns, min(starts), as_date(end)) if day not in complete]
+    return backfill(spark, warehouse, campaigns, events, missing[0], end) if missing else []
 
 
 def reprocess(

@@ -78,7 +78,9 @@ def run_daily(
         raise MissingCampaignFeed(f"the campaign files for {day} hold no campaigns")
     events = read_event_files(spark, files_for_date(spark, landing, EVENT_FEED, token), lines, element_per_line)
 
-    prior_state, _ = warehouse.read_state_before(day)
+    prior_state, prior_date = warehouse.read_state_before(day)
+    first = day if prior_date is None else None
+    warehouse.log_runs([day], first, complete=False)
 
     snapshots = unique_snapshots(stamp_snapshots(campaigns, F.lit(day)))
     prepared = prepare_events(events)
@@ -115,4 +117,5 @@ def run_daily(
         ]
         for write in reports:
             write.result()
+    warehouse.log_runs([day], first, complete=True)
     return DailyRun(day, state, history, ranking, unmatched)

@@ -442,3 +442,25 @@ SELECT campaign_id, campaign_name, snapshot_date, start_date, end_date,
        CAST(CASE WHEN snapshot_date < start_date THEN start_date - snapshot_date ELSE snapshot_date - end_date END AS INTEGER) AS days_outside
 FROM history
 WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND (snapshot_date < start_date OR snapshot_date > end_date)"""
+
+CAMPAIGN_STEP_CHANGES = f"""WITH rows AS (
+  SELECT campaign_id, number_of_steps, snapshot_date FROM campaign_snapshot_base
+  UNION ALL SELECT campaign_id, number_of_steps, snapshot_date FROM ({SNAPSHOT_STAMP})
+),
+counts AS (
+  SELECT campaign_id, snapshot_date, max(number_of_steps) AS steps FROM rows
+  WHERE campaign_id IS NOT NULL AND number_of_steps IS NOT NULL GROUP BY ALL
+),
+compared AS (SELECT *, lag(steps) OVER (PARTITION BY campaign_id ORDER BY snapshot_date) AS earlier FROM counts)
+SELECT campaign_id, snapshot_date AS change_date, earlier AS steps_before, steps AS steps_after, CAST(steps - earlier AS INT) AS steps_added
+FROM compared WHERE steps > earlier"""
+
+NEVER_REACHED_USERS = f"""WITH known AS (
+  SELECT userId, campaign, action, eventTimestamp FROM engagement_events
+  WHERE userId IS NOT NULL AND campaign IS NOT NULL AND action IS NOT NULL
+),
+parsed AS (SELECT DISTINCT eventTimestamp, event_date FROM ({EVENT_TIMESTAMP_PARSE}))
+SELECT k.userId, k.campaign, count(DISTINCT coalesce(k.eventTimestamp, '(null)')) AS failed_deliveries, max(p.event_date) AS last_failed_date
+FROM known k LEFT JOIN parsed p ON k.eventTimestamp = p.eventTimestamp
+WHERE NOT EXISTS (SELECT 1 FROM user_state_base s WHERE s.userId = k.userId AND s.campaign = k.campaign)
+GROUP BY k.userId, k.campaign HAVING bool_and(k.action = 'DELIVERY_FAILED')"""

@@ -8,6 +8,7 @@ Layout under one root (any URI Spark can write)::
     internal/unmatched_users/report_date=YYYY-MM-DD/       state rows the report could not match
     internal/campaign_rejects/feed_date=YYYY-MM-DD/        unusable campaign elements
     internal/campaign_versions/                            change-only campaign history
+    internal/runs/run_date=YYYY-MM-DD/                     whether a date's run stored all of these
     output/reports/campaign_overview/campaign_overview_yyyyMMdd/
     output/reports/current_campaign_engagement_report/current_campaign_engagement_report_yyyyMMdd/
 
@@ -22,13 +23,15 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType
 
 from openrank.schemas import OVERVIEW, RANKING, SNAPSHOT, USER_STATE
 from openrank.sources import fs
 
 
+RUN = StructType([StructField("first_run", BooleanType()), StructField("complete", BooleanType()), StructField("run_date", DateType())])
+
+
 class StateError(RuntimeError):
     """Stored state exists but cannot be used; nothing is overwritten."""
 
@@ -56,6 +59,7 @@ class Warehouse:
         self.unmatched = f"{self.root}/internal/unmatched_users"
         self.campaign_rejects = f"{self.root}/internal/campaign_rejects"
         self.versions = f"{self.root}/internal/campaign_versions"
+        self.run_log = f"{self.root}/internal/runs"
         self.reports = f"{self.root}/output/reports"
 
     # dated folders ---------------------------------------------------------
@@ -79,11 +83,31 @@ class Warehouse:
         """Complete snapshot partitions by date."""
         return self._dated(self.snapshots, "snapshot_date")
 
+    # runs ------------------------------------------------------------------
+    def runs(self) -> dict[dt.date, dict]:
+        """For each date a run began on: whether it was the store's first, and whether every output was written."""
+        if not fs.exists(self.spark, self.run_log):
+            return {}
+        rows = self.spark.read.schema(RUN).parquet(self.run_log).collect()
+        return {r.run_date: {"first": r.first_run, "complete": r.complete} for r in rows}
+
+    def log_runs(self, dates, first: dt.date | None, complete: bool) -> None:
+        """Record that the runs of ``dates`` begin, or that all their outputs are stored."""
+        rows = [(_date(d) == first, complete, _date(d)) for d in dates]
+        table = self.spark.createDataFrame(rows, RUN).coalesce(1)
+        table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(self.run_log)
+
+    def complete_runs(self) -> set[dt.date]:
+        """Dates whose run wrote every output and whose state and snapshot are still complete."""
+        done = {day for day, run in self.runs().items() if run["complete"]}
+        return done & self.state_versions().keys() & self.snapshot_dates().keys()
+
     # state -----------------------------------------------------------------
     def read_state_before(self, run_date) -> tuple[DataFrame, dt.date | None]:
         """The latest complete state version before ``run_date`` and its date.
 
-        Only an absent state folder means a first run (empty state). A folder
+        An absent state folder means a first run (empty state), and so does
+        running the store's recorded first date again. Otherwise a folder
         with no complete version before the date, or a version whose stored
         schema differs from the declared one, is an error.
         """
@@ -91,6 +115,8 @@ class Warehouse:
         if not fs.exists(self.spark, self.state):
             return self.spark.createDataFrame([], USER_STATE), None
         earlier = {d: p for d, p in self.state_versions().items() if d < day}
+        if not earlier and self.runs().get(day, {}).get("first"):
+            return self.spark.createDataFrame([], USER_STATE), None
         if not earlier:
             raise StateError(f"{self.state} exists but holds no complete version before {day}")
         version = max(earlier)
@@ -141,6 +167,12 @@ class Warehouse:
         schema = StructType(USER_STATE.fields + [StructField("reason", StringType())])
         return self.spark.read.schema(schema).parquet(folder)
 
+    def read_unmatched_history(self) -> DataFrame:
+        """The unmatched state rows of every run date, with their ``report_date``."""
+        schema = StructType([StructField("report_date", DateType()), *USER_STATE.fields, StructField("reason", StringType())])
+        stored = self.spark.read.schema(schema).option("basePath", self.unmatched).parquet(self.unmatched)
+        return stored.select(*schema.fieldNames())
+
     def read_history(self, through=None, before=None) -> DataFrame:
         """Complete snapshot partitions on or before ``through`` / strictly before ``before``."""
         dates = self.snapshot_dates()
@@ -187,11 +219,21 @@ class Warehouse:
 
         Only the given dates are marked, so an incomplete folder left by an
         earlier stopped run is never promoted by accident. A date with no rows
-        still gets an (empty) complete folder. The rebalance hint lets adaptive
+        gets an empty complete folder, also where an earlier run left rows:
+        Spark replaces only partitions that have new ones, so folders whose
+        files are still the old ones are overwritten on their own. The rebalance hint lets adaptive
         execution gather each small date into few files and split a large
         date across many tasks.
         """
         days = sorted({_date(d) for d in dates})
+        folders = {day: f"{base}/{column}={day.isoformat()}" for day in days}
+
+        def data_files() -> dict[dt.date, list[str]]:
+            there = set(fs.list_names(self.spark, base, directories=True))
+            kept = {day: f for day, f in folders.items() if f.rpartition("/")[2] in there}
+            return {day: [n for n in fs.list_names(self.spark, f) if not n.startswith(("_", "."))] for day, f in kept.items()}
+
+        before = data_files()
         (
             df.hint("rebalance", column)
             .write.mode("overwrite")
@@ -199,8 +241,11 @@ class Warehouse:
             .partitionBy(column)
             .parquet(base)
         )
+        after = data_files() if before else {}
         for day in days:
-            fs.mark_complete(self.spark, f"{base}/{column}={day.isoformat()}")
+            if before.get(day) and before[day] == after.get(day):
+                df.drop(column).limit(0).write.mode("overwrite").parquet(folders[day])
+            fs.mark_complete(self.spark, folders[day])
         return days
 
     # reports ---------------------------------------------------------------

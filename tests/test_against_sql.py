@@ -42,6 +42,8 @@ CASES = [
     ("completion_distribution", sql.COMPLETION_DISTRIBUTION, False),
     ("top_users_per_campaign", sql.TOP_USERS_PER_CAMPAIGN, False),
     ("state_merge_summary", sql.STATE_MERGE_SUMMARY, False),
+    ("campaign_step_changes", sql.CAMPAIGN_STEP_CHANGES, False),
+    ("never_reached_users", sql.NEVER_REACHED_USERS, False),
 ]
 
 
@@ -70,3 +72,10 @@ TIMELINE_CASES = [
 def test_timeline_matches_sql(spark, small_folder, name, statement, ordered):
     result = getattr(catalog, name)(spark, small_folder)
     assert_same(result, small_folder, statement, ordered)
+
+
+def test_unmatched_users_by_date_end_with_the_final_ones(spark, small_folder):
+    """Every run date's stored rows are read back, and the last date's are those of the final state."""
+    stored = catalog.unmatched_users_by_date(spark, small_folder)
+    assert stored.select("report_date").distinct().count() > 80
+    assert_same(stored.where(f"report_date = '{catalog.WINDOW_END}'").drop("report_date"), small_folder, sql.UNMATCHED_USERS)

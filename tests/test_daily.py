@@ -1,4 +1,4 @@
-"""The daily job end to end on small landing files written by the tests.
+"""The daily job end to end on small landing files.
 
 All campaigns, users and events here are made up for the tests.
 """
@@ -10,222 +10,213 @@ import tempfile
 
 import pytest
 
-from openrank.plans.backfill import backfill, resume, seed
+from openrank.plans.backfill import backfill, reprocess, resume, seed
 from openrank.plans.daily import MissingCampaignFeed, run_daily
 from openrank.schemas import SNAPSHOT, USER_STATE
 from openrank.sources.landing import LayoutError, files_for_date, files_for_feed, read_campaign_files, read_event_files
 from openrank.sources.store import StateError, Warehouse
 
-DAY1, DAY2 = dt.date(2023, 7, 21), dt.date(2023, 7, 22)
+MON, TUE, WED = dt.date(2025, 2, 10), dt.date(2025, 2, 11), dt.date(2025, 2, 12)
+OPENED, SENT, FAILED = "MESSAGE_OPENED", "MESSAGE_DELIVERED", "DELIVERY_FAILED"
 
 
-def campaign(cid, name, steps, start="2023-07-01", end="2023-08-31"):
-    return {"id": cid, "details": {"name": name, "schedule": [start, end]}, "steps": [{"templateId": t} for t in steps]}
+def campaign(cid, steps):
+    return {"id": cid, "details": {"name": cid.title(), "schedule": ["2025-02-01", "2025-04-30"]}, "steps": [{"templateId": f"{cid}-{k}"} for k in range(steps)]}
 
 
-def event(user, cid, ts, action):
-    return {"userId": user, "campaign": cid, "eventTimestamp": ts, "action": action}
+def event(user, cid, day, hour, action):
+    return {"userId": user, "campaign": cid, "eventTimestamp": f"{day}T{hour:02d}:30:00.5", "action": action}
 
 
-def write_json(folder, name, records, lines=False):
+def write_text(folder, name, text):
     with open(os.path.join(folder, name), "w", encoding="utf-8") as out:
-        if lines:
-            out.write("".join(json.dumps(r, ensure_ascii=False) + "\n" for r in records))
-        else:
-            out.write(json.dumps(records, indent=2, ensure_ascii=False))
+        out.write(text)
+
+
+def deliver(landing, day, campaigns=None, events=None):
+    token = day.strftime("%Y%m%d")
+    for feed, records in (("campaign", campaigns), ("engagement", events)):
+        if records is not None:
+            write_text(landing, f"vendor_{feed}_{token}.json", json.dumps(records, indent=1, ensure_ascii=False))
 
 
 @pytest.fixture()
 def world():
+    """Tea reminders grow from two to four steps on the second day; a running course keeps five."""
     root = tempfile.mkdtemp(prefix="openrank-daily-")
     landing = os.path.join(root, "landing")
     os.makedirs(landing)
-    write_json(landing, "crm_campaign_20230721.json", [campaign("A", "Campaign A", ["a1", "a2", "a3", "a4"]), campaign("B", "Campaign B", ["b1", "b2", "b3"])])
-    write_json(landing, "crm_engagement_20230721.json", [
-        event("u1", "A", "2023-07-21T09:00:00.1000", "MESSAGE_DELIVERED"),
-        event("u1", "A", "2023-07-21T09:05:00.1000", "MESSAGE_OPENED"),
-        event("u1", "A", "2023-07-21T09:06:00.1000", "DELIVERY_FAILED"),
-        event("u1", "A", "2023-07-21T09:07:00.1000", "MESSAGE_DELIVERED"),
-        event("u2", "B", "2023-07-21T10:00:00.1000", "MESSAGE_DELIVERED"),
-        event("u2", "B", "2023-07-21T10:01:00.1000", "MESSAGE_OPENED"),
-        event("u2", "B", "2023-07-21T10:02:00.1000", "MESSAGE_OPENED"),
-        event("u2", "B", "2023-07-21T10:03:00.1000", "MESSAGE_OPENED"),
-        event("u2", "B", "2023-07-21T10:03:00.1000", "MESSAGE_OPENED"),
+    deliver(landing, MON, [campaign("tea", 2), campaign("run", 5)], [
+        event("ana", "tea", MON, 7, SENT), event("ana", "tea", MON, 8, OPENED),
+        event("ben", "tea", MON, 7, OPENED), event("ben", "tea", MON, 9, OPENED), event("ben", "tea", MON, 9, OPENED),
+        event("cai", "run", MON, 6, OPENED), event("cai", "run", MON, 12, OPENED), event("eli", "run", MON, 6, FAILED),
+        event(None, "run", MON, 6, OPENED), event("fay", "gone", MON, 6, OPENED),
     ])
-    write_json(landing, "crm_campaign_20230722.json", [campaign("A", "Campaign A", ["a1", "a2", "a3", "a4"]), campaign("B", "Campaign B", ["b1", "b2", "b3", "b4", "b4"])])
-    write_json(landing, "crm_engagement_20230722.json", [event("u1", "A", "2023-07-22T09:00:00.1000", "DELIVERY_FAILED")])
+    deliver(landing, TUE, [campaign("tea", 4), campaign("run", 5)], [event("cai", "run", TUE, 6, OPENED), event("dora", "tea", TUE, 6, OPENED)])
     return root, landing
 
 
-def ranking_rows(df):
-    return [tuple(r) for r in df.collect()]
+MONDAY = [("Tea", 0.75, 1), ("Run", 0.4, 2)]
+TUESDAY = [("Run", 0.6, 1), ("Tea", 0.58, 2)]
+
+
+def rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def ranking(store, day):
+    return [tuple(r) for r in store.read_report("ranking", day).collect()]
+
 
+def stored(store, days):
+    """Everything that a store holds for some days."""
+    by_day = [(ranking(store, d), rows(store.read_report("overview", d)), rows(store.read_state_as_of(d)), rows(store.read_unmatched(d))) for d in days]
+    return by_day, rows(store.read_history())
 
-def test_two_day_scenario_keeps_point_in_time_completion(spark, world):
+
+def feeds(spark, landing):
+    return read_campaign_files(spark, files_for_feed(spark, landing, "campaign")), read_event_files(spark, files_for_feed(spark, landing, "engagement"))
+
+
+def test_added_steps_leave_earlier_completion_alone(spark, world):
     root, landing = world
-    store = Warehouse(spark, os.path.join(root, "store"))
-    first = run_daily(spark, store, landing, DAY1)
-    assert ranking_rows(first.ranking) == [("Campaign B", 1.0, 1), ("Campaign A", 0.25, 2)]
-    second = run_daily(spark, store, landing, DAY2)
-    assert ranking_rows(second.ranking) == [("Campaign B", 1.0, 1), ("Campaign A", 0.25, 2)]
-    steps = {r.campaign_id: r.number_of_steps for r in store.read_report("overview", DAY2).collect()}
-    assert steps == {"A": 4, "B": 5}
-    assert ranking_rows(store.read_report("ranking", DAY2)) == [("Campaign B", 1.0, 1), ("Campaign A", 0.25, 2)]
+    store = Warehouse(spark, f"{root}/store")
+    assert [tuple(r) for r in run_daily(spark, store, landing, MON).ranking.collect()] == MONDAY
+    run_daily(spark, store, landing, TUE)
+    assert ranking(store, MON) == MONDAY and ranking(store, TUE) == TUESDAY
+    assert {r.campaign_id: r.number_of_steps for r in store.read_report("overview", TUE).collect()} == {"tea": 4, "run": 5}
 
 
-def test_second_day_opens_count_once_and_rerun_changes_nothing(spark, world):
+def test_any_date_can_run_again_the_first_one_too(spark, world):
+    root, landing = world
+    store = Warehouse(spark, f"{root}/store")
+    run_daily(spark, store, landing, MON)
+    run_daily(spark, store, landing, TUE)
+    once = stored(store, [MON, TUE])
+    for day in (TUE, MON, TUE):
+        run_daily(spark, store, landing, day)
+    assert stored(store, [MON, TUE]) == once
+    bulk = Warehouse(spark, f"{root}/bulk")
+    for _ in range(2):
+        assert backfill(spark, bulk, *feeds(spark, landing), MON, TUE) == [MON, TUE]
+        assert stored(bulk, [MON, TUE]) == once
+
+
+@pytest.mark.parametrize("missing", ["user_state/as_of", "campaign_snapshot/snapshot_date", "runs/run_date"])
+def test_resume_repeats_a_date_that_lacks_any_output(spark, world, missing):
+    """A stop is staged by taking away what the second day's run would have written last."""
     root, landing = world
-    write_json(landing, "crm_campaign_20230721.json", [campaign("C", "Campaign C", ["c1", "c2", "c3", "c4"])])
-    write_json(landing, "crm_engagement_20230721.json", [event("x", "C", "2023-07-21T01:00:00", "MESSAGE_OPENED"), event("y", "C", "2023-07-21T01:00:00", "MESSAGE_OPENED")])
-    write_json(landing, "crm_campaign_20230722.json", [campaign("C", "Campaign C", ["c1", "c2", "c3", "c4"])])
-    write_json(landing, "crm_engagement_20230722.json", [event("x", "C", "2023-07-22T01:00:00", "MESSAGE_OPENED")])
-    store = Warehouse(spark, os.path.join(root, "store"))
-    run_daily(spark, store, landing, DAY1)
-    once = run_daily(spark, store, landing, DAY2)
-    assert ranking_rows(once.ranking) == [("Campaign C", 0.38, 1)]
-    state_once = sorted(store.read_state_as_of(DAY2).collect())
-    history_once = sorted(store.read_history().collect())
-    again = run_daily(spark, store, landing, DAY2)
-    assert ranking_rows(again.ranking) == [("Campaign C", 0.38, 1)]
-    assert sorted(store.read_state_as_of(DAY2).collect()) == state_once
-    assert sorted(store.read_history().collect()) == history_once
+    store = Warehouse(spark, f"{root}/store")
+    seed(store, spark.createDataFrame([("ana", "tea", 1, dt.date(2025, 2, 9))], USER_STATE), spark.createDataFrame([], SNAPSHOT), dt.date(2025, 2, 9))
+    backfill(spark, store, *feeds(spark, landing), MON, TUE)
+    whole = stored(store, [MON, TUE])
+    assert resume(spark, store, *feeds(spark, landing), TUE) == []
+    if missing.startswith("runs"):
+        store.log_runs([MON], None, complete=False)
+    else:
+        os.remove(f"{root}/store/internal/{missing}={MON}/_SUCCESS")
+    assert resume(spark, store, *feeds(spark, landing), TUE) == [MON, TUE]
+    assert stored(store, [MON, TUE]) == whole
+
+
+def test_a_correction_can_leave_a_date_without_side_rows(spark, world):
+    root, landing = world
+    store = Warehouse(spark, f"{root}/store")
+    backfill(spark, store, *feeds(spark, landing), MON, TUE)
+    quarantine = f"{store.quarantine}/feed_date={MON}"
+    assert spark.read.parquet(quarantine).count() == 1 and store.read_unmatched(MON).count() == 1
+    deliver(landing, MON, events=[event("ana", "tea", MON, 8, OPENED)])
+    reprocess(spark, store, *feeds(spark, landing), MON, TUE)
+    assert spark.read.parquet(quarantine).count() == 0
+    assert store.read_unmatched(MON).count() == 0
+    assert ranking(store, MON) == [("Tea", 0.5, 1)]
 
 
 @pytest.mark.parametrize("content", [None, []])
 def test_day_without_events_carries_state(spark, world, content):
     root, landing = world
-    os.remove(os.path.join(landing, "crm_engagement_20230722.json"))
-    if content is not None:
-        write_json(landing, "crm_engagement_20230722.json", content)
-    store = Warehouse(spark, os.path.join(root, "store"))
-    run_daily(spark, store, landing, DAY1)
-    run_daily(spark, store, landing, DAY2)
-    assert sorted(store.read_state_as_of(DAY2).collect()) == sorted(store.read_state_as_of(DAY1).collect())
-    assert store.read_report("overview", DAY2).count() == 2
-    assert store.read_report("ranking", DAY2).count() == 2
+    deliver(landing, WED, [campaign("tea", 4)], content)
+    store = Warehouse(spark, f"{root}/store")
+    for day in (MON, TUE, WED):
+        run_daily(spark, store, landing, day)
+    assert rows(store.read_state_as_of(WED)) == rows(store.read_state_as_of(TUE))
+    assert ranking(store, WED) == TUESDAY
+    assert store.read_report("overview", WED).count() == 1
 
 
 def test_missing_campaign_file_fails_before_any_write(spark, world):
     root, landing = world
-    os.remove(os.path.join(landing, "crm_campaign_20230721.json"))
-    store = Warehouse(spark, os.path.join(root, "store"))
     with pytest.raises(MissingCampaignFeed):
-        run_daily(spark, store, landing, DAY1)
-    assert not os.path.exists(os.path.join(root, "store"))
+        run_daily(spark, Warehouse(spark, f"{root}/store"), landing, WED)
+    assert not os.path.exists(f"{root}/store")
 
 
-def test_malformed_or_mislaid_files_are_errors(spark, world):
-    root, landing = world
-    with open(os.path.join(landing, "crm_engagement_20230723.json"), "w") as out:
-        out.write('[{"userId": "u1", "campaign": "A", ')
-    with pytest.raises(Exception):
-        read_event_files(spark, files_for_date(spark, landing, "engagement", "20230723")).collect()
-    write_json(landing, "crm_engagement_20230724.json", [event("u", "A", "2023-07-24T00:00:00", "MESSAGE_OPENED")] * 2, lines=True)
-    with pytest.raises(LayoutError):
-        read_event_files(spark, files_for_date(spark, landing, "engagement", "20230724"))
-    with pytest.raises(Exception):
-        read_event_files(spark, files_for_date(spark, landing, "engagement", "20230721"), lines=True).collect()
-    assert read_event_files(spark, files_for_date(spark, landing, "engagement", "20230724"), lines=True).count() == 2
-
-
-def test_file_selection_by_name_and_date(spark, world):
+def test_unusable_state_is_an_error_and_nothing_is_written(spark, world):
     root, landing = world
-    write_json(landing, "crm_engagement_20230722043730.json", [event("u9", "A", "2023-07-22T00:00:00", "MESSAGE_OPENED")])
-    write_json(landing, "crm_engagement_20230722_retry.json", [event("u9", "A", "2023-07-22T00:00:00", "MESSAGE_OPENED")])
-    names = sorted(os.path.basename(p) for p in files_for_date(spark, landing, "engagement", "20230722"))
-    assert names == ["crm_engagement_20230722.json", "crm_engagement_20230722043730.json", "crm_engagement_20230722_retry.json"]
-    rows = read_event_files(spark, files_for_date(spark, landing, "engagement", "20230722")).collect()
-    assert {r.feed_date for r in rows} == {DAY2}
-    assert len(files_for_feed(spark, landing, "campaign")) == 2
-    assert files_for_date(spark, landing, "engagement", "20230725") == []
+    store, version = Warehouse(spark, f"{root}/store"), f"{root}/store/internal/user_state/as_of=2025-02-09"
+    os.makedirs(version)
+    with pytest.raises(StateError):
+        run_daily(spark, store, landing, MON)
+    # A deliberately wrong schema, made up for the test.
+    spark.createDataFrame([("ana", "tea", "many")], "userId string, campaign string, open_count string").write.mode("overwrite").parquet(version)
+    with pytest.raises(StateError):
+        run_daily(spark, store, landing, MON)
+    assert store.snapshot_dates() == {} and store.runs() == {}
 
 
-def test_campaign_names_survive_csv_round_trip(spark, world):
-    root, landing = world
-    # Made-up names with commas, quotes, blanks, non-ASCII letters and a null.
-    odd = ["a, b", 'say "hi"', "trailing ", " leading", "Ünïcödé ñame", None, "x" * 400]
-    write_json(landing, "crm_campaign_20230721.json", [campaign(f"c{i}", n, ["t"]) for i, n in enumerate(odd)])
-    store = Warehouse(spark, os.path.join(root, "store"))
-    run_daily(spark, store, landing, DAY1)
-    names = sorted((r.campaign_name is None, r.campaign_name or "") for r in store.read_report("overview", DAY1).collect())
-    assert names == sorted((n is None, n or "") for n in odd)
+def test_files_are_chosen_by_the_date_after_the_feed_word(spark, world):
+    _, landing = world
+    names = [
+        "engagement-20250212.json", "engagements_20250212.json", "x_engagement_export_20250212043000.json",
+        "20250210_engagement_20250212_retry.json", "engagement_20250301_for_20250212.json", "engagement_latest.json", "engagement_20250212.csv",
+    ]
+    for k, name in enumerate(names):
+        write_text(landing, name, json.dumps([event(f"u{k}", "tea", WED, 1, OPENED)]))
+    chosen = files_for_date(spark, landing, "engagement", "20250212")
+    assert sorted(map(os.path.basename, chosen)) == sorted(names[:4])
+    assert {(r.userId, r.feed_date) for r in read_event_files(spark, chosen).collect()} == {(f"u{k}", WED) for k in range(4)}
+    assert len(files_for_feed(spark, landing, "engagement")) == 7
 
 
-def test_unreadable_or_incomplete_state_is_an_error_and_nothing_is_written(spark, world):
-    root, landing = world
-    store = Warehouse(spark, os.path.join(root, "store"))
-    os.makedirs(os.path.join(root, "store", "internal", "user_state", "as_of=2023-07-20"))
-    with pytest.raises(StateError):
-        run_daily(spark, store, landing, DAY1)
-    assert store.snapshot_dates() == {}
-    wrong = spark.createDataFrame([("u", "A", "many", "2023-07-20")], "userId string, campaign string, open_count string, last_event_date string")
-    wrong.write.mode("overwrite").parquet(os.path.join(root, "store", "internal", "user_state", "as_of=2023-07-20"))
-    with pytest.raises(StateError):
-        run_daily(spark, store, landing, DAY1)
-    assert store.snapshot_dates() == {}
+def test_malformed_or_mislaid_files_are_errors(spark, world):
+    _, landing = world
+    records = [json.dumps(event(f"u{k}", "tea", WED, k, OPENED)) for k in range(4)]
+    files = {"20250301": "\n".join(records), "20250302": "[\n" + ",\n".join(records) + "\n]\n", "20250303": "[\n" + ",\n".join(records[:3]) + ",\n", "20250304": '[{"userId": "u1", '}
+    for date, text in files.items():
+        write_text(landing, f"vendor_engagement_{date}.json", text)
 
+    def read(date, **how):
+        return read_event_files(spark, files_for_date(spark, landing, "engagement", date), **how).count()
 
-def test_backfill_equals_daily_runs_and_resume_ignores_partial_versions(spark, world):
-    root, landing = world
-    campaigns = read_campaign_files(spark, files_for_feed(spark, landing, "campaign"))
-    events = read_event_files(spark, files_for_feed(spark, landing, "engagement"))
-    empty_state = spark.createDataFrame([], USER_STATE)
-    empty_history = spark.createDataFrame([], SNAPSHOT)
-
-    daily = Warehouse(spark, os.path.join(root, "daily"))
-    run_daily(spark, daily, landing, DAY1)
-    run_daily(spark, daily, landing, DAY2)
-
-    bulk = Warehouse(spark, os.path.join(root, "bulk"))
-    seed(bulk, empty_state, empty_history, DAY1 - dt.timedelta(days=1))
-    assert backfill(spark, bulk, campaigns, events, DAY1, DAY2) == [DAY1, DAY2]
-    for day in (DAY1, DAY2):
-        assert sorted(bulk.read_state_as_of(day).collect()) == sorted(daily.read_state_as_of(day).collect())
-        assert sorted(bulk.read_unmatched(day).collect()) == sorted(daily.read_unmatched(day).collect())
-        assert ranking_rows(bulk.read_report("ranking", day)) == ranking_rows(daily.read_report("ranking", day))
-    assert sorted(bulk.read_history().collect()) == sorted(daily.read_history().collect())
-
-    stopped = os.path.join(root, "bulk", "internal", "user_state", "as_of=2023-07-22", "_SUCCESS")
-    os.remove(stopped)
-    assert resume(spark, bulk, campaigns, events, DAY2) == [DAY2]
-    assert sorted(bulk.read_state_as_of(DAY2).collect()) == sorted(daily.read_state_as_of(DAY2).collect())
-
-
-def test_added_step_after_a_delivery_moves_the_user_to_the_new_count(spark, world):
-    root, landing = world
-    write_json(landing, "crm_campaign_20230721.json", [campaign("S", "Series", ["s1", "s2", "s3"])])
-    write_json(landing, "crm_engagement_20230721.json", [event("u1", "S", f"2023-07-21T0{i}:00:00", "MESSAGE_OPENED") for i in range(3)])
-    write_json(landing, "crm_campaign_20230722.json", [campaign("S", "Series", ["s1", "s2", "s3", "s4"])])
-    write_json(landing, "crm_engagement_20230722.json", [event("u1", "S", "2023-07-22T09:00:00", "MESSAGE_DELIVERED")])
-    store = Warehouse(spark, os.path.join(root, "store"))
-    assert ranking_rows(run_daily(spark, store, landing, DAY1).ranking) == [("Series", 1.0, 1)]
-    assert ranking_rows(run_daily(spark, store, landing, DAY2).ranking) == [("Series", 0.75, 1)]
+    def fails(error, date, **how):
+        with pytest.raises(error):
+            read_event_files(spark, files_for_date(spark, landing, "engagement", date), **how).collect()
 
+    assert read("20250301", lines=True) == read("20250302") == read("20250302", element_per_line=True) == 4
+    fails(LayoutError, "20250301")
+    fails(Exception, "20250302", lines=True)
+    fails(LayoutError, "20250303", element_per_line=True)
+    fails(Exception, "20250304")
+    fails(Exception, "20250210", element_per_line=True)
 
-def test_an_open_delivered_on_two_days_counts_on_both(spark, world):
+
+def test_campaign_names_survive_csv_round_trip(spark, world):
     root, landing = world
-    write_json(landing, "crm_campaign_20230721.json", [campaign("S", "Series", ["s1", "s2", "s3", "s4"])])
-    write_json(landing, "crm_engagement_20230721.json", [event("u1", "S", "2023-07-21T01:00:00", "MESSAGE_OPENED")])
-    write_json(landing, "crm_campaign_20230722.json", [campaign("S", "Series", ["s1", "s2", "s3", "s4"])])
-    write_json(landing, "crm_engagement_20230722.json", [event("u1", "S", "2023-07-21T01:00:00", "MESSAGE_OPENED")])
-    store = Warehouse(spark, os.path.join(root, "store"))
-    run_daily(spark, store, landing, DAY1)
-    run_daily(spark, store, landing, DAY2)
-    assert [(r.open_count, r.last_event_date) for r in store.read_state_as_of(DAY2).collect()] == [(2, DAY1)]
+    # Made-up names with commas, quotes, blanks, non-ASCII letters and a null.
+    odd = ["one, two", 'the "best"', "blank after ", " blank before", "Größe ñ", None, "z" * 300]
+    deliver(landing, MON, [campaign("tea", 1) | {"id": f"c{k}", "details": {"name": n, "schedule": None}} for k, n in enumerate(odd)])
+    store = Warehouse(spark, f"{root}/store")
+    run_daily(spark, store, landing, MON)
+    assert {r.campaign_id: r.campaign_name for r in store.read_report("overview", MON).collect()} == {f"c{k}": n for k, n in enumerate(odd)}
 
 
-def test_array_files_with_one_element_per_line_read_splittably(spark, world):
+def test_later_activity_moves_a_user_to_the_new_step_count(spark, world):
     root, landing = world
-    records = [event(f"u{i}", "A", "2023-07-25T00:00:00", "MESSAGE_OPENED") for i in range(5)]
-    with open(os.path.join(landing, "crm_engagement_20230725.json"), "w", encoding="utf-8") as out:
-        out.write("[\n" + ",\n".join(json.dumps(r) for r in records) + "\n]\n")
-    with open(os.path.join(landing, "crm_engagement_20230726.json"), "w", encoding="utf-8") as out:
-        out.write("[" + ",\n".join(json.dumps(r) for r in records) + "]")
-    for day in ("20230725", "20230726"):
-        paths = files_for_date(spark, landing, "engagement", day)
-        fast = sorted(tuple(r) for r in read_event_files(spark, paths, element_per_line=True).collect())
-        slow = sorted(tuple(r) for r in read_event_files(spark, paths).collect())
-        assert fast == slow and len(fast) == 5
-    pretty = files_for_date(spark, landing, "engagement", "20230721")
-    with pytest.raises(Exception):
-        read_event_files(spark, pretty, element_per_line=True).collect()
+    deliver(landing, TUE, events=[event("ben", "tea", TUE, 5, SENT), event("cai", "run", MON, 12, OPENED)])
+    store = Warehouse(spark, f"{root}/store")
+    run_daily(spark, store, landing, MON)
+    run_daily(spark, store, landing, TUE)
+    state = {(r.userId, r.campaign): (r.open_count, r.last_event_date) for r in store.read_state_as_of(TUE).collect()}
+    assert state[("ben", "tea")] == (2, TUE)
+    assert state[("cai", "run")] == (3, MON)
+    assert ranking(store, TUE) == [("Run", 0.6, 1), ("Tea", 0.5, 2)]

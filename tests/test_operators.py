@@ -14,11 +14,11 @@ from openrank.sources.tables import CAMPAIGN_FEED, ENGAGEMENT_EVENTS
 D = dt.date
 
 
-def jul(day):
-    return D(2023, 7, day)
+def mar(day):
+    return D(2025, 3, day)
 
 
-def events(spark, rows, feed_date=jul(20)):
+def events(spark, rows, feed_date=mar(20)):
     """Rows of (userId, campaign, eventTimestamp, action) delivered in one file."""
     data = [(feed_date, "f.json", *r) for r in rows]
     return spark.createDataFrame(data, ENGAGEMENT_EVENTS)
@@ -39,10 +39,10 @@ def snapshots(spark, rows):
 def test_flatten_counts_steps_and_reads_schedule_by_position(spark):
     raw = spark.createDataFrame(
         [
-            ("a", ("A", ["2023-07-21", "2023-07-31"]), [("t1",), ("t2",), ("t3",), ("t3",)]),
-            ("b", ("B", ["2023-07-25", "2023-07-01"]), []),
+            ("a", ("A", ["2025-03-21", "2025-03-31"]), [("t1",), ("t2",), ("t3",), ("t3",)]),
+            ("b", ("B", ["2025-03-25", "2025-03-01"]), []),
             ("c", ("C", ["2024/03/05", "2024-02-30"]), None),
-            ("d", ("D", ["2023-07-01"]), [("t",)]),
+            ("d", ("D", ["2025-03-01"]), [("t",)]),
             ("e", None, [("t",)]),
             ("f", ("F", None), [("t",)]),
         ],
@@ -50,10 +50,10 @@ def test_flatten_counts_steps_and_reads_schedule_by_position(spark):
     )
     got = {r.campaign_id: r for r in camp.flatten_campaigns(raw).collect()}
     assert camp.flatten_campaigns(raw).columns == camp.OVERVIEW_COLUMNS
-    assert (got["a"].number_of_steps, got["a"].start_date, got["a"].end_date) == (4, jul(21), jul(31))
-    assert (got["b"].number_of_steps, got["b"].start_date, got["b"].end_date) == (0, jul(25), jul(1))
+    assert (got["a"].number_of_steps, got["a"].start_date, got["a"].end_date) == (4, mar(21), mar(31))
+    assert (got["b"].number_of_steps, got["b"].start_date, got["b"].end_date) == (0, mar(25), mar(1))
     assert (got["c"].number_of_steps, got["c"].start_date, got["c"].end_date) == (None, None, None)
-    assert (got["d"].start_date, got["d"].end_date) == (jul(1), None)
+    assert (got["d"].start_date, got["d"].end_date) == (mar(1), None)
     assert (got["e"].campaign_name, got["e"].start_date) == (None, None)
     assert (got["f"].start_date, got["f"].end_date) == (None, None)
 
@@ -61,13 +61,13 @@ def test_flatten_counts_steps_and_reads_schedule_by_position(spark):
 def test_validation_lists_sorted_problem_codes(spark):
     feed = spark.createDataFrame(
         [
-            (jul(1), "x.json", None, ("A", ["2023-07-01", "2023-07-02"]), [("t",)]),
-            (jul(1), "x.json", "b", None, None),
-            (jul(1), "x.json", "c", ("C", ["2023-07-05", "2023-07-01"]), []),
-            (jul(1), "x.json", "d", ("D", ["2023/07/05", "2023-02-30"]), [("t",)]),
-            (jul(1), "x.json", "e", ("E", ["2023-07-01", "2023-07-09"]), [("t",)]),
-            (jul(1), "x.json", "e", ("E", ["2023-07-01", "2023-07-09"]), [("t",)]),
-            (jul(1), "x.json", "ok", ("OK", ["2023-07-01", "2023-07-09"]), [("t",)]),
+            (mar(1), "x.json", None, ("A", ["2025-03-01", "2025-03-02"]), [("t",)]),
+            (mar(1), "x.json", "b", None, None),
+            (mar(1), "x.json", "c", ("C", ["2025-03-05", "2025-03-01"]), []),
+            (mar(1), "x.json", "d", ("D", ["2023/07/05", "2023-02-30"]), [("t",)]),
+            (mar(1), "x.json", "e", ("E", ["2025-03-01", "2025-03-09"]), [("t",)]),
+            (mar(1), "x.json", "e", ("E", ["2025-03-01", "2025-03-09"]), [("t",)]),
+            (mar(1), "x.json", "ok", ("OK", ["2025-03-01", "2025-03-09"]), [("t",)]),
         ],
         CAMPAIGN_FEED,
     )
@@ -86,16 +86,10 @@ def test_validation_lists_sorted_problem_codes(spark):
 
 
 def test_dedup_is_exact_text_and_per_date(spark):
-    df = events(
-        spark,
-        [
-            ("u1", "c1", "2023-07-11T09:08:19.9947", "MESSAGE_OPENED"),
-            ("u1", "c1", "2023-07-11T09:08:19.9947", "MESSAGE_OPENED"),
-            ("u1", "c1", "2023-07-11T09:08:19.994", "MESSAGE_OPENED"),
-            (None, "c1", None, None),
-            (None, "c1", None, None),
-        ],
-    ).unionByName(events(spark, [("u1", "c1", "2023-07-11T09:08:19.9947", "MESSAGE_OPENED")], jul(21)))
+    sent = ("kim", "autumn", "2025-03-02T17:45:00.25", "MESSAGE_DELIVERED")
+    padded = ("kim", "autumn", "2025-03-02T17:45:00.250", "MESSAGE_DELIVERED")
+    blank = (None, "autumn", None, None)
+    df = events(spark, [sent, padded, sent, blank, sent, blank]).unionByName(events(spark, [sent], mar(21)))
     assert ev.dedup_events(df).count() == 4
     assert ev.dedup_events(df, per=()).count() == 3
 
@@ -104,11 +98,11 @@ def test_drop_failed_keeps_unknown_actions_and_drops_nulls(spark):
     df = events(
         spark,
         [
-            ("u", "c", "2023-07-11T00:00:00", "DELIVERY_FAILED"),
-            ("u", "c", "2023-07-12T00:00:00", "MESSAGE_DELIVERED"),
-            ("u", "c", "2023-07-13T00:00:00", "MESSAGE_CLICKED"),
-            ("u", "c", "2023-07-14T00:00:00", "DELIVERY_FAILED "),
-            ("u", "c", "2023-07-15T00:00:00", None),
+            ("u", "c", "2025-03-11T00:00:00", "DELIVERY_FAILED"),
+            ("u", "c", "2025-03-12T00:00:00", "MESSAGE_DELIVERED"),
+            ("u", "c", "2025-03-13T00:00:00", "MESSAGE_CLICKED"),
+            ("u", "c", "2025-03-14T00:00:00", "DELIVERY_FAILED "),
+            ("u", "c", "2025-03-15T00:00:00", None),
         ],
     )
     kept = sorted(r.action for r in ev.drop_failed(df).collect())
@@ -118,9 +112,9 @@ def test_drop_failed_keeps_unknown_actions_and_drops_nulls(spark):
 @pytest.mark.parametrize(
     "text,expected",
     [
-        ("2023-07-11T09:08:19.9947", dt.datetime(2023, 7, 11, 9, 8, 19, 994700)),
-        ("2023-07-11T09:08:19", dt.datetime(2023, 7, 11, 9, 8, 19)),
-        ("2023-07-11T09:08:19.123456789", dt.datetime(2023, 7, 11, 9, 8, 19, 123456)),
+        ("2025-03-11T09:08:19.9947", dt.datetime(2025, 3, 11, 9, 8, 19, 994700)),
+        ("2025-03-11T09:08:19", dt.datetime(2025, 3, 11, 9, 8, 19)),
+        ("2025-03-11T09:08:19.123456789", dt.datetime(2025, 3, 11, 9, 8, 19, 123456)),
         ("2024-01-04T23:30:00-05:00", dt.datetime(2024, 1, 4, 23, 30)),
         ("2024-01-04T23:30:00.5Z", dt.datetime(2024, 1, 4, 23, 30, 0, 500000)),
         ("N/A", None),
@@ -159,36 +153,29 @@ def rollup_of(spark, rows):
 
 
 def test_rollup_counts_opens_and_latest_date(spark):
+    """Only exact opens count; any action that is kept moves the date, in whatever order rows come."""
+    opened, sent = "MESSAGE_OPENED", "MESSAGE_DELIVERED"
     assert rollup_of(
         spark,
         [
-            ("u1", "A", "2023-07-11T10:00:00", "MESSAGE_DELIVERED"),
-            ("u1", "A", "2023-07-12T10:00:00", "MESSAGE_OPENED"),
-            ("u1", "A", "2023-07-13T10:00:00", "MESSAGE_DELIVERED"),
-            ("u1", "A", "2023-07-14T10:00:00", "MESSAGE_OPENED"),
-            ("u2", "A", "2023-07-11T10:00:00", "MESSAGE_DELIVERED"),
-            ("u2", "A", "2023-07-13T10:00:00", "MESSAGE_DELIVERED"),
-            ("u3", "A", "2023-07-11T10:00:00", "MESSAGE_DELIVERED"),
-            ("u3", "A", "2023-07-15T10:00:00", "MESSAGE_DELIVERED"),
-            ("u3", "A", "2023-07-12T10:00:00", "MESSAGE_OPENED"),
-            ("u4", "A", "2023-07-16T10:00:00", "MESSAGE_CLICKED"),
-            ("u4", "A", "2023-07-11T10:00:00", "message_opened"),
-            ("u5", "A", "2023-07-11T10:00:00", "DELIVERY_FAILED"),
+            ("kim", "autumn", "2025-03-08T23:59:59", opened),
+            ("kim", "autumn", "2025-03-03T06:00:00", opened),
+            ("kim", "autumn", "2025-03-05T06:00:00", opened),
+            ("kim", "winter", "2025-03-04T06:00:00", sent),
+            ("lee", "winter", "2025-03-04T06:00:00", opened),
+            ("lee", "winter", "2025-03-09T00:00:00", "UNSUBSCRIBED"),
+            ("lee", "winter", "2025-03-06T06:00:00", "Message_Opened"),
+            ("max", "winter", "2025-03-07T06:00:00", "DELIVERY_FAILED"),
         ],
-    ) == {
-        ("u1", "A"): (2, jul(14)),
-        ("u2", "A"): (0, jul(13)),
-        ("u3", "A"): (1, jul(15)),
-        ("u4", "A"): (0, jul(16)),
-    }
+    ) == {("kim", "autumn"): (3, mar(8)), ("kim", "winter"): (0, mar(4)), ("lee", "winter"): (1, mar(9))}
 
 
 def test_quarantine_reasons_and_accounting(spark):
     rows = [
-        (None, "A", "2023-07-11T10:00:00", "MESSAGE_OPENED"),
-        ("u", None, "2023-07-11T10:00:00", "MESSAGE_OPENED"),
+        (None, "A", "2025-03-11T10:00:00", "MESSAGE_OPENED"),
+        ("u", None, "2025-03-11T10:00:00", "MESSAGE_OPENED"),
         ("u", "A", "N/A", "MESSAGE_OPENED"),
-        ("u", "A", "2023-07-11T10:00:00", "MESSAGE_OPENED"),
+        ("u", "A", "2025-03-11T10:00:00", "MESSAGE_OPENED"),
         (None, None, "N/A", "DELIVERY_FAILED"),
     ]
     prepared = ev.prepare_events(events(spark, rows))
@@ -201,53 +188,54 @@ def test_quarantine_reasons_and_accounting(spark):
 
 
 def test_merge_inserts_carries_adds_and_keeps_later_date(spark):
-    stored = state(spark, [("u1", "A", 1, jul(11)), ("u2", "A", 1, jul(12)), ("u3", "A", 3, D(1900, 1, 1))])
-    today = state(spark, [("u1", "A", 2, jul(12)), ("u2", "A", 2, jul(11)), ("u4", "B", 0, jul(12)), ("u3", "A", 0, jul(10))])
+    stored = state(spark, [("kim", "autumn", 5, mar(18)), ("lee", "autumn", 2, mar(3)), ("max", "winter", 7, D(1900, 1, 1)), ("kim", "winter", 0, mar(6))])
+    today = state(spark, [("kim", "autumn", 4, mar(9)), ("lee", "autumn", 0, mar(20)), ("max", "winter", 1, mar(2)), ("ida", "autumn", 6, mar(20))])
     got = {(r.userId, r.campaign): (r.open_count, r.last_event_date) for r in merge_state(stored, today).collect()}
     assert got == {
-        ("u1", "A"): (3, jul(12)),
-        ("u2", "A"): (3, jul(12)),
-        ("u3", "A"): (3, jul(10)),
-        ("u4", "B"): (0, jul(12)),
+        ("kim", "autumn"): (9, mar(18)),
+        ("lee", "autumn"): (2, mar(20)),
+        ("max", "winter"): (8, mar(2)),
+        ("kim", "winter"): (0, mar(6)),
+        ("ida", "autumn"): (6, mar(20)),
     }
 
 
 def test_merge_treats_null_keys_as_one_pair_and_is_order_free(spark):
-    a = state(spark, [(None, "A", 1, jul(11)), (None, "A", 2, jul(12))])
-    b = state(spark, [(None, "A", 4, jul(10)), ("u", None, 1, jul(9))])
-    c = state(spark, [("u", None, 1, jul(13))])
+    a = state(spark, [(None, "A", 1, mar(11)), (None, "A", 2, mar(12))])
+    b = state(spark, [(None, "A", 4, mar(10)), ("u", None, 1, mar(9))])
+    c = state(spark, [("u", None, 1, mar(13))])
     one = {(r.userId, r.campaign): (r.open_count, r.last_event_date) for r in merge_state(merge_state(a, b), c).collect()}
     two = {(r.userId, r.campaign): (r.open_count, r.last_event_date) for r in merge_state(a, merge_state(c, b)).collect()}
     assert one == two
     got = one
-    assert got == {(None, "A"): (7, jul(12)), ("u", None): (2, jul(13))}
+    assert got == {(None, "A"): (7, mar(12)), ("u", None): (2, mar(13))}
 
 
 # ------------------------------------------------------------------ scoring
 
 
 def test_exact_lookup_uses_step_count_on_last_active_date(spark):
-    history = snapshots(spark, [("A", "A", 4, jul(12)), ("A", "A", 5, jul(13)), ("B", "B", 2, jul(12))])
-    users = state(spark, [("u1", "A", 4, jul(12)), ("u2", "A", 4, jul(13)), ("u1", "B", 1, jul(12)), ("u3", "A", 1, jul(14)), ("u4", None, 1, jul(12))])
+    history = snapshots(spark, [("autumn", "Autumn", 2, mar(5)), ("autumn", "Autumn", 7, mar(9)), ("winter", "Winter", 3, mar(9))])
+    users = state(spark, [("kim", "autumn", 1, mar(5)), ("lee", "autumn", 1, mar(9)), ("kim", "winter", 2, mar(9)), ("max", "autumn", 1, mar(7)), ("ida", "winter", 1, mar(5)), ("ida", None, 1, mar(9))])
     got = {(r.userId, r.campaign_id): r.number_of_steps for r in sc.lookup_exact(users, history).collect()}
-    assert got == {("u1", "A"): 4, ("u2", "A"): 5, ("u1", "B"): 2}
+    assert got == {("kim", "autumn"): 2, ("lee", "autumn"): 7, ("kim", "winter"): 3}
     reasons = {(r.userId, r.campaign): r.reason for r in sc.unmatched_state(users, history).collect()}
-    assert reasons == {("u3", "A"): "after_last", ("u4", None): "null_campaign"}
+    assert reasons == {("max", "autumn"): "gap", ("ida", "winter"): "before_first", ("ida", None): "null_campaign"}
 
 
 def test_as_of_lookup_fills_days_without_snapshot(spark):
-    history = snapshots(spark, [("A", "A", 4, jul(10)), ("A", "A", 4, jul(11)), ("A", "A", 6, jul(14))])
+    history = snapshots(spark, [("A", "A", 4, mar(10)), ("A", "A", 4, mar(11)), ("A", "A", 6, mar(14))])
     versions = camp.change_history(history)
     assert sorted((r.number_of_steps, r.valid_from, r.valid_to) for r in versions.collect()) == [
-        (4, jul(10), jul(13)),
-        (6, jul(14), None),
+        (4, mar(10), mar(13)),
+        (6, mar(14), None),
     ]
-    users = state(spark, [("u1", "A", 3, jul(12)), ("u2", "A", 3, jul(20)), ("u3", "A", 1, jul(9))])
+    users = state(spark, [("u1", "A", 3, mar(12)), ("u2", "A", 3, mar(20)), ("u3", "A", 1, mar(9))])
     got = {r.userId: r.number_of_steps for r in sc.lookup_as_of(users, versions).collect()}
     assert got == {"u1": 4, "u2": 6}
     carried = camp.carry_forward(versions, history)
     assert sorted((r.snapshot_date, r.number_of_steps) for r in carried.collect()) == [
-        (jul(10), 4), (jul(11), 4), (jul(12), 4), (jul(13), 4), (jul(14), 6)
+        (mar(10), 4), (mar(11), 4), (mar(12), 4), (mar(13), 4), (mar(14), 6)
     ]
 
 
@@ -258,9 +246,9 @@ def completion_rows(spark, rows):
 
 
 def test_completion_ratio_is_uncapped_and_null_without_steps(spark):
-    df = completion_rows(spark, [("u1", "A", "A", 3, 4), ("u2", "A", "A", 0, 4), ("u3", "A", "A", 4, 4), ("u4", "A", "A", 5, 4), ("u5", "B", "B", 2, 0), ("u6", "C", "C", 2, None)])
-    got = {r.userId: r.percent_completion for r in df.collect()}
-    assert got == {"u1": 0.75, "u2": 0.0, "u3": 1.0, "u4": 1.25, "u5": None, "u6": None}
+    df = completion_rows(spark, [("kim", "W", "Winter", 9, 6), ("lee", "W", "Winter", 0, 6), ("max", "W", "Winter", 3, 8), ("kim", "N", "None", 1, 0), ("lee", "U", "Unknown", 1, None)])
+    got = {(r.userId, r.campaign_id): r.percent_completion for r in df.collect()}
+    assert got == {("kim", "W"): 1.5, ("lee", "W"): 0.0, ("max", "W"): 0.375, ("kim", "N"): None, ("lee", "U"): None}
 
 
 def ranking(spark, rows):
@@ -269,12 +257,12 @@ def ranking(spark, rows):
 
 def test_mean_is_unweighted_and_ties_share_dense_ranks(spark):
     rows = [
-        ("u1", "A", "A", 1, 2), ("u2", "A", "A", 2, 2),
-        ("u1", "B", "B", 1, 2), ("u2", "B", "B", 0, 2),
-        ("u1", "C", "C", 3, 4), ("u2", "C", "C", 3, 4),
-        ("u1", "D", "D", 2, 0),
+        ("kim", "P", "Post", 1, 8), ("lee", "P", "Post", 5, 8),
+        ("kim", "M", "Mail", 3, 8), ("max", "M", "Mail", 6, 16),
+        ("ida", "T", "Text", 1, 5),
+        ("kim", "X", "Xmas", 4, 0),
     ]
-    assert ranking(spark, rows) == [("A", 0.75, 1), ("C", 0.75, 1), ("B", 0.25, 2), ("D", None, 3)]
+    assert ranking(spark, rows) == [("Mail", 0.38, 1), ("Post", 0.38, 1), ("Text", 0.2, 2), ("Xmas", None, 3)]
 
 
 def test_rank_precedes_rounding_and_rounds_half_up(spark):
@@ -296,27 +284,27 @@ def test_bands_and_top_users(spark):
     df = completion_rows(spark, [("u1", "A", "A", 0, 4), ("u2", "A", "A", 1, 4), ("u3", "A", "A", 3, 4), ("u4", "A", "A", 5, 4), ("u5", "A", "A", 4, 4), ("u6", "A", "A", 2, 0)])
     bands = sorted((r.band, r.users) for r in sc.completion_bands(df).collect())
     assert bands == [("over", 1), ("q1", 1), ("q3", 1), ("q4", 1), ("zero", 1)]
-    users = state(spark, [(f"u{i:02d}", "A", i % 4, jul(1)) for i in range(15)] + [(None, "A", 9, jul(1))])
+    users = state(spark, [(f"u{i:02d}", "A", i % 4, mar(1)) for i in range(15)] + [(None, "A", 9, mar(1))])
     top = [(r.position, r.userId, r.open_count) for r in sc.top_users(users).orderBy("position").collect()]
     assert top[:3] == [(1, "u03", 3), (2, "u07", 3), (3, "u11", 3)]
     assert len(top) == 10
 
 
 def test_name_changes(spark):
-    history = snapshots(spark, [("A", "x", 1, jul(1)), ("A", "x ", 1, jul(2)), ("B", "y", 1, jul(1)), ("C", "y", 1, jul(2)), ("D", "z", 1, jul(1))])
+    history = snapshots(spark, [("A", "x", 1, mar(1)), ("A", "x ", 1, mar(2)), ("B", "y", 1, mar(1)), ("C", "y", 1, mar(2)), ("D", "z", 1, mar(1))])
     got = sorted((r.campaign_id, r.campaign_name, r.names_for_id, r.ids_with_name) for r in camp.name_changes(history).collect())
     assert got == [("A", "x", 2, 1), ("A", "x ", 2, 1), ("B", "y", 1, 2), ("C", "y", 1, 2)]
 
 
 def test_unique_snapshots_drop_null_ids_and_repeats(spark):
     rows = spark.createDataFrame(
-        [(jul(1), "a.json", "A", ("A", ["2023-07-01", "2023-07-02"]), [("t",)]),
-         (jul(1), "a_resend.json", "A", ("A", ["2023-07-01", "2023-07-02"]), [("t",)]),
-         (jul(1), "a.json", None, ("N", None), [("t",)])],
+        [(mar(1), "a.json", "A", ("A", ["2025-03-01", "2025-03-02"]), [("t",)]),
+         (mar(1), "a_resend.json", "A", ("A", ["2025-03-01", "2025-03-02"]), [("t",)]),
+         (mar(1), "a.json", None, ("N", None), [("t",)])],
         CAMPAIGN_FEED,
     )
     got = camp.unique_snapshots(camp.stamp_snapshots(rows)).collect()
-    assert [(r.campaign_id, r.snapshot_date) for r in got] == [("A", jul(1))]
+    assert [(r.campaign_id, r.snapshot_date) for r in got] == [("A", mar(1))]
 
 
 def test_plans_have_no_python_udf_or_cartesian_product(spark, small_folder):
