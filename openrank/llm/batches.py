@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 # Numpy work arrays take about 30 bytes for each byte of text in a slice.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from openrank.llm.batches import flat_bytes, segment_sums, text_slices
+from openrank.llm.batches import SLICE_BYTES, flat_bytes, segment_sums, text_slices
 from openrank.llm.samples import labelled_sample
 
 ORDER = 3
@@ -105,7 +105,7 @@ def identify(docs: DataFrame, model: ContextTrees | None) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = shared.value
         names = np.array(trees.languages if trees else [UNKNOWN], object)
-        for batch in text_slices(batches, "_lower", 2_000_000 * 4 // (4 + len(names))):
+        for batch in text_slices(batches, "_lower", SLICE_BYTES * 8 // (4 + len(names))):
             bits = trees.text_bits(batch.column("_lower")) if trees else np.zeros((batch.num_rows, 1))
             best = bits.argmin(axis=1)
             share = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
