@@ -256,6 +256,11 @@ class Warehouse:
         name = "current_campaign_engagement_report"
         return f"{self.reports}/{name}/{name}_{_compact(_date(run_date))}"
 
+    def ranking_dates(self) -> list[dt.date]:
+        """Dates that have a ranking report."""
+        folder = self.ranking_folder(dt.date.min).rpartition("/")[0]
+        return sorted(_date(name.rpartition("_")[2]) for name in fs.complete_children(self.spark, folder))
+
     def write_overview(self, overview: DataFrame, run_date) -> str:
         folder = self.overview_folder(run_date)
         write_csv(overview.select(*[f.name for f in OVERVIEW.fields]), folder)
@@ -314,5 +319,8 @@ def write_csv(df: DataFrame, folder: str) -> None:
 
 
 def read_csv(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Read every part file of a CSV folder with a declared schema, in file order."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(folder)
+    """Read every part file of a CSV folder with a declared schema, in file order.
+
+    An unquoted empty field is null. As ``nullValue`` is some other text, a quoted one stays an empty text.
+    """
+    return spark.read.schema(schema).options(**CSV_OPTIONS, nullValue="\0").csv(folder)

@@ -202,8 +202,8 @@ def test_malformed_or_mislaid_files_are_errors(spark, world):
 
 def test_campaign_names_survive_csv_round_trip(spark, world):
     root, landing = world
-    # Made-up names with commas, quotes, blanks, non-ASCII letters and a null.
-    odd = ["one, two", 'the "best"', "blank after ", " blank before", "Größe ñ", None, "z" * 300]
+    # Made-up names with commas, quotes, blanks, non-ASCII letters, a null and an empty one.
+    odd = ["", "one, two", 'the "best"', "blank after ", " blank before", "Größe ñ", None, "z" * 300]
     deliver(landing, MON, [campaign("tea", 1) | {"id": f"c{k}", "details": {"name": n, "schedule": None}} for k, n in enumerate(odd)])
     store = Warehouse(spark, f"{root}/store")
     run_daily(spark, store, landing, MON)
