@@ -21,6 +21,7 @@ from openrank.operators import sketches
 from openrank.operators.state import merge_state, merge_summary, state_changes
 from openrank.plans import rebuild, timeline
 from openrank.plans.backfill import backfill, date_table, seed
+from openrank.schemas import EVENT_KEYS
 from openrank.sources.scratch import new_work_folder
 from openrank.sources.store import Warehouse
 from openrank.sources.tables import read_table
@@ -209,8 +210,8 @@ def final_user_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_state_as_of(spark: SparkSession, folder: str, as_of: str = "2024-04-15") -> DataFrame:
-    """The user state as it stood at the end of ``as_of``."""
-    return Feeds(spark, folder).state(through=as_of)
+    """The user state as it stood at the end of ``as_of``, read from the stored version of that date."""
+    return rebuild_window(spark, folder, as_of, reports=False).read_state_as_of(as_of)
 
 
 def state_merge_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -359,32 +360,30 @@ def run_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     campaigns = rebuild.in_range(feeds.campaigns, "feed_date", WINDOW_START, WINDOW_END)
     runs = rebuild.run_dates(campaigns).withColumn("ran", F.lit(True))
 
-    raw = events.groupBy("feed_date").agg(F.count(F.lit(1)).alias("raw_events"))
-    deduped = ev.reject_reason(ev.with_event_time(ev.dedup_events(events)))
+    copies = events.groupBy("feed_date", *EVENT_KEYS).agg(F.count("*").alias("copies"))
+    records = ev.reject_reason(ev.with_event_time(copies)).checkpoint()
     failed = F.col("action").isNull() | (F.col("action") == ev.FAILED)
-    stages = deduped.groupBy("feed_date").agg(
-        F.count(F.lit(1)).alias("deduped"),
+    stages = records.groupBy("feed_date").agg(
+        F.sum("copies").alias("raw_events"),
+        F.count("*").alias("deduped"),
         F.count_if(failed).alias("failed_dropped"),
         F.count_if(~failed & F.col("reason").isNotNull()).alias("quarantined"),
     )
-    rolled = (
-        ev.rollup_activity(ev.accepted_events(ev.prepare_events(events)))
-        .groupBy("feed_date")
-        .agg(F.count(F.lit(1)).alias("rollup_rows"))
-    )
+    rollups = ev.rollup_activity(ev.accepted_events(ev.drop_failed(records))).checkpoint()
+    rolled = rollups.groupBy("feed_date").agg(F.count("*").alias("rollup_rows"))
     listed = campaigns.groupBy("feed_date").agg(
         F.count(F.lit(1)).alias("campaign_rows"),
         F.count_distinct("id").alias("snapshot_rows"),
     )
-    days = raw.select("feed_date").unionByName(listed.select("feed_date")).distinct()
-    changes = feeds.changes()
+    days = stages.select("feed_date").unionByName(listed.select("feed_date")).distinct()
+    merged = rollups.join(F.broadcast(runs.select("feed_date")), "feed_date", "left_semi")
+    changes = state_changes(feeds.stored_state, merged, STORED_AS_OF)
     report_days = days.withColumnRenamed("feed_date", "report_date")
     matched = timeline.matched_counts(changes, feeds.history(WINDOW_END), report_days, WINDOW_END)
     sizes = merge_summary(changes, days).select("feed_date", "state_rows")
 
     table = (
-        days.join(raw, "feed_date", "left")
-        .join(runs, "feed_date", "left")
+        days.join(runs, "feed_date", "left")
         .join(stages, "feed_date", "left")
         .join(rolled, "feed_date", "left")
         .join(listed, "feed_date", "left")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from openrank.operators.campaigns import append_history, stamp_snapshots
 from openrank.operators.events import accepted_events, prepare_events, rollup_activity
-from openrank.operators.state import merge_state
 
 
 def as_date(value) -> dt.date:
@@ -59,14 +58,3 @@ def daily_rollups(events: DataFrame, dates: DataFrame | None = None, start=None,
     if dates is not None:
         scoped = scoped.join(F.broadcast(dates.select("feed_date")), "feed_date", "left_semi")
     return rollup_activity(accepted_events(prepare_events(scoped)))
-
-
-def state_after(base: DataFrame, rollups: DataFrame, through=None) -> DataFrame:
-    """The state after the run of ``through``: base merged with every rollup up to it."""
-    return merge_state(base, in_range(rollups, "feed_date", None, through))
-
-
-def final_state(campaigns: DataFrame, events: DataFrame, base: DataFrame, start, end) -> DataFrame:
-    """State after daily runs of every run date in [start, end], in one plan."""
-    dates = run_dates(campaigns, start, end)
-    return merge_state(base, daily_rollups(events, dates, start, end))

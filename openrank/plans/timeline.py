@@ -31,23 +31,18 @@ def campaign_timeline(changes: DataFrame, history: DataFrame, dates: DataFrame,
         h,
         (changes["campaign"] == h["campaign_id"]) & (changes["last_event_date"] == h["snapshot_date"]),
     )
-    visible_from = F.greatest("valid_from", "snapshot_date")
+    start, stop = F.greatest("valid_from", "snapshot_date"), F.col("valid_until")
     ratio = completion_ratio(F.col("open_count"), F.col("number_of_steps"))
-    spans = matched.select(
-        *GROUP,
-        visible_from.alias("start"),
-        F.col("valid_until").alias("stop"),
-        rank_key(ratio).alias("r"),
-        ratio.isNotNull().cast("int").alias("n"),
-    ).where(F.col("stop").isNull() | (F.col("start") < F.col("stop")))
-    zero = F.lit(0).cast("decimal(38,18)")
-    adds = spans.select(*GROUP, F.col("start").alias("day"), F.coalesce("r", zero).alias("r"), "n", F.lit(1).alias("users"))
-    drops = spans.where(F.col("stop").isNotNull()).select(
-        *GROUP, F.col("stop").alias("day"), (-F.coalesce("r", zero)).alias("r"), (-F.col("n")).alias("n"), F.lit(-1).alias("users")
-    )
-    deltas = adds.unionByName(drops).groupBy(*GROUP, "day").agg(
-        F.sum("r").alias("r"), F.sum("n").alias("n"), F.sum("users").alias("users")
-    )
+    share = F.coalesce(rank_key(ratio), F.lit(0).cast("decimal(38,18)"))
+    rated = ratio.isNotNull().cast("int")
+
+    def change(day, sign: int):
+        return F.struct(day.alias("day"), (share * sign).cast("decimal(38,18)").alias("r"), (rated * sign).alias("n"), F.lit(sign).alias("users"))
+
+    # Both ends of a value in one pass over the matched rows.
+    ends = F.filter(F.array(change(start, 1), change(stop, -1)), lambda x: x["day"].isNotNull())
+    spans = matched.where(stop.isNull() | (start < stop)).select(*GROUP, F.inline(ends))
+    deltas = spans.groupBy(*GROUP, "day").agg(F.sum("r").alias("r"), F.sum("n").alias("n"), F.sum("users").alias("users"))
     by_day = Window.partitionBy(*GROUP).orderBy("day")
     running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     levels = deltas.select(
@@ -116,5 +111,3 @@ def day_over_day(timeline: DataFrame, history: DataFrame, date_a, date_b) -> Dat
         "completion_b",
         (F.col("steps_b") - F.col("steps_a")).cast("int").alias("steps_added"),
     )
-
-

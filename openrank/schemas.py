@@ -6,7 +6,6 @@ text as text until the library parses it on its own terms.
 
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -68,12 +67,6 @@ QUARANTINE = StructType([
     StructField("reason", StringType()),
 ])
 
-PARSED_TIME = StructType([
-    StructField("eventTimestamp", StringType()),
-    StructField("event_date", DateType()),
-    StructField("valid", BooleanType()),
-])
-
 STATE_KEYS = ["userId", "campaign"]
 EVENT_KEYS = ["userId", "campaign", "action", "eventTimestamp"]
 SNAPSHOT_VALUES = ["campaign_name", "number_of_steps", "start_date", "end_date"]

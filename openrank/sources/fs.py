@@ -47,11 +47,6 @@ def complete_children(spark: SparkSession, path: str) -> set[str]:
     return {status.getPath().getParent().getName() for status in found}
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """True when ``folder`` carries a completion marker."""
-    return exists(spark, f"{folder.rstrip('/')}/{MARKER}")
-
-
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Write an empty completion marker into ``folder``."""
     fs, p = _fs_and_path(spark, f"{folder.rstrip('/')}/{MARKER}")
