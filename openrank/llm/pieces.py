@@ -72,7 +72,7 @@ class PieceEncoder:
         for s in self._special:
             whole = pc.or_(whole, pc.match_substring(texts, s))
         found, offsets = cut(texts, whole)
-        pieces = found.dictionary.to_pylist()
+        pieces = found.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._kept.get, pieces))
         new = [k for k, x in enumerate(ids) if x is None]
         if new:
@@ -119,14 +119,14 @@ def library_encoder(path: str) -> tuple[PieceEncoder, int]:
         edge[[i for t, i in tokenizer.get_vocab().items() if (t.endswith(suffix) if suffix else t[0] == _BLANK_LETTER)]] = True
 
         def each(pieces: list[str]) -> list[bytes]:
-            return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(pieces, add_special_tokens=False)]
+            return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
         def encode(pieces: list[str]) -> list[bytes]:
             """Plain words are encoded many to a text, which costs far less, and told apart by the ids that begin or end a word."""
             plain = [k for k, p in enumerate(pieces) if p[0] == " " and p[1:].isalpha()]
             lots = [plain[k : k + _WORDS_AT_ONCE] for k in range(0, len(plain), _WORDS_AT_ONCE)] if known else []
             found: list[bytes | None] = [None] * len(pieces)
-            for lot, text in zip(lots, tokenizer.encode_batch(["".join(pieces[k] for k in lot) for lot in lots], add_special_tokens=False)):
+            for lot, text in zip(lots, tokenizer.encode_batch_fast(["".join(pieces[k] for k in lot) for lot in lots], add_special_tokens=False)):
                 ids = np.array(text.ids, "<u4")
                 at = np.flatnonzero(edge[ids])
                 if len(at) == len(lot):
