@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from openrank.functions.scores import completion_ratio, display_round, exact_mean, rank_key
 from openrank.operators.sizing import broadcast_if_small
+from openrank.operators.state import expand_changes
 
 MATCHED_COLUMNS = ["userId", "campaign_id", "campaign_name", "open_count", "number_of_steps"]
 
@@ -128,24 +129,26 @@ def unmatched_state(state: DataFrame, history: DataFrame) -> DataFrame:
     return located.select("userId", "campaign", "open_count", "last_event_date", reason.alias("reason"))
 
 
-def unmatched_by_date(versions: DataFrame, history: DataFrame, run_dates: DataFrame, last_date) -> DataFrame:
+def unmatched_by_date(changes: DataFrame, history: DataFrame, run_dates: DataFrame, last_date) -> DataFrame:
     """Per run date, the state rows that date's exact-date matching drops, with the reason.
 
-    ``versions`` holds one full state per run date (column ``as_of``); a date
+    ``changes`` comes from :func:`openrank.operators.state.state_changes`; only
+    unmatched values are spread over the run dates they hold. A date
     sees only snapshots stored up to it. The reasons are those of
     :func:`unmatched_state`, judged against the history as it stood on the
     date: a campaign's last stored date on D is the latest snapshot on or
     before D, found by spreading each snapshot date over the days until the
     next one (campaigns times days, joined by equality).
     """
-    keys = broadcast_if_small(history.select("campaign_id", "snapshot_date"))
-    missing = versions.join(
+    keys = broadcast_if_small(history.select("campaign_id", "snapshot_date").distinct())
+    looked_up = changes.join(
         keys,
-        (versions["campaign"] == keys["campaign_id"])
-        & (versions["last_event_date"] == keys["snapshot_date"])
-        & (keys["snapshot_date"] <= versions["as_of"]),
-        "left_anti",
+        (changes["campaign"] == keys["campaign_id"]) & (changes["last_event_date"] == keys["snapshot_date"]),
+        "left",
     )
+    # A value stays unmatched until the snapshot it needs is stored, if ever.
+    unmatched = looked_up.withColumn("valid_until", F.least("valid_until", "snapshot_date"))
+    missing = expand_changes(unmatched, run_dates, last_date)
     by_date = Window.partitionBy("campaign_id").orderBy("snapshot_date")
     end = F.lit(last_date).cast("date")
     spans = keys.select(

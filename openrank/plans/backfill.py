@@ -89,17 +89,11 @@ def backfill(
         changes = state_changes(prior_state, rollup_activity(accepted_events(prepared)), base_date).checkpoint()
         versions = pool.submit(warehouse.write_state_versions, expand_changes(changes, as_of, end), dates)
         snapshots.result()
-        versions.result()
-
-        def store_unmatched():
-            stored = unmatched_by_date(
-                warehouse.read_state_versions(dates), warehouse.read_history(through=end), as_of, end
-            )
-            warehouse.write_dated(stored, warehouse.unmatched, "report_date", dates)
-
-        unmatched = pool.submit(store_unmatched)
+        left_out = unmatched_by_date(changes, warehouse.read_history(through=end), as_of, end)
+        unmatched = pool.submit(warehouse.write_dated, left_out, warehouse.unmatched, "report_date", dates)
         if reports:
             write_reports(spark, warehouse, scoped, changes, dates, end)
+        versions.result()
         unmatched.result()
         rejects.result()
     warehouse.log_runs(dates, first, complete=True)

@@ -139,18 +139,6 @@ class Warehouse:
         day = _date(run_date)
         return self.read_state_before(day + dt.timedelta(days=1))[0]
 
-    def read_state_versions(self, dates) -> DataFrame:
-        """Complete state versions of the given dates as one table with an ``as_of`` column."""
-        wanted = {_date(d) for d in dates}
-        chosen = [p for d, p in self.state_versions().items() if d in wanted]
-        schema = StructType(USER_STATE.fields + [StructField("as_of", DateType())])
-        if not chosen:
-            return self.spark.createDataFrame([], schema)
-        return (
-            self.spark.read.schema(schema).option("basePath", self.state).parquet(*chosen)
-            .select("as_of", *USER_STATE.fieldNames())
-        )
-
     def write_state_version(self, state: DataFrame, run_date) -> str:
         folder = f"{self.state}/as_of={_date(run_date).isoformat()}"
         state.write.mode("overwrite").parquet(folder)
