@@ -7,10 +7,13 @@ computed as single plans (see :mod:`openrank.plans.rebuild` and
 :mod:`openrank.plans.timeline`); jobs that must leave files behind write them
 under a fresh folder in the shared checkpoint folder.
 
-Dates default to the window the feeds cover: runs from 2024-03-01 to
-2024-05-30, with the stored tables as they stood at the end of 2024-02-29.
+Run dates default to the whole range that the campaign feed covers; ``start`` and
+``end`` narrow it. The stored tables are taken as they stood before ``start``.
 """
 
+import datetime as dt
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,39 +29,64 @@ from openrank.sources.scratch import new_work_folder
 from openrank.sources.store import Warehouse
 from openrank.sources.tables import read_table
 
-WINDOW_START = "2024-03-01"
-WINDOW_END = "2024-05-30"
-STORED_AS_OF = "2024-02-29"
-
 
 class Feeds:
-    """The four tables of one folder, read with declared schemas."""
+    """The four tables of one folder, read with declared schemas, and the run dates to cover.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Without ``start`` or ``end``, that bound is the first or last date of the campaign feed.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, start=None, end=None):
         self.spark = spark
         self.campaigns = read_table(spark, folder, "campaign_feed")
         self.events = read_table(spark, folder, "engagement_events")
         self.stored_history = read_table(spark, folder, "campaign_snapshot_base")
         self.stored_state = read_table(spark, folder, "user_state_base")
+        self._bounds = start, end
+
+    @cached_property
+    def window(self) -> tuple[dt.date, dt.date]:
+        """First and last run date."""
+        start, end = self._bounds
+        if start is None or end is None:
+            first, last = self.campaigns.agg(F.min("feed_date"), F.max("feed_date")).first()
+            if first is None:
+                raise ValueError("the campaign feed is empty: give the first and last run date")
+            start, end = start or first, end or last
+        return rebuild.as_date(start), rebuild.as_date(end)
+
+    @property
+    def start(self) -> dt.date:
+        return self.window[0]
+
+    @property
+    def end(self) -> dt.date:
+        return self.window[1]
+
+    @property
+    def stored_as_of(self) -> dt.date:
+        """The date the stored tables are taken to stand for: the day before the first run."""
+        return self.start - dt.timedelta(days=1)
 
     def history(self, through=None) -> DataFrame:
         """Stored history plus every run date's snapshot rows up to ``through``."""
         return rebuild.history_through(self.campaigns, self.stored_history, None, through)
 
-    def rollups(self, start=WINDOW_START, end=WINDOW_END) -> DataFrame:
-        """Per-date rollups of the successful run dates in [start, end]."""
-        dates = rebuild.run_dates(self.campaigns, start, end)
-        return rebuild.daily_rollups(self.events, dates, start, end)
+    def rollups(self, through=None) -> DataFrame:
+        """Per-date rollups of the successful run dates up to ``through``."""
+        through = through or self.end
+        dates = rebuild.run_dates(self.campaigns, self.start, through)
+        return rebuild.daily_rollups(self.events, dates, self.start, through)
 
-    def state(self, through=WINDOW_END) -> DataFrame:
-        """The user state after the run of ``through``."""
-        return merge_state(self.stored_state, self.rollups(WINDOW_START, through))
+    def state(self, through=None) -> DataFrame:
+        """The user state after the run of ``through``, or of the last run date."""
+        return merge_state(self.stored_state, self.rollups(through))
 
-    def changes(self, end=WINDOW_END) -> DataFrame:
-        return state_changes(self.stored_state, self.rollups(WINDOW_START, end), STORED_AS_OF)
+    def changes(self) -> DataFrame:
+        return state_changes(self.stored_state, self.rollups(), self.stored_as_of)
 
     def completion(self) -> DataFrame:
-        return sc.user_completion(sc.lookup_exact(self.state(), self.history(WINDOW_END)))
+        return sc.user_completion(sc.lookup_exact(self.state(), self.history(self.end)))
 
     def cleaned_per_date(self) -> DataFrame:
         """Every feed date's counted events: deduplicated within the date, cleaned."""
@@ -126,10 +154,10 @@ def _stored_by_date(warehouse: Warehouse, base: str, rows: DataFrame, dates) ->
     return stored.select(*rows.columns)
 
 
-def campaign_overview_report(spark: SparkSession, folder: str, run_date: str = WINDOW_END) -> DataFrame:
-    """Overview of one run date's campaign files, also written as that date's CSV folder."""
+def campaign_overview_report(spark: SparkSession, folder: str, run_date=None) -> DataFrame:
+    """Overview of one run date's campaign files (the last, unless given), also written as that date's CSV folder."""
     feeds = Feeds(spark, folder)
-    day = rebuild.as_date(run_date)
+    day = rebuild.as_date(run_date or feeds.end)
     overview = camp.flatten_campaigns(feeds.campaigns.where(F.col("feed_date") == F.lit(day)))
     warehouse = Warehouse(spark, new_work_folder(spark, "overview"))
     warehouse.write_overview(overview, day)
@@ -196,63 +224,63 @@ def campaign_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
 # -------------------------------------------------------------------- state
 
 
-def state_merge(spark: SparkSession, folder: str, run_date: str = WINDOW_START) -> DataFrame:
-    """The stored state merged with one run date's rollup."""
+def state_merge(spark: SparkSession, folder: str, run_date=None) -> DataFrame:
+    """The stored state merged with one run date's rollup (the first, unless given)."""
     feeds = Feeds(spark, folder)
-    day = rebuild.as_date(run_date)
+    day = rebuild.as_date(run_date or feeds.start)
     rollup = ev.rollup_activity(feeds.cleaned_per_date()).where(F.col("feed_date") == F.lit(day))
     return merge_state(feeds.stored_state, rollup)
 
 
-def final_user_state(spark: SparkSession, folder: str) -> DataFrame:
+def final_user_state(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """The user state after every run date of the window, as one plan."""
-    return Feeds(spark, folder).state()
+    return Feeds(spark, folder, start, end).state()
 
 
 def user_state_as_of(spark: SparkSession, folder: str, as_of: str = "2024-04-15") -> DataFrame:
     """The user state as it stood at the end of ``as_of``, read from the stored version of that date."""
-    return rebuild_window(spark, folder, as_of, reports=False).read_state_as_of(as_of)
+    return rebuild_window(spark, folder, end=as_of, reports=False).read_state_as_of(as_of)
 
 
-def state_merge_summary(spark: SparkSession, folder: str) -> DataFrame:
+def state_merge_summary(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Per calendar date of the window: pairs inserted, updated and carried, opens added."""
-    feeds = Feeds(spark, folder)
+    feeds = Feeds(spark, folder, start, end)
     days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(WINDOW_START).cast("date"), F.lit(WINDOW_END).cast("date"))).alias("feed_date")
+        F.explode(F.sequence(F.lit(feeds.start), F.lit(feeds.end))).alias("feed_date")
     )
     return merge_summary(feeds.changes(), days)
 
 
-def top_users_per_campaign(spark: SparkSession, folder: str) -> DataFrame:
+def top_users_per_campaign(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """The ten users with most opens per campaign in the final state."""
-    return sc.top_users(Feeds(spark, folder).state())
+    return sc.top_users(Feeds(spark, folder, start, end).state())
 
 
 # ---------------------------------------------------------------- matching
 
 
-def snapshot_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_lookup(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Final state rows with the step count their campaign had on their last active date."""
-    feeds = Feeds(spark, folder)
+    feeds = Feeds(spark, folder, start, end)
     return sc.lookup_exact(feeds.state(), feeds.history())
 
 
-def snapshot_asof_lookup(spark: SparkSession, folder: str) -> DataFrame:
+def snapshot_asof_lookup(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Final state rows matched to the campaign version in force on their last active date."""
-    feeds = Feeds(spark, folder)
+    feeds = Feeds(spark, folder, start, end)
     return sc.lookup_as_of(feeds.state(), camp.change_history(feeds.history()))
 
 
-def unmatched_users(spark: SparkSession, folder: str) -> DataFrame:
+def unmatched_users(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Final state rows that exact-date matching drops, with the reason, as stored beside the last run's report."""
-    feeds, warehouse = Feeds(spark, folder), Warehouse(spark, new_work_folder(spark, "unmatched"))
-    warehouse.write_one_date(sc.unmatched_state(feeds.state(), feeds.history()), warehouse.unmatched, "report_date", WINDOW_END)
-    return warehouse.read_unmatched(WINDOW_END)
+    feeds, warehouse = Feeds(spark, folder, start, end), Warehouse(spark, new_work_folder(spark, "unmatched"))
+    warehouse.write_one_date(sc.unmatched_state(feeds.state(), feeds.history()), warehouse.unmatched, "report_date", feeds.end)
+    return warehouse.read_unmatched(feeds.end)
 
 
-def unmatched_users_by_date(spark: SparkSession, folder: str) -> DataFrame:
+def unmatched_users_by_date(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """The state rows that each run date's ranking left out, as the rebuild stored them per date."""
-    warehouse = rebuild_window(spark, folder, reports=False)
+    warehouse = rebuild_window(spark, folder, start, end, reports=False)
     return warehouse.read_unmatched_history()
 
 
@@ -262,49 +290,49 @@ def never_reached_users(spark: SparkSession, folder: str) -> DataFrame:
     return ev.never_reached(feeds.events, feeds.stored_state)
 
 
-def feed_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def feed_coverage_gaps(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Campaign and date pairs with last-active users but no snapshot."""
-    feeds = Feeds(spark, folder)
+    feeds = Feeds(spark, folder, start, end)
     return sc.coverage_gaps(feeds.state(), feeds.history())
 
 
-def user_completion(spark: SparkSession, folder: str) -> DataFrame:
+def user_completion(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Each matched user's opens over the step count on their last active date."""
-    return Feeds(spark, folder).completion()
+    return Feeds(spark, folder, start, end).completion()
 
 
-def campaign_average(spark: SparkSession, folder: str) -> DataFrame:
+def campaign_average(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Unweighted mean completion per campaign name and id."""
-    return sc.campaign_means(Feeds(spark, folder).completion()).select(
+    return sc.campaign_means(Feeds(spark, folder, start, end).completion()).select(
         "campaign_name", "campaign_id", "average_percent_completion"
     )
 
 
-def campaign_dense_rank(spark: SparkSession, folder: str) -> DataFrame:
+def campaign_dense_rank(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Campaigns ranked by mean completion, dense, highest first."""
-    ranked = sc.dense_rank_campaigns(sc.campaign_means(Feeds(spark, folder).completion()))
+    ranked = sc.dense_rank_campaigns(sc.campaign_means(Feeds(spark, folder, start, end).completion()))
     return ranked.select("campaign_name", "campaign_id", "average_percent_completion", "rank")
 
 
-def ranking_order(spark: SparkSession, folder: str) -> DataFrame:
+def ranking_order(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """The presented ranking: name, two-place mean, rank, in rank then name order."""
-    return sc.present_ranking(sc.dense_rank_campaigns(sc.campaign_means(Feeds(spark, folder).completion())))
+    return sc.present_ranking(sc.dense_rank_campaigns(sc.campaign_means(Feeds(spark, folder, start, end).completion())))
 
 
-def completion_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def completion_distribution(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Users per campaign and completion band."""
-    return sc.completion_bands(Feeds(spark, folder).completion())
+    return sc.completion_bands(Feeds(spark, folder, start, end).completion())
 
 
-def retroactive_penalty_check(spark: SparkSession, folder: str) -> DataFrame:
+def retroactive_penalty_check(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Point-in-time mean against a naive mean on the latest step count."""
-    feeds = Feeds(spark, folder)
+    feeds = Feeds(spark, folder, start, end)
     return sc.retroactive_penalty(feeds.completion(), feeds.history())
 
 
-def engagement_report_asof(spark: SparkSession, folder: str) -> DataFrame:
+def engagement_report_asof(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Ranking with each user scored against the version in force on their last active date."""
-    feeds = Feeds(spark, folder)
+    feeds = Feeds(spark, folder, start, end)
     matched = sc.lookup_as_of(feeds.state(), camp.change_history(feeds.history()))
     return sc.rank_report(matched)
 
@@ -321,43 +349,43 @@ def engagement_ranking_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ranking_timeline(feeds: Feeds) -> DataFrame:
-    dates = rebuild.run_dates(feeds.campaigns, WINDOW_START, WINDOW_END).withColumnRenamed("feed_date", "report_date")
-    return timeline.ranking_timeline(feeds.changes(), feeds.history(WINDOW_END), dates, WINDOW_END)
+    dates = rebuild.run_dates(feeds.campaigns, feeds.start, feeds.end).withColumnRenamed("feed_date", "report_date")
+    return timeline.ranking_timeline(feeds.changes(), feeds.history(feeds.end), dates, feeds.end)
 
 
-def ranking_history(spark: SparkSession, folder: str) -> DataFrame:
+def ranking_history(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Every run date's ranking as that day's run reported it; also written as dated CSVs."""
-    feeds = Feeds(spark, folder)
+    feeds = Feeds(spark, folder, start, end)
     warehouse = Warehouse(spark, new_work_folder(spark, "ranking-history"))
     ranked = _ranking_timeline(feeds).checkpoint()
-    days = rebuild.run_date_list(feeds.campaigns, WINDOW_START, WINDOW_END)
+    days = rebuild.run_date_list(feeds.campaigns, feeds.start, feeds.end)
     warehouse.write_reports_by_date(
         {("ranking", d): sc.present_ranking(ranked.where(F.col("report_date") == F.lit(d))) for d in days}
     )
     return sc.present_ranking(ranked, "report_date")
 
 
-def rank_movement(spark: SparkSession, folder: str) -> DataFrame:
+def rank_movement(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Each report's rank per campaign and its move since the campaign's previous report."""
-    return timeline.rank_moves(_ranking_timeline(Feeds(spark, folder)))
+    return timeline.rank_moves(_ranking_timeline(Feeds(spark, folder, start, end)))
 
 
-def report_day_over_day(
-    spark: SparkSession, folder: str, date_a: str = "2024-04-30", date_b: str = WINDOW_END
-) -> DataFrame:
-    """Step counts and mean completion per campaign on two run dates."""
+def report_day_over_day(spark: SparkSession, folder: str, date_a=None, date_b=None) -> DataFrame:
+    """Step counts and mean completion per campaign on two run dates: the last and 30 days before, unless given."""
     feeds = Feeds(spark, folder)
-    history = feeds.history(WINDOW_END)
+    date_b = rebuild.as_date(date_b or feeds.end)
+    date_a = rebuild.as_date(date_a or date_b - dt.timedelta(days=30))
+    history = feeds.history(feeds.end)
     dates = date_table(spark, [date_a, date_b], "report_date")
-    means = timeline.campaign_timeline(feeds.changes(), history, dates, WINDOW_END)
-    return timeline.day_over_day(means, history, rebuild.as_date(date_a), rebuild.as_date(date_b))
+    means = timeline.campaign_timeline(feeds.changes(), history, dates, feeds.end)
+    return timeline.day_over_day(means, history, date_a, date_b)
 
 
-def run_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def run_reconciliation(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Row counts at each stage of every run date, so every input record is accounted for."""
-    feeds = Feeds(spark, folder)
-    events = rebuild.in_range(feeds.events, "feed_date", WINDOW_START, WINDOW_END)
-    campaigns = rebuild.in_range(feeds.campaigns, "feed_date", WINDOW_START, WINDOW_END)
+    feeds = Feeds(spark, folder, start, end)
+    events = rebuild.in_range(feeds.events, "feed_date", feeds.start, feeds.end)
+    campaigns = rebuild.in_range(feeds.campaigns, "feed_date", feeds.start, feeds.end)
     runs = rebuild.run_dates(campaigns).withColumn("ran", F.lit(True))
 
     copies = events.groupBy("feed_date", *EVENT_KEYS).agg(F.count("*").alias("copies"))
@@ -377,9 +405,9 @@ def run_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     )
     days = stages.select("feed_date").unionByName(listed.select("feed_date")).distinct()
     merged = rollups.join(F.broadcast(runs.select("feed_date")), "feed_date", "left_semi")
-    changes = state_changes(feeds.stored_state, merged, STORED_AS_OF)
+    changes = state_changes(feeds.stored_state, merged, feeds.stored_as_of)
     report_days = days.withColumnRenamed("feed_date", "report_date")
-    matched = timeline.matched_counts(changes, feeds.history(WINDOW_END), report_days, WINDOW_END)
+    matched = timeline.matched_counts(changes, feeds.history(feeds.end), report_days, feeds.end)
     sizes = merge_summary(changes, days).select("feed_date", "state_rows")
 
     table = (
@@ -417,9 +445,9 @@ def approx_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_distinct_users(Feeds(spark, folder).cleaned_per_date())
 
 
-def approx_completion_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_completion_quantiles(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Approximate completion quartiles and 90th percentile per campaign."""
-    return sketches.approx_completion_quantiles(Feeds(spark, folder).completion())
+    return sketches.approx_completion_quantiles(Feeds(spark, folder, start, end).completion())
 
 
 def approx_top_openers(spark: SparkSession, folder: str) -> DataFrame:
@@ -430,50 +458,50 @@ def approx_top_openers(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ stored runs
 
 
-def rebuild_window(spark: SparkSession, folder: str, end: str = WINDOW_END, reports: bool = True) -> Warehouse:
-    """Seed a fresh store with the stored tables and rebuild every run date through ``end``."""
-    feeds = Feeds(spark, folder)
+def rebuild_window(spark: SparkSession, folder: str, start=None, end=None, reports: bool = True) -> Warehouse:
+    """Seed a fresh store with the stored tables and rebuild every run date from ``start`` through ``end``."""
+    feeds = Feeds(spark, folder, start, end)
     warehouse = Warehouse(spark, new_work_folder(spark, "store"))
-    seed(warehouse, feeds.stored_state, feeds.stored_history, STORED_AS_OF)
-    backfill(spark, warehouse, feeds.campaigns, feeds.events, WINDOW_START, end, reports)
+    seed(warehouse, feeds.stored_state, feeds.stored_history, feeds.stored_as_of)
+    backfill(spark, warehouse, feeds.campaigns, feeds.events, feeds.start, feeds.end, reports)
     return warehouse
 
 
-def multi_day_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def multi_day_backfill(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Rebuild the store for the whole window and return the final stored state version."""
-    warehouse = rebuild_window(spark, folder)
-    return warehouse.read_state_as_of(WINDOW_END)
+    warehouse = rebuild_window(spark, folder, start, end)
+    return warehouse.read_state_as_of(max(warehouse.state_versions()))
 
 
-def sink_state_parquet(spark: SparkSession, folder: str) -> DataFrame:
+def sink_state_parquet(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """The last stored state version of a rebuilt window, read back."""
-    warehouse = rebuild_window(spark, folder, reports=False)
-    return warehouse.read_state_as_of(WINDOW_END)
+    warehouse = rebuild_window(spark, folder, start, end, reports=False)
+    return warehouse.read_state_as_of(max(warehouse.state_versions()))
 
 
-def sink_snapshot_parquet(spark: SparkSession, folder: str) -> DataFrame:
+def sink_snapshot_parquet(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """The stored snapshot history of a rebuilt window, read back in full."""
-    warehouse = rebuild_window(spark, folder, reports=False)
+    warehouse = rebuild_window(spark, folder, start, end, reports=False)
     return warehouse.read_history()
 
 
-def report_read_back(spark: SparkSession, folder: str, report: str = "ranking", run_date: str = WINDOW_END) -> DataFrame:
+def report_read_back(spark: SparkSession, folder: str, report: str = "ranking", run_date=None) -> DataFrame:
     """A dated report folder of a rebuilt window, read back with declared types."""
     warehouse = rebuild_window(spark, folder)
-    return warehouse.read_report(report, run_date)
+    return warehouse.read_report(report, run_date or max(warehouse.ranking_dates()))
 
 
-def sink_overview_csv(spark: SparkSession, folder: str, run_date: str = WINDOW_END) -> DataFrame:
+def sink_overview_csv(spark: SparkSession, folder: str, run_date=None) -> DataFrame:
     """One run date's overview written as CSV, then read back."""
     feeds = Feeds(spark, folder)
-    day = rebuild.as_date(run_date)
+    day = rebuild.as_date(run_date or feeds.end)
     warehouse = Warehouse(spark, new_work_folder(spark, "overview"))
     overview = camp.flatten_campaigns(feeds.campaigns.where(F.col("feed_date") == F.lit(day)))
     warehouse.write_overview(overview, day)
     return warehouse.read_report("overview", day)
 
 
-def sink_ranking_csv(spark: SparkSession, folder: str, run_date: str = WINDOW_END) -> DataFrame:
+def sink_ranking_csv(spark: SparkSession, folder: str, run_date=None) -> DataFrame:
     """One run date's ranking CSV of a rebuilt window, read back in file order."""
     warehouse = rebuild_window(spark, folder)
-    return warehouse.read_report("ranking", run_date)
+    return warehouse.read_report("ranking", run_date or max(warehouse.ranking_dates()))

@@ -78,4 +78,4 @@ def test_unmatched_users_by_date_end_with_the_final_ones(spark, small_folder):
     """Every run date's stored rows are read back, and the last date's are those of the final state."""
     stored = catalog.unmatched_users_by_date(spark, small_folder)
     assert stored.select("report_date").distinct().count() > 80
-    assert_same(stored.where(f"report_date = '{catalog.WINDOW_END}'").drop("report_date"), small_folder, sql.UNMATCHED_USERS)
+    assert_same(stored.where("report_date = '2024-05-30'").drop("report_date"), small_folder, sql.UNMATCHED_USERS)
