@@ -3,8 +3,14 @@
 Documents are sets of word shingles. Each of several independent trees sends
 a document down a path of minwise tokens: two sets of Jaccard similarity s
 agree on a token with probability s. Nodes with few documents are compared
-exhaustively; larger ones branch on further tokens. Every candidate pair is
-confirmed on the full sets before it links two documents.
+exhaustively. In larger ones, documents are first compared with the node's
+first one; all that this leaves apart are compared with the whole node, and
+very large nodes branch on further tokens before. Every link is confirmed on
+the full sets.
+
+A pair at a threshold of 0.8 starts together in a tree with probability 0.8 and
+stays so with 0.96 a level. As each level at least halves a node, 16 trees find
+over 99.9% of such pairs even where a billion documents share a token.
 
 Equal word sequences are one set from the start. Pairs that only confirm what
 other links have already joined are not checked, so a group of thousands of
@@ -29,6 +35,10 @@ TREES = 16
 TOKENS = 128
 # Nodes with at most so many sets are compared exhaustively.
 NODE_SETS = 16
+# Of larger nodes, at most so many sets are compared with as many others in one piece of work.
+BLOCK_SETS = 512
+# Tokens on which each set of a very large node branches.
+BRANCHES = 2
 # A pair whose tokens agree this much less often than the threshold asks is not checked:
 # more than four standard deviations, a chance of about 1 in 100,000 to miss a link.
 MARGIN = 0.15
@@ -62,29 +72,114 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(rows, _SETS)
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of sets that meet in a small node of any tree, or with the first set of a large one.
+def _nodes(live: DataFrame) -> DataFrame:
+    """``live`` without sets that are alone in their node, with the node's size and first set."""
+    sizes = live.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("head")).where("n > 1")
+    return live.join(sizes, "node").checkpoint()
+
+
+def _candidates(placed: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of sets that meet in a small node of any tree, or with the first set of a large one."""
+    small = placed.where(F.col("n") <= NODE_SETS).select("node", "id")
+    met = small.toDF("node", "a").join(small.toDF("node", "b"), "node").where("a < b").select("a", "b")
+    return met.union(placed.where(F.col("n") > NODE_SETS).where("head < id").select(F.col("head").alias("a"), F.col("id").alias("b"))).distinct()
+
+
+def _blocks(large: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``id, label, node, i, j, apart``: the sets of large nodes, dealt into blocks to compare.
 
-    The number of tokens that a node's sets share doubles from level to level,
-    so even near-equal sets part within eight levels. Sets that agree on all
-    tokens only need the node's first set.
+    ``groups`` labels the sets that are linked already. Those outside a node's
+    most common label are ``apart``: each of them meets every set of the node in
+    one block. While too many are, the node branches, unless that does not halve it.
     """
-    live = sets.select("id", F.posexplode("paths").alias("tree", "path")).select("id", "tree", F.xxhash64("tree", "path").alias("node"))
-    pairs, shared = None, 1
+    live = large.select("id", "tree", "node", F.lit(None).cast("long").alias("parent"))
+    dealt, level = None, 0
     while True:
-        sizes = live.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("head")).where("n > 1")
-        placed = live.join(sizes, "node").checkpoint()
-        small = placed.where(F.col("n") <= NODE_SETS).select("node", "id")
-        met = small.toDF("node", "a").join(small.toDF("node", "b"), "node").where("a < b").select("a", "b")
-        large = placed.where(F.col("n") > NODE_SETS)
-        met = met.union(large.where("head < id").select(F.col("head").alias("a"), F.col("id").alias("b")))
-        pairs = met if pairs is None else pairs.union(met)
-        if shared >= TOKENS or large.isEmpty():
-            return pairs.distinct()
-        first = F.col("tree") * (TOKENS // TREES) + shared - 1
-        more = F.concat("tokens", "tokens").substr(first % TOKENS * 2 + 1, F.lit(2 * shared))
-        live = large.select("id", "tree", "node").join(sets.select("id", "tokens"), "id").select("id", "tree", F.xxhash64("node", more).alias("node"))
-        shared *= 2
+        labelled = live.join(groups, "id").checkpoint()
+        shares = labelled.groupBy("node", "label").agg(F.count("*").alias("n"), F.min("parent").alias("parent"))
+        nodes = shares.groupBy("node").agg(F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("main"), F.min("parent").alias("parent"))
+        nodes = nodes.select("node", "n", F.col("main.label").alias("main"), (F.col("n") - F.col("main.n")).alias("others"), "parent").where("others > 0")
+        splits = (F.col("others") > BLOCK_SETS) & F.coalesce(2 * F.col("n") <= F.col("parent"), F.lit(True))
+        placed = labelled.drop("parent").join(nodes.select("node", "n", "main", "others", splits.alias("splits")), "node").checkpoint()
+
+        rows, columns = (F.ceil(F.col(c) / BLOCK_SETS).cast("int") for c in ("others", "n"))
+        ready, own = placed.where("not splits"), F.xxhash64("id", F.lit(level))
+        across = ready.where("label <> main").select("id", "label", "node", F.pmod(own, rows).cast("int").alias("i"), F.explode(F.sequence(F.lit(0), columns - 1)).alias("j"), F.lit(True).alias("apart"))
+        down = ready.select("id", "label", "node", F.explode(F.sequence(F.lit(0), rows - 1)).alias("i"), F.pmod(own, columns).cast("int").alias("j"), F.lit(False).alias("apart"))
+        dealt = across.union(down) if dealt is None else dealt.union(across).union(down)
+
+        wide = placed.where("splits")
+        if wide.isEmpty():
+            return dealt
+        place = (F.col("tree") * (TOKENS // TREES) + level * BRANCHES + F.col("branch")) % TOKENS
+        further = wide.select("id", "tree", "node", F.col("n").alias("parent")).join(sets.select("id", "tokens"), "id").withColumn("branch", F.explode(F.array(*map(F.lit, range(BRANCHES)))))
+        live = further.select("id", "tree", F.xxhash64("node", "branch", F.col("tokens").substr(place * 2 + 1, F.lit(2))).alias("node"), "parent")
+        level += 1
+
+
+def _linked_in_blocks(blocks: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Pairs of labels that links within the blocks join; each pair of sets is compared in full."""
+    percent = round(similarity * 100)
+
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            hashes, offsets = distinct_sets(*shingle_hashes(batch.column("text"), words))
+            yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "hashes": pa.array([hashes[x:y].tobytes() for x, y in zip(offsets[:-1], offsets[1:])], pa.binary())})
+
+    def compared(block: pa.Table) -> pa.Table:
+        apart = block.column("apart").to_numpy()
+        labels = block.column("label").to_numpy()
+        linked = 100 * similarities([np.frombuffer(h, np.uint64) for h in block.column("hashes").to_pylist()], apart) >= percent - 1e-9
+        across, down = labels[apart], labels[~apart]
+        while True:
+            # The least label passes along links until every linked pair has the same.
+            least = np.minimum(across, np.where(linked, down, across[:, None]).min(axis=1, initial=np.iinfo(np.int64).max))
+            passed = np.minimum(down, np.where(linked, least[:, None], down).min(axis=0, initial=np.iinfo(np.int64).max))
+            if (least == across).all() and (passed == down).all():
+                break
+            across, down = least, passed
+        found = np.unique(np.stack([np.append(across, down), np.append(labels[apart], labels[~apart])], axis=1), axis=0)
+        found = found[found[:, 0] != found[:, 1]]
+        return pa.table({"a": pa.array(found[:, 0], pa.int64()), "b": pa.array(found[:, 1], pa.int64())})
+
+    full = texts.mapInArrow(shingled, "id long, hashes binary")
+    return blocks.join(full, "id").groupBy("node", "i", "j").applyInArrow(compared, "a long, b long")
+
+
+def _promising(blocks: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``blocks`` without sets whose tokens are far below the threshold with every set of another label there."""
+
+    def compared(block: pa.Table) -> pa.Table:
+        apart, labels = block.column("apart").to_numpy(), block.column("label").to_numpy()
+        tokens = np.frombuffer(b"".join(block.column("tokens").to_pylist()), np.uint16).reshape(-1, TOKENS)
+        rows, columns = np.flatnonzero(apart), np.flatnonzero(~apart)
+        keep = np.zeros(len(apart), bool)
+        for row in rows:
+            near = columns[((tokens[columns] == tokens[row]).mean(axis=1) >= similarity - MARGIN) & (labels[columns] != labels[row])]
+            keep[near] = True
+            keep[row] = len(near) > 0
+        return block.drop_columns(["tokens"]).filter(pa.array(keep))
+
+    described = blocks.join(sets.select("id", "tokens"), "id").groupBy("node", "i", "j")
+    return described.applyInArrow(compared, "id long, label long, node long, i int, j int, apart boolean")
+
+
+def similarities(sets: list[np.ndarray], apart: np.ndarray) -> np.ndarray:
+    """Jaccard similarity of each set marked ``apart`` with each of the others, from products of their incidence matrices."""
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    _, value, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, shared = np.repeat(np.arange(len(sets)), sizes), counts > 1
+    keep = shared[value]
+    column, owner = (np.cumsum(shared) - 1)[value[keep]], owner[keep]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    common = np.zeros((int(apart.sum()), int((~apart).sum())), np.float32)
+    for start in range(0, int(shared.sum()), 4096):
+        x, y = np.searchsorted(column, [start, start + 4096])
+        holds = np.zeros((len(sets), 4096), np.float32)
+        holds[owner[x:y], column[x:y] - start] = 1
+        common += holds[apart] @ holds[~apart].T
+    return common / (sizes[apart][:, None] + sizes[~apart] - common.astype(np.float64))
 
 
 def _likely(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -115,6 +210,11 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: float
     return both.mapInArrow(rows, "a long, b long")
 
 
+def _relabelled(groups: DataFrame, joined: DataFrame) -> DataFrame:
+    """``groups`` with each label replaced by its component in ``joined``, if it has one."""
+    return groups.join(joined.toDF("label", "further"), "label", "left").select("sequence", "id", F.coalesce("further", "label").alias("label"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
 
@@ -127,9 +227,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     described = _described(docs, words).checkpoint()
     linked = described.where("n_shingles > 0 and doc_id is not null")
     sets = linked.groupBy("sequence").agg(F.min(F.struct("doc_id", "paths", "tokens")).alias("first")).select("sequence", F.col("first.doc_id").alias("id"), "first.paths", "first.tokens").checkpoint()
-    likely = _likely(_candidates(sets), sets, similarity).checkpoint()
+    placed = _nodes(sets.select("id", F.posexplode("paths").alias("tree", "path")).select("id", "tree", F.xxhash64("tree", "path").alias("node")))
+    likely = _likely(_candidates(placed), sets, similarity).checkpoint()
 
-    met = likely.select("a").union(likely.select("b")).distinct().toDF("doc_id")
+    large = placed.where(F.col("n") > NODE_SETS)
+    met = likely.select("a").union(likely.select("b")).union(large.select("id")).distinct().toDF("doc_id")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(broadcast_if_small(met), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")).checkpoint()
 
     # First each set with its likeliest partner, then only pairs that are still apart.
@@ -140,9 +242,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     apart = likely.join(joined.toDF("a", "of_a"), "a", "left").join(joined.toDF("b", "of_b"), "b", "left")
     apart = apart.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
     across = _confirmed(apart, texts, words, similarity).join(apart, ["a", "b"]).select(F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")).checkpoint()
-    groups = sets.select("sequence", "id").join(joined, "id", "left").select("sequence", F.coalesce("component", "id").alias("id"))
-    further = components(across) if not across.isEmpty() else joined.limit(0)
-    found = groups.join(further, "id", "left").select("sequence", F.coalesce("component", "id").alias("component"))
+    groups = _relabelled(sets.select("sequence", "id", F.col("id").alias("label")), joined)
+    groups = _relabelled(groups, components(across) if not across.isEmpty() else joined.limit(0)).checkpoint()
+
+    # What is still apart in large nodes is compared with all of the node.
+    blocks = _promising(_blocks(large, sets, groups.select("id", "label")), sets, similarity).checkpoint()
+    rest = _linked_in_blocks(blocks, texts.toDF("id", "text"), words, similarity).checkpoint()
+    groups = _relabelled(groups, components(rest) if not rest.isEmpty() else joined.limit(0))
+    found = groups.select("sequence", F.col("label").alias("component"))
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     result = described.select("doc_id", "n_shingles", "sequence").join(found, "sequence", "left").withColumn("component", F.when(F.col("doc_id").isNotNull(), component))
     return result.select("doc_id", "n_shingles", F.col("component").alias("component_id"), F.coalesce(F.col("doc_id") == F.col("component"), F.lit(True)).alias("kept"))

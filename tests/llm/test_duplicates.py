@@ -31,6 +31,20 @@ def test_near_duplicates_equal_brute_force(spark, draw):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found.collect()} == {i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
 
 
+def test_copies_that_match_only_their_original_are_one_group(spark, draw, monkeypatch):
+    words = sentence(draw, 300).split(" ")
+    texts = []
+    for k in range(200):
+        at = set(draw.sample(range(0, 300, 4), 6))
+        texts.append(" ".join(f"edit{k}" if i in at else w for i, w in enumerate(words)))
+    texts.insert(100, " ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for block_sets in (near_dedup.BLOCK_SETS, 40):
+        monkeypatch.setattr(near_dedup, "BLOCK_SETS", block_sets)
+        found = near_dedup.near_duplicates(docs, words=4).collect()
+        assert len(found) == 201 and {r.component_id for r in found} == {0}
+
+
 def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     found = near_dedup.near_duplicates(odd_docs)
     assert found.count() == odd_docs.count() and near_dedup.near_duplicates(no_docs).count() == 0
