@@ -101,8 +101,9 @@ def near_pairs(docs: DataFrame, similarity: float = 0.8, band_rows: int = 4) ->
 
     Equal texts are one row here: ``a`` and ``b`` are the smallest ids of two
     texts, so copies never multiply the pairs. Texts without words have no
-    pair. Within a band, each text is compared with the band's first text
-    only, so a large group of near copies gives a star and not every pair.
+    pair. All texts of a band are compared with each other, so a group of n
+    near copies gives up to n (n - 1) / 2 pairs. With bands of four rows, a pair
+    at 0.8 shares one with a probability over 99.9999%.
     """
     texts = docs.where(F.col("text").isNotNull()).groupBy("text").agg(F.min("doc_id").alias("id")).where(F.col("id").isNotNull())
 
@@ -122,8 +123,7 @@ def near_pairs(docs: DataFrame, similarity: float = 0.8, band_rows: int = 4) ->
             yield pa.RecordBatch.from_pydict({"a": batch.column("a"), "b": batch.column("b"), "similarity": pa.array(found, pa.float64())}).filter(keep)
 
     banded = texts.mapInArrow(bands, "id long, band binary")
-    heads = banded.groupBy("band").agg(F.min("id").alias("a"), F.count("*").alias("n")).where("n > 1").select("band", "a")
-    pairs = banded.join(heads, "band").where("id > a").select("a", F.col("id").alias("b")).distinct()
+    pairs = banded.toDF("a", "band").join(banded.toDF("b", "band"), "band").where("a < b").select("a", "b").distinct()
     with_a = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     return with_a.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").mapInArrow(verified, "a long, b long, similarity double")
 

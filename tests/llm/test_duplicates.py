@@ -97,3 +97,13 @@ def test_near_pairs_are_verified(spark, draw):
     pairs = fingerprints.near_pairs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     a, b = shingles(texts[0], 5), shingles(texts[1], 5)
     assert [(r.a, r.b, round(r.similarity, 9)) for r in pairs] == [(0, 1, round(len(a & b) / len(a | b), 9))]
+
+
+def test_near_pairs_of_a_large_group_equal_brute_force(spark, draw):
+    words = sentence(draw, 300).split(" ")
+    copies = [" ".join(f"edit{k}" if i in at else w for i, w in enumerate(words)) for k in range(60) for at in [set(draw.sample(range(0, 300, 5), 5))]]
+    texts = [*copies[:30], " ".join(words), *copies[30:]]
+    sets = [shingles(t, 5) for t in texts]
+    likeness = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for b in range(len(texts)) for a in range(b)}
+    pairs = fingerprints.near_pairs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), similarity=0.8).collect()
+    assert {(r.a, r.b) for r in pairs} == {p for p, x in likeness.items() if x >= 0.8} and len(pairs) >= 60
