@@ -33,9 +33,16 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates; of repeated ids, one row."""
-    kept = near_dedup.near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    return docs.where("doc_id is null").unionByName(docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    """Keep the document with the smallest id of each group of near duplicates; null ids come last.
+
+    Each row counts as a document of its own, whether or not its id is repeated or missing.
+    """
+    stored = new_work_folder(spark, "numbered-documents")
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last())
+    ordered.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("row")).write.parquet(stored)
+    numbered = spark.read.parquet(stored)
+    kept = near_dedup.near_duplicates(numbered.select(F.col("number").alias("doc_id"), "row.text")).where("kept")
+    return numbered.join(kept.select(F.col("doc_id").alias("number")), "number", "left_semi").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -43,7 +43,7 @@ BRANCHES = 2
 # more than four standard deviations, a chance of about 1 in 100,000 to miss a link.
 MARGIN = 0.15
 
-_SETS = "doc_id long, n_shingles long, sequence binary, paths array<long>, tokens binary"
+_SETS = "doc_id long, version long, n_shingles long, sequence binary, paths array<long>, tokens binary"
 
 
 def _described(docs: DataFrame, words: int) -> DataFrame:
@@ -64,12 +64,12 @@ def _described(docs: DataFrame, words: int) -> DataFrame:
             for t in range(TREES if len(full) else 0):
                 firsts[full, t] = np.minimum.reduceat(mix(hashes + np.uint64(1000 + t)), offsets[:-1][full]).view(np.int64)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "n_shingles": pa.array(np.diff(offsets), pa.int64()),
+                "doc_id": batch.column("doc_id"), "version": batch.column("version"), "n_shingles": pa.array(np.diff(offsets), pa.int64()),
                 "sequence": pa.array([k.tobytes() for k in keys], pa.binary()),
                 "paths": pa.array(list(firsts), pa.list_(pa.int64())), "tokens": pa.array([t.tobytes() for t in tokens], pa.binary()),
             })
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(rows, _SETS)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text").mapInArrow(rows, _SETS)
 
 
 def _nodes(live: DataFrame) -> DataFrame:
@@ -222,17 +222,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
     smallest ``doc_id`` reachable over links and ``kept`` marks that document.
     A text with fewer than ``words`` words is one shingle. Null, empty and
     blank texts have no shingle and no link. Rows without ``doc_id`` are kept
-    with a null component. Repeated ids get the component of one of their texts.
+    with a null component. Different texts under one id are linked each on its own.
     """
     described = _described(docs, words).checkpoint()
     linked = described.where("n_shingles > 0 and doc_id is not null")
-    sets = linked.groupBy("sequence").agg(F.min(F.struct("doc_id", "paths", "tokens")).alias("first")).select("sequence", F.col("first.doc_id").alias("id"), "first.paths", "first.tokens").checkpoint()
+    sets = linked.groupBy("sequence").agg(F.min(F.struct("doc_id", "version", "paths", "tokens")).alias("first")).select("sequence", F.xxhash64("sequence").alias("id"), "first.*").checkpoint()
     placed = _nodes(sets.select("id", F.posexplode("paths").alias("tree", "path")).select("id", "tree", F.xxhash64("tree", "path").alias("node")))
     likely = _likely(_candidates(placed), sets, similarity).checkpoint()
 
     large = placed.where(F.col("n") > NODE_SETS)
-    met = likely.select("a").union(likely.select("b")).union(large.select("id")).distinct().toDF("doc_id")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(broadcast_if_small(met), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text")).checkpoint()
+    met = likely.select("a").union(likely.select("b")).union(large.select("id")).distinct().toDF("id")
+    met = met.join(sets.select("id", "doc_id", "version"), "id")
+    versions = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"), "text")
+    texts = versions.join(broadcast_if_small(met), ["doc_id", "version"]).groupBy("id").agg(F.min("text").alias("text")).checkpoint()
 
     # First each set with its likeliest partner, then only pairs that are still apart.
     ways = likely.union(likely.select("b", "a", "alike"))
@@ -247,9 +249,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8) ->
 
     # What is still apart in large nodes is compared with all of the node.
     blocks = _promising(_blocks(large, sets, groups.select("id", "label")), sets, similarity).checkpoint()
-    rest = _linked_in_blocks(blocks, texts.toDF("id", "text"), words, similarity).checkpoint()
+    rest = _linked_in_blocks(blocks, texts, words, similarity).checkpoint()
     groups = _relabelled(groups, components(rest) if not rest.isEmpty() else joined.limit(0))
-    found = groups.select("sequence", F.col("label").alias("component"))
+    groups = groups.join(sets.select("id", "doc_id"), "id").checkpoint()
+    found = groups.join(groups.groupBy("label").agg(F.min("doc_id").alias("component")), "label").select("sequence", "component")
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     result = described.select("doc_id", "n_shingles", "sequence").join(found, "sequence", "left").withColumn("component", F.when(F.col("doc_id").isNotNull(), component))
     return result.select("doc_id", "n_shingles", F.col("component").alias("component_id"), F.coalesce(F.col("doc_id") == F.col("component"), F.lit(True)).alias("kept"))

@@ -2,6 +2,7 @@
 
 import corpus_pipeline
 from openrank.llm.queries import table
+from tests.llm.conftest import sentence
 
 
 def test_stages_keep_the_columns_and_the_clean_documents(spark, small_folder, odd_docs, no_docs):
@@ -12,3 +13,10 @@ def test_stages_keep_the_columns_and_the_clean_documents(spark, small_folder, od
         assert kept.columns == odd_docs.columns and {3, 4, 6, 7} <= {r.doc_id for r in kept.select("doc_id").collect()}, name
     packed = corpus_pipeline.run(spark, small_folder)
     assert 0.7 * docs.count() < packed.select("doc_id").distinct().count() < docs.count()
+
+
+def test_only_near_copies_go_when_ids_repeat_or_are_missing(spark, draw):
+    texts = [sentence(draw, 80) for _ in range(5)]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[2]), (2, texts[1] + " end"), (None, texts[3]), (None, texts[3]), (None, texts[0]), (3, texts[4])]
+    kept = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([*rows[:3], rows[4], rows[7]], key=repr)
