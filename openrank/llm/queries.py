@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from openrank.llm import bpe, fingerprints, language_id, line_dedup, near_dedup, packing, quality, token_files, top_k, toxicity
+from openrank.llm import bpe, fingerprints, language_id, line_dedup, near_dedup, packing, phrases, quality, spelling, token_files, top_k, toxicity, vector_dedup
 from openrank.sources.scratch import new_work_folder
 
 END_ID = 2
@@ -93,3 +93,19 @@ def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without passages of 50 or more words that an earlier one has."""
     cleaned = line_dedup.remove_repeated_runs(table(spark, folder, "documents"))
     return cleaned.select("doc_id", "removed_lines", "text")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two or three words."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of the documents, with letters lost here and there, and the commoner words they are variants of."""
+    counts = spelling.word_counts(table(spark, folder, "documents"), flaw=97)
+    return spelling.spelling_variants(counts.where("length(word) >= 5 and n >= 3"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label that are linked by a cosine of 0.93 or more."""
+    return vector_dedup.near_vectors(table(spark, folder, "embeddings"), cosine=0.93)
