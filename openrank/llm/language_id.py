@@ -95,10 +95,11 @@ def fit(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> ContextTree
 
 
 def identify(docs: DataFrame, model: ContextTrees | None) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the language's share of probability among all, from the text alone.
+    """Add ``lang_pred``, ``score``, the language's share of probability among all, and ``bits_per_byte``, from the text alone.
 
-    A null text and one without a letter give ``und`` and 0. Repeated rows are
-    kept; columns of those names are replaced.
+    ``bits_per_byte`` is what the text costs in that language: 2 or 3 for ordinary text, about 20
+    in a script that the model never met. A null text and one without a letter give ``und`` and 0, as do all
+    texts without a model. Repeated rows are kept; columns of those names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -111,10 +112,11 @@ def identify(docs: DataFrame, model: ContextTrees | None) -> DataFrame:
             share = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
             known = batch.column("_letters").to_numpy(zero_copy_only=False) & (trees is not None)
             columns = [c for c in batch.schema.names if c not in ("_lower", "_letters")]
-            found = {"lang_pred": pa.array(np.where(known, names[best], UNKNOWN), pa.string()), "score": pa.array(np.where(known, share, 0.0))}
+            length = np.maximum(1, np.diff(flat_bytes(batch.column("_lower"))[1]))
+            found = {"lang_pred": pa.array(np.where(known, names[best], UNKNOWN), pa.string()), "score": pa.array(np.where(known, share, 0.0)), "bits_per_byte": pa.array(np.where(known, bits.min(axis=1) / length, 0.0))}
             yield pa.RecordBatch.from_pydict({c: batch.column(c) for c in columns} | found)
 
-    plain = docs.drop("lang_pred", "score", "_lower", "_letters")
-    schema = plain.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
+    plain = docs.drop("lang_pred", "score", "bits_per_byte", "_lower", "_letters")
+    schema = plain.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0), "bits_per_byte": F.lit(0.0)}).schema
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return plain.withColumns({"_lower": F.lower(F.coalesce("text", F.lit(""))), "_letters": letters}).mapInArrow(rows, schema)
