@@ -14,22 +14,38 @@ from openrank.llm.queries import END_ID, SEQUENCE_TOKENS, TOXIC_FROM, table, tok
 from openrank.sources.scratch import new_work_folder
 
 
+# Ordinary text costs the language model 2 or 3 bits a byte, ids and digits up to 9. A text that costs
+# twice as many bits as it has consists of letters that no known language uses.
+FOREIGN_BITS = 16
+
+
+def _whole_rows(docs: DataFrame, *columns: str) -> DataFrame:
+    """The given columns, and all of them as ``row``, out of reach of columns that a step adds."""
+    return docs.select(F.struct(*docs.columns).alias("row"), *columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose toxicity reaches 0.7."""
     model = toxicity.fit(table(spark, folder, "documents"), table(spark, folder, "labels"))
-    return toxicity.score(docs, model, "toxicity_score").where(F.col("toxicity_score") < TOXIC_FROM).select(*docs.columns)
+    return toxicity.score(_whole_rows(docs, "text"), model).where(F.col("score") < TOXIC_FROM).select("row.*")
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without text or letters, whose language cannot be told."""
+    """Drop documents without letters, and those written in the letters of no known language.
+
+    Where ``documents`` names no language at all, only texts without letters go.
+    """
     model = language_id.fit(table(spark, folder, "documents"))
-    judged = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return language_id.identify(judged, model).where(F.col("lang_pred") != language_id.UNKNOWN).select("row.*")
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("bits_per_byte") < FOREIGN_BITS)
+    return language_id.identify(_whole_rows(docs, "text"), model).where(known).select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 50 or more words that an earlier document has; drop documents of which nothing is left."""
-    return line_dedup.remove_repeated_runs(docs).where(F.col("text").rlike(r"\S")).select(*docs.columns)
+    cut = line_dedup.remove_repeated_runs(_whole_rows(docs, "doc_id", "text")).where(F.col("text").rlike(r"\S"))
+    return cut.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
