@@ -8,13 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A calendar date written exactly as yyyy-MM-dd.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # An event time: yyyy-MM-ddTHH:mm:ss, an optional fraction of 1 to 9 digits,
 # and an optional zone suffix (Z or +HH:MM / -HH:MM) that is ignored.
 EVENT_TIME_TEXT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-    r"(?:\.[0-9]{1,9})?(?:Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(?:\.[0-9]{1,9})?(?:Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 
@@ -41,13 +41,17 @@ def event_time(text: Column) -> Column:
     return F.when(text.rlike(EVENT_TIME_TEXT), local.try_cast("timestamp_ntz"))
 
 
+_DAY = r"(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])(?:0[1-9]|[12][0-9]|3[01])"
+
+
 def file_date_pattern(feed: str) -> str:
     """Pattern of a landing file's name; its group is the run date.
 
-    The name holds the feed word, then, after anything but digits, a run of
-    digits that begins with the date as yyyyMMdd, and ends in ``.json``.
+    The name holds the feed word, somewhere after it a run of digits that begins
+    with a date as yyyyMMdd, and ends in ``.json``. Digits that begin with no
+    date, such as a version or part number, may stand before. The first date counts.
     """
-    return feed + r"[^0-9]*([0-9]{8}).*\.json$"
+    return feed + rf"(?:[^0-9]|(?!{_DAY})[0-9]+(?![0-9]))*({_DAY}).*\.json$"
 
 
 def run_date_from_file_name(name: Column, feed: str) -> Column:

@@ -1,9 +1,12 @@
 """Operator rules on small hand-built rows, including malformed and repeated input."""
 
 import datetime as dt
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from openrank.functions.dates import file_date_pattern, run_date_from_file_name
 from openrank.operators import campaigns as camp
 from openrank.operators import events as ev
 from openrank.operators import scoring as sc
@@ -36,26 +39,27 @@ def snapshots(spark, rows):
 # ------------------------------------------------------------------ flatten
 
 
-def test_flatten_counts_steps_and_reads_schedule_by_position(spark):
-    raw = spark.createDataFrame(
-        [
-            ("a", ("A", ["2025-03-21", "2025-03-31"]), [("t1",), ("t2",), ("t3",), ("t3",)]),
-            ("b", ("B", ["2025-03-25", "2025-03-01"]), []),
-            ("c", ("C", ["2024/03/05", "2024-02-30"]), None),
-            ("d", ("D", ["2025-03-01"]), [("t",)]),
-            ("e", None, [("t",)]),
-            ("f", ("F", None), [("t",)]),
-        ],
-        RAW_CAMPAIGN,
-    )
-    got = {r.campaign_id: r for r in camp.flatten_campaigns(raw).collect()}
-    assert camp.flatten_campaigns(raw).columns == camp.OVERVIEW_COLUMNS
-    assert (got["a"].number_of_steps, got["a"].start_date, got["a"].end_date) == (4, mar(21), mar(31))
-    assert (got["b"].number_of_steps, got["b"].start_date, got["b"].end_date) == (0, mar(25), mar(1))
-    assert (got["c"].number_of_steps, got["c"].start_date, got["c"].end_date) == (None, None, None)
-    assert (got["d"].start_date, got["d"].end_date) == (mar(1), None)
-    assert (got["e"].campaign_name, got["e"].start_date) == (None, None)
-    assert (got["f"].start_date, got["f"].end_date) == (None, None)
+def test_flattened_campaigns_keep_every_element(spark):
+    """A newsletter that reuses a template, one not planned out yet, and elements with parts missing."""
+    letter = [("welcome",), ("offer",), ("welcome",), (None,), ("goodbye",)]
+    delivered = [
+        ("letter", ("Weekly letter ", ["2026-11-30", "2027-02-28"]), letter),
+        ("letter", ("Weekly letter ", ["2026-11-30", "2027-02-28"]), letter[:2]),
+        ("draft", ("Draft", [None, "2027-01-05", "2027-01-09"]), []),
+        ("typo", ("Über", ["2026-02-29", "30.11.2026"]), None),
+        ("open-ended", (None, ["2026-12-24"]), [None]),
+        (None, None, None),
+    ]
+    flat = camp.flatten_campaigns(spark.createDataFrame(delivered, RAW_CAMPAIGN))
+    assert sorted(map(tuple, flat.collect()), key=repr) == sorted([
+        ("letter", "Weekly letter ", 5, D(2026, 11, 30), D(2027, 2, 28)),
+        ("letter", "Weekly letter ", 2, D(2026, 11, 30), D(2027, 2, 28)),
+        ("draft", "Draft", 0, None, D(2027, 1, 5)),
+        ("typo", "Über", None, None, None),
+        ("open-ended", None, 1, D(2026, 12, 24), None),
+        (None, None, None, None, None),
+    ], key=repr)
+    assert flat.columns == camp.OVERVIEW_COLUMNS
 
 
 def test_validation_lists_sorted_problem_codes(spark):
@@ -94,39 +98,35 @@ def test_dedup_is_exact_text_and_per_date(spark):
     assert ev.dedup_events(df, per=()).count() == 3
 
 
-def test_drop_failed_keeps_unknown_actions_and_drops_nulls(spark):
-    df = events(
-        spark,
-        [
-            ("u", "c", "2025-03-11T00:00:00", "DELIVERY_FAILED"),
-            ("u", "c", "2025-03-12T00:00:00", "MESSAGE_DELIVERED"),
-            ("u", "c", "2025-03-13T00:00:00", "MESSAGE_CLICKED"),
-            ("u", "c", "2025-03-14T00:00:00", "DELIVERY_FAILED "),
-            ("u", "c", "2025-03-15T00:00:00", None),
-        ],
-    )
-    kept = sorted(r.action for r in ev.drop_failed(df).collect())
-    assert kept == ["DELIVERY_FAILED ", "MESSAGE_CLICKED", "MESSAGE_DELIVERED"]
+def test_only_the_exact_failure_is_dropped(spark):
+    """Each user reports one action; those of a bounced message and of a record without action go."""
+    actions = {"ida": "DELIVERY_FAILED", "jon": "delivery_failed", "kai": " DELIVERY_FAILED", "lea": "", "mia": None, "noa": "MESSAGE_OPENED", "ole": "SNOOZED"}
+    sent = events(spark, [(user, None, None, action) for user, action in actions.items()])
+    assert {r.userId: r.action for r in ev.drop_failed(sent).collect()} == {u: a for u, a in actions.items() if u not in ("ida", "mia")}
 
 
 @pytest.mark.parametrize(
     "text,expected",
     [
-        ("2025-03-11T09:08:19.9947", dt.datetime(2025, 3, 11, 9, 8, 19, 994700)),
-        ("2025-03-11T09:08:19", dt.datetime(2025, 3, 11, 9, 8, 19)),
-        ("2025-03-11T09:08:19.123456789", dt.datetime(2025, 3, 11, 9, 8, 19, 123456)),
-        ("2024-01-04T23:30:00-05:00", dt.datetime(2024, 1, 4, 23, 30)),
-        ("2024-01-04T23:30:00.5Z", dt.datetime(2024, 1, 4, 23, 30, 0, 500000)),
-        ("N/A", None),
+        ("2028-02-29T00:00:00", dt.datetime(2028, 2, 29)),
+        ("1999-12-31T23:59:59.9", dt.datetime(1999, 12, 31, 23, 59, 59, 900000)),
+        ("2026-06-30T12:00:01.0000019", dt.datetime(2026, 6, 30, 12, 0, 1, 1)),
+        ("2026-06-30T00:10:00+14:00", dt.datetime(2026, 6, 30, 0, 10)),
+        ("2026-06-30T23:50:00.25Z", dt.datetime(2026, 6, 30, 23, 50, 0, 250000)),
+        ("2026-06-30T12:00:01\n", None),
+        ("2026-06-30T12:00:01Z\r\n", None),
+        (" 2026-06-30T12:00:01", None),
+        ("unknown", None),
         ("", None),
         (None, None),
-        ("1710493200", None),
-        ("15/03/2024 10:22:41", None),
-        ("2024-03-15T10:22", None),
-        ("2024-13-01T10:00:00", None),
-        ("2024-04-31T10:00:00", None),
-        ("2024-03-01 10:00:00", None),
-        ("2024-03-01T24:00:00", None),
+        ("1782820801", None),
+        ("30.06.2026 12:00:01", None),
+        ("2026-06-30T12:00", None),
+        ("2026-00-10T12:00:01", None),
+        ("2027-02-29T12:00:01", None),
+        ("2026-06-30 12:00:01", None),
+        ("2026-06-30T12:60:00", None),
+        ("2026-06-30T12:00:01.1234567890", None),
     ],
 )
 def test_event_time_parsing(spark, text, expected):
@@ -317,3 +317,24 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, small_folder):
     assert "BroadcastHashJoin" in lookup
     top = catalog.top_users_per_campaign(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in top and "Partial" in top
+
+
+@pytest.mark.parametrize(
+    "name,day",
+    [
+        ("acme_engagement_20260630.json", D(2026, 6, 30)),
+        ("acme_engagement_20260630235959_retry2.json", D(2026, 6, 30)),
+        ("acme_engagement_v2_20260630.json", D(2026, 6, 30)),
+        ("acme-engagement-part1-of12-20260630.json", D(2026, 6, 30)),
+        ("engagement20260630.json", D(2026, 6, 30)),
+        ("engagement_99999999_20260630.json", D(2026, 6, 30)),
+        ("20260630_engagement.json", None),
+        ("acme_engagement_20261330.json", None),
+        ("acme_engagement_20260630.json.gz", None),
+        ("acme_campaign_20260630.json", None),
+    ],
+)
+def test_run_date_of_a_file_name(spark, name, day):
+    row = spark.createDataFrame([(name,)], "name string").select(run_date_from_file_name(F.col("name"), "engagement").alias("day")).first()
+    found = re.search(file_date_pattern("engagement"), name)
+    assert row.day == day and (found and found[1]) == (day and day.strftime("%Y%m%d"))
