@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 
 from openrank.operators import campaigns as camp
 from openrank.operators import events as ev
+from openrank.operators import messages
 from openrank.operators import scoring as sc
 from openrank.operators import sketches
 from openrank.operators.state import merge_state, merge_summary, state_changes
 from openrank.plans import rebuild, timeline
 from openrank.plans.backfill import backfill, date_table, seed
+from openrank.plans.erase import erase_users as erase_stored_users
 from openrank.schemas import EVENT_KEYS
 from openrank.sources.scratch import new_work_folder
 from openrank.sources.store import Warehouse
@@ -221,6 +223,16 @@ def campaign_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
     return ev.campaign_daily_activity(Feeds(spark, folder).cleaned_per_date())
 
 
+def time_to_open(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries, opened ones and the median time to open per campaign."""
+    return messages.time_to_open(Feeds(spark, folder).events)
+
+
+def campaign_drop_off(spark: SparkSession, folder: str) -> DataFrame:
+    """Users who got, opened and dropped out after each message of a campaign."""
+    return messages.drop_off(Feeds(spark, folder).events)
+
+
 # -------------------------------------------------------------------- state
 
 
@@ -381,6 +393,26 @@ def report_day_over_day(spark: SparkSession, folder: str, date_a=None, date_b=No
     return timeline.day_over_day(means, history, date_a, date_b)
 
 
+def completion_dates(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """The run date on which each user first had completed a campaign."""
+    feeds = Feeds(spark, folder, start, end)
+    return timeline.completion_dates(feeds.changes(), feeds.history(feeds.end), feeds.stored_as_of)
+
+
+def score_change_causes(spark: SparkSession, folder: str, date_a=None, date_b=None) -> DataFrame:
+    """Why each campaign's mean completion moved between two run dates: the last and 30 days before, unless given."""
+    feeds = Feeds(spark, folder)
+    date_b = rebuild.as_date(date_b or feeds.end)
+    date_a = rebuild.as_date(date_a or date_b - dt.timedelta(days=30))
+    before, after = (sc.user_completion(sc.lookup_exact(feeds.state(d), feeds.history(d))) for d in (date_a, date_b))
+    return timeline.change_causes(before, after)
+
+
+def resumed_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run date of the run log, what its run did not store and whether a resume repeats it."""
+    return timeline.runs_to_resume(read_table(spark, folder, "run_log"))
+
+
 def run_reconciliation(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Row counts at each stage of every run date, so every input record is accounted for."""
     feeds = Feeds(spark, folder, start, end)
@@ -458,12 +490,12 @@ def approx_top_openers(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ stored runs
 
 
-def rebuild_window(spark: SparkSession, folder: str, start=None, end=None, reports: bool = True) -> Warehouse:
+def rebuild_window(spark: SparkSession, folder: str, start=None, end=None, reports: bool = True, count_once: bool = False) -> Warehouse:
     """Seed a fresh store with the stored tables and rebuild every run date from ``start`` through ``end``."""
     feeds = Feeds(spark, folder, start, end)
     warehouse = Warehouse(spark, new_work_folder(spark, "store"))
     seed(warehouse, feeds.stored_state, feeds.stored_history, feeds.stored_as_of)
-    backfill(spark, warehouse, feeds.campaigns, feeds.events, feeds.start, feeds.end, reports)
+    backfill(spark, warehouse, feeds.campaigns, feeds.events, feeds.start, feeds.end, reports, count_once)
     return warehouse
 
 
@@ -473,6 +505,23 @@ def multi_day_backfill(spark: SparkSession, folder: str, start=None, end=None) -
     return warehouse.read_state_as_of(max(warehouse.state_versions()))
 
 
+def overlapping_delivery_run(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """The final state of a rebuild in which each event record counts once ever, however many dates' files repeat it."""
+    warehouse = rebuild_window(spark, folder, start, end, count_once=True)
+    return warehouse.read_state_as_of(max(warehouse.state_versions()))
+
+
+# An internal account that tests every campaign.
+TEST_ACCOUNT = "u-00000000000000a1"
+
+
+def erase_users(spark: SparkSession, folder: str, users=(TEST_ACCOUNT,)) -> DataFrame:
+    """Rebuild the store, erase some users from all of it and return the reissued rankings of every date."""
+    warehouse = rebuild_window(spark, folder)
+    erase_stored_users(spark, warehouse, spark.createDataFrame([(u,) for u in users], "userId string"))
+    return warehouse.read_ranking_history()
+
+
 def sink_state_parquet(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """The last stored state version of a rebuilt window, read back."""
     warehouse = rebuild_window(spark, folder, start, end, reports=False)

@@ -10,20 +10,20 @@ from openrank.operators.state import expand_changes
 MATCHED_COLUMNS = ["userId", "campaign_id", "campaign_name", "open_count", "number_of_steps"]
 
 
-def lookup_exact(state: DataFrame, history: DataFrame) -> DataFrame:
+def lookup_exact(state: DataFrame, history: DataFrame, *keep: str) -> DataFrame:
     """Give each state row the campaign as stored on exactly its last active date.
 
     Equi-join on campaign = campaign_id and last_event_date = snapshot_date.
     The history is unique per campaign and date, so a state row matches at
     most once; rows without such a snapshot are dropped. The history side is
-    broadcast only after its size is checked.
+    broadcast only after its size is checked. ``keep`` names further state columns to return.
     """
     h = broadcast_if_small(history.select("campaign_id", "snapshot_date", "campaign_name", "number_of_steps"))
     joined = state.join(
         h,
         (state["campaign"] == h["campaign_id"]) & (state["last_event_date"] == h["snapshot_date"]),
     )
-    return joined.select(*MATCHED_COLUMNS)
+    return joined.select(*keep, *MATCHED_COLUMNS)
 
 
 def lookup_as_of(state: DataFrame, versions: DataFrame) -> DataFrame:

@@ -100,3 +100,38 @@ def merge_summary(changes: DataFrame, dates: DataFrame) -> DataFrame:
         "opens_added",
         "state_rows",
     )
+
+
+def state_differences(stored: DataFrame, expected: DataFrame, parts: int = 4096) -> DataFrame:
+    """Pairs whose values differ between two states, or that only one of them holds.
+
+    Returns ``userId, campaign, stored_open_count, expected_open_count,
+    stored_last_event_date, expected_last_event_date``, null on a side without the pair.
+    Each side is taken as one row per pair. Both are first summed up in ``parts`` checksums, which
+    costs no shuffle of rows; only parts that differ are compared pair by pair.
+    """
+    keys, values = STATE_KEYS, ["open_count", "last_event_date"]
+    part = F.pmod(F.xxhash64(*keys), F.lit(parts))
+
+    def checksums(state: DataFrame, sign: int) -> DataFrame:
+        row = F.xxhash64(*STATE_COLUMNS)
+        return state.groupBy(part.alias("part")).agg(
+            F.count("*").alias("n"), F.bit_xor(row).alias("x"), F.sum(row.cast("decimal(20,0)")).alias("total")
+        ).withColumn("sign", F.lit(sign))
+
+    both = checksums(stored, 1).unionByName(checksums(expected, -1)).groupBy("part", "n", "x", "total").agg(F.sum("sign").alias("sign"))
+    differing = [r.part for r in both.where("sign <> 0").select("part").distinct().collect()]
+    if not differing:
+        differing = [-1]
+
+    def side(state: DataFrame, name: str, other: str) -> DataFrame:
+        own = merge_state(state.where(part.isin(differing)))
+        found = [F.col(v).alias(f"{name}_{v}") for v in values]
+        missing = [F.lit(None).cast(USER_STATE[v].dataType).alias(f"{other}_{v}") for v in values]
+        return own.select(*keys, *found, *missing)
+
+    columns = [f"{name}_{v}" for v in values for name in ("stored", "expected")]
+    sides = side(stored, "stored", "expected").unionByName(side(expected, "expected", "stored"))
+    pairs = sides.groupBy(*keys).agg(*[F.max(c).alias(c) for c in columns])
+    equal = F.col(columns[0]).eqNullSafe(F.col(columns[1])) & F.col(columns[2]).eqNullSafe(F.col(columns[3]))
+    return pairs.where(~equal)

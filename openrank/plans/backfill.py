@@ -52,6 +52,7 @@ def backfill(
     start,
     end,
     reports: bool = True,
+    count_once: bool = False,
 ) -> list[dt.date]:
     """Rebuild history, state versions, rejects and reports for every run date in [start, end].
 
@@ -60,6 +61,9 @@ def backfill(
     copies of the feeds. The rebuild starts from the latest complete state
     version and history before ``start``. Dates without campaign rows are
     failed runs: nothing is stored for them and their events are not merged.
+    With ``count_once``, a record counts only in the first run ever that takes it
+    in; all runs of a store should agree on this. Users erased from the store stay out.
+    Later runs than ``end`` are marked incomplete, as the state that they built on changes.
     Returns the run dates written.
     """
     start, end = as_date(start), as_date(end)
@@ -69,13 +73,13 @@ def backfill(
         return []
     prior_state, prior_date = warehouse.read_state_before(dates[0])
     first = dates[0] if prior_date is None else None
+    warehouse.distrust_after(dates[-1])
     warehouse.log_runs(dates, first, complete=False)
     scoped = in_range(campaigns, "feed_date", start, end)
     runs = date_table(spark, dates, "feed_date")
     as_of = runs.withColumnRenamed("feed_date", "as_of")
-    prepared = prepare_events(
-        in_range(events, "feed_date", start, end).join(F.broadcast(runs), "feed_date", "left_semi")
-    )
+    delivered = warehouse.without_erased(in_range(events, "feed_date", start, end).join(F.broadcast(runs), "feed_date", "left_semi"))
+    prepared = prepare_events(warehouse.take_in(delivered, dates) if count_once else delivered)
 
     # Independent writes run as concurrent Spark jobs; each waits only for what it reads.
     with ThreadPoolExecutor(max_workers=3) as pool:
@@ -113,7 +117,9 @@ def write_reports(spark, warehouse: Warehouse, campaigns: DataFrame, changes: Da
     warehouse.write_reports_by_date(frames)
 
 
-def resume(spark: SparkSession, warehouse: Warehouse, campaigns: DataFrame, events: DataFrame, end) -> list[dt.date]:
+def resume(
+    spark: SparkSession, warehouse: Warehouse, campaigns: DataFrame, events: DataFrame, end, count_once: bool = False
+) -> list[dt.date]:
     """Carry on after a stopped run: rebuild from the first run date that lacks any of its outputs.
 
     Dates before the store's starting state are left alone.
@@ -124,11 +130,11 @@ def resume(spark: SparkSession, warehouse: Warehouse, campaigns: DataFrame, even
         raise RuntimeError(f"no complete state version under {warehouse.state}")
     complete = warehouse.complete_runs()
     missing = [day for day in run_date_list(campaigns, min(starts), as_date(end)) if day not in complete]
-    return backfill(spark, warehouse, campaigns, events, missing[0], end) if missing else []
+    return backfill(spark, warehouse, campaigns, events, missing[0], end, count_once=count_once) if missing else []
 
 
 def reprocess(
-    spark: SparkSession, warehouse: Warehouse, campaigns: DataFrame, events: DataFrame, start, end
+    spark: SparkSession, warehouse: Warehouse, campaigns: DataFrame, events: DataFrame, start, end, count_once: bool = False
 ) -> list[dt.date]:
     """Recompute from ``start`` onward after a corrected delivery, from the state stored before it."""
-    return backfill(spark, warehouse, campaigns, events, start, end)
+    return backfill(spark, warehouse, campaigns, events, start, end, count_once=count_once)

@@ -61,12 +61,15 @@ def run_daily(
     run_date,
     lines: bool = False,
     element_per_line: bool = False,
+    count_once: bool = False,
 ) -> DailyRun:
     """Run the daily job for ``run_date`` over the files in ``landing``.
 
     Event files are JSON arrays by default; ``lines`` reads JSON Lines and
     ``element_per_line`` reads arrays written one element per line with a
-    splittable scan, for daily files too large for one task.
+    splittable scan, for daily files too large for one task. With ``count_once``,
+    records that earlier runs took in are ignored, so files that repeat them change
+    nothing; all runs of a store should agree on this. Users erased from the store stay out.
     """
     day = as_date(run_date)
     token = day.strftime("%Y%m%d")
@@ -80,7 +83,11 @@ def run_daily(
 
     prior_state, prior_date = warehouse.read_state_before(day)
     first = day if prior_date is None else None
+    warehouse.distrust_after(day)
     warehouse.log_runs([day], first, complete=False)
+    events = warehouse.without_erased(events)
+    if count_once:
+        events = warehouse.take_in(events.withColumn("feed_date", F.lit(day)), [day])
 
     snapshots = unique_snapshots(stamp_snapshots(campaigns, F.lit(day)))
     prepared = prepare_events(events)

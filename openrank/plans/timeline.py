@@ -111,3 +111,67 @@ def day_over_day(timeline: DataFrame, history: DataFrame, date_a, date_b) -> Dat
         "completion_b",
         (F.col("steps_b") - F.col("steps_a")).cast("int").alias("steps_added"),
     )
+
+
+def completion_dates(changes: DataFrame, history: DataFrame, base_date) -> DataFrame:
+    """The run date on which each user first had completed a campaign, with the opens and steps of that day.
+
+    Returns ``userId, campaign_id, completed_on, open_count, number_of_steps``. ``changes`` starts from a
+    state dated ``base_date``; pairs complete by then are left out, as are null users. Each value of a pair
+    counts from the first run that has both it and its snapshot, so later steps and runs change nothing.
+    """
+    h = broadcast_if_small(history.select("campaign_id", "snapshot_date", "number_of_steps").where("number_of_steps > 0"))
+    complete = changes.where(F.col("userId").isNotNull()).join(
+        h,
+        (changes["campaign"] == h["campaign_id"])
+        & (changes["last_event_date"] == h["snapshot_date"])
+        & (changes["open_count"] >= h["number_of_steps"]),
+    )
+    since = F.greatest("valid_from", "snapshot_date")
+    held = complete.where(F.col("valid_until").isNull() | (since < F.col("valid_until")))
+    first = held.groupBy("userId", "campaign_id").agg(F.min(F.struct(since.alias("completed_on"), "open_count", "number_of_steps")).alias("first"))
+    return first.select("userId", "campaign_id", "first.*").where(F.col("completed_on") > F.lit(base_date))
+
+
+def change_causes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Split each campaign's change in mean completion into changed users, new opens and added steps.
+
+    Both sides hold completion rows of one date. Returns ``campaign_id, campaign_name, mean_a, mean_b,
+    change, from_users, from_opens, from_steps`` for campaigns with rated users on both. For users on both
+    dates, opens count against the old steps and steps against the new opens; the rest is due to users who came or left.
+    """
+    def side(rows: DataFrame, name: str, other: str) -> DataFrame:
+        kept = rows.where(F.col("percent_completion").isNotNull())
+        own = [F.col(c).alias(f"{c[0]}{name}") for c in ("open_count", "number_of_steps", "percent_completion")]
+        missing = [F.lit(None).cast(kind).alias(f"{c}{other}") for c, kind in (("o", "long"), ("n", "int"), ("p", "double"))]
+        return kept.select("campaign_id", "campaign_name", "userId", *own, *missing)
+
+    users = side(before, "a", "b").unionByName(side(after, "b", "a")).groupBy("campaign_id", "campaign_name", "userId").agg(*[F.max(c).alias(c) for c in ("oa", "na", "pa", "ob", "nb", "pb")])
+    stayed = F.col("pa").isNotNull() & F.col("pb").isNotNull()
+    means = users.groupBy("campaign_id", "campaign_name").agg(
+        F.avg("pa").alias("mean_a"), F.avg("pb").alias("mean_b"),
+        F.coalesce(F.avg(F.when(stayed, (F.col("ob") - F.col("oa")) / F.col("na"))), F.lit(0.0)).alias("from_opens"),
+        F.coalesce(F.avg(F.when(stayed, F.col("ob") / F.col("nb") - F.col("ob") / F.col("na"))), F.lit(0.0)).alias("from_steps"),
+    ).where("mean_a is not null and mean_b is not null")
+    split = means.withColumn("change", F.col("mean_b") - F.col("mean_a")).withColumn("from_users", F.col("change") - F.col("from_opens") - F.col("from_steps"))
+    return split.select("campaign_id", "campaign_name", *[F.round(c, 12).alias(c) for c in ("mean_a", "mean_b", "change", "from_users", "from_opens", "from_steps")])
+
+
+RUN_OUTPUTS = ("campaign_overview", "campaign_snapshot", "current_campaign_engagement_report", "user_state")
+
+
+def runs_to_resume(log: DataFrame) -> DataFrame:
+    """``run_date, missing, complete, repeated``: what each date's latest run did not store, and what a resume repeats.
+
+    ``log`` holds ``run_date``, ``started_at`` and ``entry``, one row for each output stored. States build on
+    one another, so a resume begins at the first date whose run is incomplete, or began before
+    that of an earlier date, and repeats all dates from there on. One row per run date is compared in one window.
+    """
+    runs = log.groupBy("run_date", "started_at").agg(F.collect_set("entry").alias("stored"))
+    latest = runs.groupBy("run_date").agg(F.max_by("stored", "started_at").alias("stored"), F.max("started_at").alias("started_at"))
+    missing = F.array_except(F.array(*map(F.lit, RUN_OUTPUTS)), "stored")
+    by_date = Window.orderBy("run_date")
+    outdated = F.col("started_at") < F.max("started_at").over(by_date.rowsBetween(Window.unboundedPreceding, -1))
+    judged = latest.withColumn("missing", missing).withColumn("complete", F.size("missing") == 0)
+    judged = judged.withColumn("broken", ~F.col("complete") | F.coalesce(outdated, F.lit(False)))
+    return judged.select("run_date", "missing", "complete", F.max("broken").over(by_date).alias("repeated"))

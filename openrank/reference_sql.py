@@ -464,3 +464,106 @@ SELECT k.userId, k.campaign, count(DISTINCT coalesce(k.eventTimestamp, '(null)')
 FROM known k LEFT JOIN parsed p ON k.eventTimestamp = p.eventTimestamp
 WHERE NOT EXISTS (SELECT 1 FROM user_state_base s WHERE s.userId = k.userId AND s.campaign = k.campaign)
 GROUP BY k.userId, k.campaign HAVING bool_and(k.action = 'DELIVERY_FAILED')"""
+
+# Each record only on the first run date whose files hold it.
+FIRST_TAKEN = f"""(SELECT min(feed_date) AS feed_date, userId, campaign, action, eventTimestamp FROM engagement_events
+  WHERE feed_date IN (SELECT feed_date FROM campaign_feed) AND feed_date BETWEEN {START} AND {END}
+  GROUP BY userId, campaign, action, eventTimestamp)"""
+
+OVERLAPPING_DELIVERY_RUN = f"""WITH {_clean_cte(FIRST_TAKEN)}, {_state_cte()}
+SELECT userId, campaign, open_count, last_event_date FROM state"""
+
+# The rankings as they would be if one account had never been there.
+ERASED_RANKINGS = RANKING_HISTORY.replace("WITH ", """WITH
+engagement_events AS (SELECT * FROM main.engagement_events WHERE userId IS DISTINCT FROM 'u-00000000000000a1'),
+user_state_base AS (SELECT * FROM main.user_state_base WHERE userId IS DISTINCT FROM 'u-00000000000000a1'),
+""", 1)
+
+# Every pair's state after every run date, searched for the first complete one.
+COMPLETION_DATES = f"""WITH {CLEAN_CTE}, {HISTORY_CTE}, {DATED_STATES_CTE},
+complete AS (
+  SELECT s.report_date, s.userId, s.campaign, s.open_count, h.number_of_steps
+  FROM states s JOIN history h ON s.campaign = h.campaign_id AND s.last_event_date = h.snapshot_date AND h.snapshot_date <= s.report_date
+  WHERE s.open_count >= h.number_of_steps AND h.number_of_steps > 0 AND s.report_date IN (SELECT feed_date FROM run_dates)
+),
+before AS (
+  SELECT b.userId, b.campaign
+  FROM (SELECT userId, campaign, sum(open_count) AS opens, max(last_event_date) AS last_date FROM user_state_base GROUP BY ALL) b
+  JOIN history h ON b.campaign = h.campaign_id AND b.last_date = h.snapshot_date AND h.snapshot_date < {START}
+  WHERE b.opens >= h.number_of_steps AND h.number_of_steps > 0
+)
+SELECT userId, campaign AS campaign_id, min(report_date) AS completed_on,
+       CAST(arg_min(open_count, report_date) AS BIGINT) AS open_count, arg_min(number_of_steps, report_date) AS number_of_steps
+FROM complete WHERE userId IS NOT NULL AND (userId, campaign) NOT IN (SELECT (userId, campaign) FROM before WHERE userId IS NOT NULL)
+GROUP BY userId, campaign"""
+
+
+def _opened_cte() -> str:
+    """Deliveries with their earliest open, from every open joined with every delivery before it."""
+    parsed = EVENT_TIMESTAMP_PARSE.partition("SELECT eventTimestamp, event_ts")[0].replace("SELECT eventTimestamp,", "SELECT userId, campaign, action, eventTimestamp,", 1)
+    return f"""{parsed.rstrip()},
+timed AS (SELECT DISTINCT userId, campaign, action, event_ts FROM parsed WHERE userId IS NOT NULL AND campaign IS NOT NULL AND event_ts IS NOT NULL),
+sent AS (SELECT * FROM timed WHERE action = 'MESSAGE_DELIVERED'),
+belongs AS (
+  SELECT o.userId, o.campaign, o.event_ts AS opened_at, max(s.event_ts) AS event_ts
+  FROM timed o JOIN sent s ON o.userId = s.userId AND o.campaign = s.campaign AND s.event_ts <= o.event_ts
+  WHERE o.action = 'MESSAGE_OPENED' GROUP BY ALL
+),
+messages AS (
+  SELECT s.userId, s.campaign, s.event_ts AS delivered_at, min(b.opened_at) AS opened_at
+  FROM sent s LEFT JOIN belongs b USING (userId, campaign, event_ts) GROUP BY ALL
+)"""
+
+
+TIME_TO_OPEN = f"""{_opened_cte()}
+SELECT campaign, count(*) AS deliveries, count(opened_at) AS opened,
+       median(CAST(date_diff('microsecond', delivered_at, opened_at) AS DOUBLE)) / 1000000 AS median_seconds
+FROM messages GROUP BY campaign"""
+
+CAMPAIGN_DROP_OFF = f"""{_opened_cte()},
+placed AS (SELECT *, row_number() OVER (PARTITION BY userId, campaign ORDER BY delivered_at) AS position FROM messages)
+SELECT campaign, CAST(position AS INTEGER) AS position, count(*) AS delivered, count(opened_at) AS opened,
+       count(*) FILTER (WHERE opened_at IS NOT NULL
+         AND EXISTS (SELECT 1 FROM placed q WHERE q.userId = p.userId AND q.campaign = p.campaign AND q.position > p.position)
+         AND NOT EXISTS (SELECT 1 FROM placed q WHERE q.userId = p.userId AND q.campaign = p.campaign AND q.position > p.position AND q.opened_at IS NOT NULL)) AS dropped
+FROM placed p GROUP BY campaign, position"""
+
+def _completion_on(day: str, name: str) -> str:
+    return f"""{name} AS (
+  SELECT s.userId, h.campaign_id, h.campaign_name, s.open_count AS o, h.number_of_steps AS n, s.open_count / h.number_of_steps AS p
+  FROM states s JOIN history h ON s.campaign = h.campaign_id AND s.last_event_date = h.snapshot_date AND h.snapshot_date <= s.report_date
+  WHERE s.report_date = {day} AND h.number_of_steps <> 0
+)"""
+
+
+SCORE_CHANGE_CAUSES = f"""WITH {CLEAN_CTE}, {HISTORY_CTE}, {DATED_STATES_CTE}, {_completion_on("DATE '2024-04-30'", "a")}, {_completion_on(END, "b")},
+means AS (
+  SELECT * FROM (SELECT campaign_id, campaign_name, avg(p) AS mean_a FROM a GROUP BY ALL) x
+  JOIN (SELECT campaign_id AS id_b, campaign_name AS name_b, avg(p) AS mean_b FROM b GROUP BY ALL) y ON campaign_id = id_b AND campaign_name IS NOT DISTINCT FROM name_b
+),
+stayed AS (
+  SELECT a.campaign_id AS id_s, a.campaign_name AS name_s, avg((b.o - a.o) / a.n) AS opens, avg(b.o / b.n - b.o / a.n) AS steps
+  FROM a JOIN b ON a.campaign_id = b.campaign_id AND a.campaign_name IS NOT DISTINCT FROM b.campaign_name AND a.userId IS NOT DISTINCT FROM b.userId GROUP BY ALL
+)
+SELECT campaign_id, campaign_name, round(mean_a, 12) AS mean_a, round(mean_b, 12) AS mean_b, round(mean_b - mean_a, 12) AS change,
+       round(mean_b - mean_a - coalesce(opens, 0) - coalesce(steps, 0), 12) AS from_users, round(coalesce(opens, 0), 12) AS from_opens, round(coalesce(steps, 0), 12) AS from_steps
+FROM means LEFT JOIN stayed ON campaign_id = id_s AND campaign_name IS NOT DISTINCT FROM name_s"""
+
+RESUMED_DATES = """WITH runs AS (
+  SELECT run_date, max(started_at) AS began FROM run_log GROUP BY run_date
+),
+outputs AS (
+  SELECT unnest(['campaign_overview', 'campaign_snapshot', 'current_campaign_engagement_report', 'user_state']) AS output
+),
+judged AS (
+  SELECT r.run_date, began, coalesce(list(output ORDER BY output) FILTER (l.entry IS NULL), []) AS missing
+  FROM runs r CROSS JOIN outputs
+  LEFT JOIN (SELECT DISTINCT run_date, started_at, entry FROM run_log) l
+    ON l.run_date = r.run_date AND l.started_at = r.began AND l.entry = output
+  GROUP BY r.run_date, began
+),
+broken AS (
+  SELECT min(run_date) AS since FROM judged j
+  WHERE len(missing) > 0 OR EXISTS (SELECT 1 FROM runs e WHERE e.run_date < j.run_date AND e.began > j.began)
+)
+SELECT run_date, missing, len(missing) = 0 AS complete, coalesce(run_date >= (SELECT since FROM broken), false) AS repeated FROM judged"""

@@ -67,6 +67,9 @@ QUARANTINE = StructType([
     StructField("reason", StringType()),
 ])
 
+# A record that a run took in; event_date is null where the timestamp is unusable.
+TAKEN_IN = StructType([*RAW_EVENT.fields, StructField("event_date", DateType())])
+
 STATE_KEYS = ["userId", "campaign"]
 EVENT_KEYS = ["userId", "campaign", "action", "eventTimestamp"]
 SNAPSHOT_VALUES = ["campaign_name", "number_of_steps", "start_date", "end_date"]

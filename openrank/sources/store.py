@@ -8,6 +8,8 @@ Layout under one root (any URI Spark can write)::
     internal/unmatched_users/report_date=YYYY-MM-DD/       state rows the report could not match
     internal/campaign_rejects/feed_date=YYYY-MM-DD/        unusable campaign elements
     internal/campaign_versions/                            change-only campaign history
+    internal/taken_in/run_date=YYYY-MM-DD/                 records first counted on a date, if runs count each once ever
+    internal/erased_users/                                 hashes of user ids that no run may store again
     internal/runs/run_date=YYYY-MM-DD/                     whether a date's run stored all of these
     output/reports/campaign_overview/campaign_overview_yyyyMMdd/
     output/reports/current_campaign_engagement_report/current_campaign_engagement_report_yyyyMMdd/
@@ -25,7 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType
 
-from openrank.schemas import OVERVIEW, RANKING, SNAPSHOT, USER_STATE
+from openrank.functions.dates import event_time
+from openrank.operators.sizing import broadcast_if_small
+from openrank.schemas import EVENT_KEYS, OVERVIEW, RANKING, SNAPSHOT, TAKEN_IN, USER_STATE
 from openrank.sources import fs
 
 
@@ -59,6 +63,8 @@ class Warehouse:
         self.unmatched = f"{self.root}/internal/unmatched_users"
         self.campaign_rejects = f"{self.root}/internal/campaign_rejects"
         self.versions = f"{self.root}/internal/campaign_versions"
+        self.taken_in = f"{self.root}/internal/taken_in"
+        self.erased = f"{self.root}/internal/erased_users"
         self.run_log = f"{self.root}/internal/runs"
         self.reports = f"{self.root}/output/reports"
 
@@ -97,6 +103,12 @@ class Warehouse:
         table = self.spark.createDataFrame(rows, RUN).coalesce(1)
         table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(self.run_log)
 
+    def distrust_after(self, run_date) -> None:
+        """Mark the complete runs of later dates incomplete: they built on a state that is being replaced."""
+        later = [day for day, run in self.runs().items() if day > _date(run_date) and run["complete"]]
+        if later:
+            self.log_runs(later, None, complete=False)
+
     def complete_runs(self) -> set[dt.date]:
         """Dates whose run wrote every output and whose state and snapshot are still complete."""
         done = {day for day, run in self.runs().items() if run["complete"]}
@@ -193,6 +205,63 @@ class Warehouse:
         versions.write.mode("overwrite").parquet(self.versions)
         return self.spark.read.schema(versions.schema).parquet(self.versions)
 
+    # records taken in ------------------------------------------------------
+    def take_in(self, events: DataFrame, dates) -> DataFrame:
+        """Store which records the runs of ``dates`` are the first to take in, and return those.
+
+        A record is its four texts, a null being equal to a null. Among the given dates the
+        first one with a record takes it in. Files are sorted by event date, so a
+        run reads of earlier runs only the parts that hold its own records' dates.
+        """
+        first = events.groupBy(*EVENT_KEYS).agg(F.min("feed_date").alias("run_date"))
+        first = first.withColumn("event_date", F.to_date(event_time(F.col("eventTimestamp"))))
+        earlier = [path for day, path in self._dated(self.taken_in, "run_date").items() if day < min(map(_date, dates))]
+        if earlier:
+            days = [r.event_date for r in first.select("event_date").distinct().collect()]
+            same_day = F.col("event_date").isin([d for d in days if d is not None])
+            known = self.spark.read.schema(TAKEN_IN).parquet(*earlier).where(same_day | F.col("event_date").isNull()).alias("known")
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in EVENT_KEYS]
+            first = first.alias("new").join(known, same, "left_anti")
+        self._write_partitions(first, self.taken_in, "run_date", dates, "event_date")
+        folders = [f"{self.taken_in}/run_date={_date(d).isoformat()}" for d in dates]
+        stored = self.spark.read.schema(StructType([*TAKEN_IN.fields, StructField("run_date", DateType())])).option("basePath", self.taken_in).parquet(*folders)
+        return stored.select(F.col("run_date").alias("feed_date"), *EVENT_KEYS)
+
+    # erased users ----------------------------------------------------------
+    def list_erased(self, users: DataFrame) -> None:
+        """Remember the ids in column ``userId`` as erased, by their hashes only."""
+        hashes = users.where(F.col("userId").isNotNull()).select(F.sha2("userId", 256).alias("user_hash")).distinct()
+        hashes.write.mode("append").parquet(self.erased)
+
+    def _of_erased(self, rows: DataFrame, how: str) -> DataFrame:
+        erased = broadcast_if_small(self.spark.read.schema("user_hash string").parquet(self.erased).distinct())
+        return rows.join(erased, F.sha2(rows["userId"], 256) == erased["user_hash"], how)
+
+    def without_erased(self, rows: DataFrame) -> DataFrame:
+        """``rows`` without those of erased users; rows with a null ``userId`` stay."""
+        return self._of_erased(rows, "left_anti") if fs.exists(self.spark, self.erased) else rows
+
+    def erase_stored(self, base: str, column: str) -> list[dt.date]:
+        """Take erased users out of the dated folders under ``base``; returns the dates that held any.
+
+        Their other rows are stored apart before a folder is replaced. A folder that a stopped run
+        left incomplete is emptied and stays incomplete.
+        """
+        folders = self._dated(base, column, complete_only=False)
+        filled = {day: f for day, f in folders.items() if any(not n.startswith(("_", ".")) for n in fs.list_names(self.spark, f, directories=False))}
+        if not filled:
+            return []
+        stored = self.spark.read.option("basePath", base).parquet(*filled.values()).withColumn(column, F.col(column).cast("date"))
+        dates = sorted(r[column] for r in self._of_erased(stored, "left_semi").select(column).distinct().collect())
+        complete = self._dated(base, column)
+        if replaced := [d for d in dates if d in complete]:
+            rest = self.without_erased(stored.where(F.col(column).isin(replaced))).checkpoint()
+            self._write_partitions(rest, base, column, replaced)
+        for day in set(dates) - set(replaced):
+            no_marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+            stored.drop(column).limit(0).write.options(**no_marker).mode("overwrite").parquet(folders[day])
+        return dates
+
     # side tables -----------------------------------------------------------
     def write_dated(self, df: DataFrame, base: str, column: str, dates) -> list[dt.date]:
         return self._write_partitions(df, base, column, dates)
@@ -202,7 +271,7 @@ class Warehouse:
         df.drop(column).write.mode("overwrite").parquet(folder)
         return folder
 
-    def _write_partitions(self, df: DataFrame, base: str, column: str, dates) -> list[dt.date]:
+    def _write_partitions(self, df: DataFrame, base: str, column: str, dates, *sort: str) -> list[dt.date]:
         """Replace the partitions of ``dates`` in one job, then mark each of them complete.
 
         Only the given dates are marked, so an incomplete folder left by an
@@ -222,8 +291,9 @@ class Warehouse:
             return {day: [n for n in fs.list_names(self.spark, f) if not n.startswith(("_", "."))] for day, f in kept.items()}
 
         before = data_files()
+        dealt = df.hint("rebalance", column)
         (
-            df.hint("rebalance", column)
+            (dealt.sortWithinPartitions(column, *sort) if sort else dealt)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(column)
@@ -249,6 +319,13 @@ class Warehouse:
         folder = self.ranking_folder(dt.date.min).rpartition("/")[0]
         return sorted(_date(name.rpartition("_")[2]) for name in fs.complete_children(self.spark, folder))
 
+    def read_ranking_history(self) -> DataFrame:
+        """The ranking of every date that has one, with its ``report_date``."""
+        folders = [self.ranking_folder(day) for day in self.ranking_dates()]
+        rows = self.spark.read.schema(RANKING).options(**CSV_OPTIONS, nullValue="\0").csv(folders)
+        token = F.regexp_extract(F.col("_metadata.file_path"), r"_([0-9]{8})/[^/]*$", 1)
+        return rows.select(F.to_date(token, "yyyyMMdd").alias("report_date"), *RANKING.fieldNames())
+
     def write_overview(self, overview: DataFrame, run_date) -> str:
         folder = self.overview_folder(run_date)
         write_csv(overview.select(*[f.name for f in OVERVIEW.fields]), folder)

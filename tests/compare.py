@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ["campaign_feed", "engagement_events", "campaign_snapshot_base", "user_state_base"]
+TABLES = ["campaign_feed", "engagement_events", "campaign_snapshot_base", "user_state_base", "run_log"]
 
 
 def duckdb_rows(folder: str, sql: str):

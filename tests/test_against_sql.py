@@ -44,6 +44,12 @@ CASES = [
     ("state_merge_summary", sql.STATE_MERGE_SUMMARY, False),
     ("campaign_step_changes", sql.CAMPAIGN_STEP_CHANGES, False),
     ("never_reached_users", sql.NEVER_REACHED_USERS, False),
+    ("time_to_open", sql.TIME_TO_OPEN, False),
+    ("campaign_drop_off", sql.CAMPAIGN_DROP_OFF, False),
+    ("completion_dates", sql.COMPLETION_DATES, False),
+    ("score_change_causes", sql.SCORE_CHANGE_CAUSES, False),
+    ("resumed_dates", sql.RESUMED_DATES, False),
+    ("overlapping_delivery_run", sql.OVERLAPPING_DELIVERY_RUN, False),
 ]
 
 
