@@ -4,13 +4,13 @@ Documents are sets of word shingles. Each of several independent trees sends
 a document down a path of minwise tokens: two sets of Jaccard similarity s
 agree on a token with probability s. Nodes with few documents are compared
 exhaustively. In larger ones, documents are first compared with the node's
-first one; all that this leaves apart are compared with the whole node, and
-very large nodes branch on further tokens before. Every link is confirmed on
-the full sets.
+first one. While this leaves many apart, the node branches on further tokens,
+which parts texts that only share a passage; then all that are still apart are
+compared with the whole node. Every link is confirmed on the full sets.
 
-A pair at a threshold of 0.8 starts together in a tree with probability 0.8 and
-stays so with 0.96 a level. As each level at least halves a node, 16 trees find
-over 99.9% of such pairs even where a billion documents share a token.
+A pair at a threshold of 0.8 stays together over all five tokens of a path with
+probability 0.33, so 16 trees find over 99.8% of such pairs, and more of those
+that are more alike. Paths end early where a token hardly parts a node.
 
 Equal word sequences are one set from the start. Pairs that only confirm what
 other links have already joined are not checked, so a group of thousands of
@@ -36,9 +36,9 @@ TOKENS = 128
 # Nodes with at most so many sets are compared exhaustively.
 NODE_SETS = 16
 # Of larger nodes, at most so many sets are compared with as many others in one piece of work.
-BLOCK_SETS = 512
-# Tokens on which each set of a very large node branches.
-BRANCHES = 2
+BLOCK_SETS = 1024
+# Nodes that hold more sets apart than this branch on a further token, so many times at most.
+APART_SETS, LEVELS = 64, 4
 # A pair whose tokens agree this much less often than the threshold asks is not checked:
 # more than four standard deviations, a chance of about 1 in 100,000 to miss a link.
 MARGIN = 0.15
@@ -90,7 +90,7 @@ def _blocks(large: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
 
     ``groups`` labels the sets that are linked already. Those outside a node's
     most common label are ``apart``: each of them meets every set of the node in
-    one block. While too many are, the node branches, unless that does not halve it.
+    one block. While many are, the node branches, unless the last token did not halve it.
     """
     live = large.select("id", "tree", "node", F.lit(None).cast("long").alias("parent"))
     dealt, level = None, 0
@@ -99,7 +99,7 @@ def _blocks(large: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
         shares = labelled.groupBy("node", "label").agg(F.count("*").alias("n"), F.min("parent").alias("parent"))
         nodes = shares.groupBy("node").agg(F.sum("n").alias("n"), F.max(F.struct("n", "label")).alias("main"), F.min("parent").alias("parent"))
         nodes = nodes.select("node", "n", F.col("main.label").alias("main"), (F.col("n") - F.col("main.n")).alias("others"), "parent").where("others > 0")
-        splits = (F.col("others") > BLOCK_SETS) & F.coalesce(2 * F.col("n") <= F.col("parent"), F.lit(True))
+        splits = (F.col("others") > APART_SETS) & F.coalesce(2 * F.col("n") <= F.col("parent"), F.lit(True)) & F.lit(level < LEVELS)
         placed = labelled.drop("parent").join(nodes.select("node", "n", "main", "others", splits.alias("splits")), "node").checkpoint()
 
         rows, columns = (F.ceil(F.col(c) / BLOCK_SETS).cast("int") for c in ("others", "n"))
@@ -111,9 +111,9 @@ def _blocks(large: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
         wide = placed.where("splits")
         if wide.isEmpty():
             return dealt
-        place = (F.col("tree") * (TOKENS // TREES) + level * BRANCHES + F.col("branch")) % TOKENS
-        further = wide.select("id", "tree", "node", F.col("n").alias("parent")).join(sets.select("id", "tokens"), "id").withColumn("branch", F.explode(F.array(*map(F.lit, range(BRANCHES)))))
-        live = further.select("id", "tree", F.xxhash64("node", "branch", F.col("tokens").substr(place * 2 + 1, F.lit(2))).alias("node"), "parent")
+        place = F.col("tree") * (TOKENS // TREES) + level
+        further = wide.select("id", "tree", "node", F.col("n").alias("parent")).join(sets.select("id", "tokens"), "id")
+        live = further.select("id", "tree", F.xxhash64("node", F.col("tokens").substr(place * 2 + 1, F.lit(2))).alias("node"), "parent")
         level += 1
 
 
