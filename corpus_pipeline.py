@@ -19,15 +19,20 @@ from openrank.sources.scratch import new_work_folder
 FOREIGN_BITS = 16
 
 
-def _whole_rows(docs: DataFrame, *columns: str) -> DataFrame:
-    """The given columns, and all of them as ``row``, out of reach of columns that a step adds."""
-    return docs.select(F.struct(*docs.columns).alias("row"), *columns)
+def _set_apart(docs: DataFrame, *columns: str) -> DataFrame:
+    """The given columns and ``text``, and all others as ``row``, out of reach of columns that a step adds."""
+    return docs.select(F.struct(*(F.col(c) for c in docs.columns if c != "text")).alias("row"), *columns, "text")
+
+
+def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` out of rows that were set apart."""
+    return rows.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose toxicity reaches 0.7."""
     model = toxicity.fit(table(spark, folder, "documents"), table(spark, folder, "labels"))
-    return toxicity.score(_whole_rows(docs, "text"), model).where(F.col("score") < TOXIC_FROM).select("row.*")
+    return _restored(toxicity.score(_set_apart(docs), model).where(F.col("score") < TOXIC_FROM), docs)
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,13 +44,12 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) ->
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("bits_per_byte") < FOREIGN_BITS)
-    return language_id.identify(_whole_rows(docs, "text"), model).where(known).select("row.*")
+    return _restored(language_id.identify(_set_apart(docs), model).where(known), docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 50 or more words that an earlier document has; drop documents of which nothing is left."""
-    cut = line_dedup.remove_repeated_runs(_whole_rows(docs, "doc_id", "text")).where(F.col("text").rlike(r"\S"))
-    return cut.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+    return _restored(line_dedup.remove_repeated_runs(_set_apart(docs, "doc_id")).where(F.col("text").rlike(r"\S")), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
