@@ -24,9 +24,9 @@ from openrank.llm.shingles import mix
 
 UNKNOWN_LANGUAGE = "und"
 # Distinct n-grams that one merged filter holds at most, about.
-FILTER_GRAMS = 2_000_000
+FILTER_GRAMS = 1_000_000
 # N-grams that a task gathers before it hands on its filters.
-HELD_GRAMS = 4_000_000
+HELD_GRAMS = 1_000_000
 # Bits of the map of frequent n-grams: 8 MB at any size of input.
 MAP_BITS = 26
 
@@ -134,7 +134,7 @@ def _word_counts(docs: DataFrame, min_count: int) -> DataFrame:
 
     def rows(seed: int):
         def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in text_slices(batches, max_bytes=4_000_000):
+            for batch in text_slices(batches):
                 ids, text, _, starts, lengths = piece_words(batch.column("text"), seed)
                 data = _LOWER[flat_bytes(batch.column("text"))[0]].tobytes()
                 codes = batch.column("lang").dictionary_encode()
@@ -191,7 +191,7 @@ def _gram_counts(docs: DataFrame, size: int, marks: np.ndarray, seed: int, parts
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size_held, names = [], 0, {}
-        for batch in text_slices(batches, max_bytes=4_000_000):
+        for batch in text_slices(batches):
             ids, text, piece, _, _ = piece_words(batch.column("text"), seed)
             if len(ids) < size:
                 continue
