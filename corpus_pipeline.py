@@ -20,13 +20,13 @@ FOREIGN_BITS = 16
 
 
 def _set_apart(docs: DataFrame, *columns: str) -> DataFrame:
-    """The given columns and ``text``, and all others as ``row``, out of reach of columns that a step adds."""
-    return docs.select(F.struct(*(F.col(c) for c in docs.columns if c != "text")).alias("row"), *columns, "text")
+    """The given columns and ``text``, and the rest as ``others``, out of reach of columns that a step adds."""
+    return docs.select(F.struct(*(F.col(c) for c in docs.columns if c != "text")).alias("others"), *columns, "text")
 
 
 def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of ``docs`` out of rows that were set apart."""
-    return rows.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+    return rows.select(*(F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in docs.columns))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
