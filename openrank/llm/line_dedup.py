@@ -80,7 +80,8 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     columns = [c for c in docs.columns if c != "removed_lines"]
     rows = docs.select(F.struct(*columns).alias("row"), *_key())
     joined = rows.join(runs, _DOC, "left")
-    lines = F.split("row.text", "\n")
+    row = joined["row"]
+    lines = F.split(row["text"], "\n")
 
     def kept(k) -> Column:
         """Lines between one removed run and the next."""
@@ -90,5 +91,5 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
 
     rest = F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size("runs")), kept)), "\n")
     removed = F.aggregate("runs", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
-    text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(rest)
-    return joined.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in columns), F.coalesce(removed, F.lit(0)).alias("removed_lines"))
+    text = F.when(F.col("runs").isNull(), row["text"]).otherwise(rest)
+    return joined.select(*(text.alias(c) if c == "text" else row[c].alias(c) for c in columns), F.coalesce(removed, F.lit(0)).alias("removed_lines"))

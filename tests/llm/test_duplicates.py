@@ -74,6 +74,8 @@ def test_repeated_passages_of_odd_rows(odd_docs, no_docs):
     assert found.columns == [*odd_docs.columns, "removed_lines"]
     assert sorted(found.drop("removed_lines").collect(), key=repr) == sorted(odd_docs.collect(), key=repr)
     assert line_dedup.remove_repeated_runs(no_docs).count() == 0
+    clashing = odd_docs.selectExpr("line as row", "source as runs", "text", "doc_id as doc", "doc_id")
+    assert sorted(line_dedup.remove_repeated_runs(clashing).drop("removed_lines").collect(), key=repr) == sorted(clashing.collect(), key=repr)
 
 
 def test_passages_are_removed_without_python(odd_docs):
