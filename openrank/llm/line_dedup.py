@@ -80,16 +80,16 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     columns = [c for c in docs.columns if c != "removed_lines"]
     rows = docs.select(F.struct(*columns).alias("row"), *_key())
     joined = rows.join(runs, _DOC, "left")
-    row = joined["row"]
+    row, cut = joined["row"], joined["runs"]
     lines = F.split(row["text"], "\n")
 
     def kept(k) -> Column:
         """Lines between one removed run and the next."""
-        start = F.when(k == 0, F.lit(0)).otherwise(F.get("runs", k - 1)["last"] + 1)
-        stop = F.coalesce(F.get("runs", k)["first"], F.size(lines))
+        start = F.when(k == 0, F.lit(0)).otherwise(F.get(cut, k - 1)["last"] + 1)
+        stop = F.coalesce(F.get(cut, k)["first"], F.size(lines))
         return F.slice(lines, start + 1, stop - start)
 
-    rest = F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size("runs")), kept)), "\n")
-    removed = F.aggregate("runs", F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
-    text = F.when(F.col("runs").isNull(), row["text"]).otherwise(rest)
+    rest = F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(cut)), kept)), "\n")
+    removed = F.aggregate(cut, F.lit(0), lambda n, r: n + r["last"] - r["first"] + 1)
+    text = F.when(cut.isNull(), row["text"]).otherwise(rest)
     return joined.select(*(text.alias(c) if c == "text" else row[c].alias(c) for c in columns), F.coalesce(removed, F.lit(0)).alias("removed_lines"))
