@@ -92,7 +92,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without passages of 50 or more words that an earlier one has."""
     cleaned = line_dedup.remove_repeated_runs(table(spark, folder, "documents"))
-    return cleaned.select("doc_id", "removed_lines", "text")
+    return cleaned.select("doc_id", "removed_words", "text")
 
 
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,8 +14,9 @@ _random = np.random.RandomState(20240301)
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
 _BYTE = _random.randint(1, 2**63, 256, np.int64).astype(np.uint64) | np.uint64(1)
-_BYTE[65:91] = _BYTE[97:123]
 _BYTE[_BLANK] = 0
+_EXACT = _BYTE.copy()
+_BYTE[65:91] = _BYTE[97:123]
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = _random.randint(1, 2**63, 64, np.int64).astype(np.uint64) | np.uint64(1)
 
@@ -27,8 +28,8 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash for each word, and each text's offsets into them."""
+def word_hashes(texts: pa.Array, exact: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for each word, and each text's offsets into them; with ``exact``, A-Z is not lower-cased."""
     data, offsets = flat_bytes(texts)
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
@@ -43,7 +44,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.diff(np.append(starts, len(data)))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
     powers = np.multiply.accumulate(np.full(int(lengths.max()), _STEP))
-    hashes = np.add.reduceat(_BYTE[data[starts[0] :]] * powers[place], starts - starts[0])
+    hashes = np.add.reduceat((_EXACT if exact else _BYTE)[data[starts[0] :]] * powers[place], starts - starts[0])
     return mix(hashes), np.searchsorted(starts, offsets)
 
 

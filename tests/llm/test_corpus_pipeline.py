@@ -26,7 +26,7 @@ def test_only_near_copies_go_when_ids_repeat_or_are_missing(spark, draw):
 
 def test_columns_named_like_added_ones_are_kept(spark, small_folder, odd_docs):
     """The extra columns are made up for the test."""
-    names = ["_lower", "_letters", "score", "lang_pred", "bits_per_byte", "removed_lines", "row"]
+    names = ["_lower", "_letters", "score", "lang_pred", "bits_per_byte", "removed_words", "row"]
     docs = odd_docs.drop("score").select("*", *(F.lit(k).alias(c) for k, c in enumerate(names)))
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, small_folder)

@@ -58,29 +58,50 @@ def test_components_follow_long_chains(spark):
     assert found == {k: 1 for k in range(1, 61)} | {100: 100, 200: 100, 300: 100}
 
 
-def test_repeated_passages_go_and_short_lines_stay(spark, draw):
-    long_line, short = sentence(draw, 60), "All rights reserved."
-    run = [sentence(draw, 20) for _ in range(4)]
-    own = [sentence(draw, 30) for _ in range(5)]
-    docs = ["\n".join([own[0], long_line, short]), "\n".join([short, own[1], *run]), "\n".join([*run, "", own[2], long_line]), "\n".join([own[3], *run[:2], own[4], short]), long_line]
-    found = line_dedup.remove_repeated_runs(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"))
-    assert {r.doc_id: (r.text, r.removed_lines) for r in found.collect()} == {
-        0: (docs[0], 0), 1: (docs[1], 0), 2: ("\n" + own[2], 5), 3: (docs[3], 0), 4: ("", 1),
-    }
+def without_seen_passages(texts, size=50):
+    """Each text without the words that lie in ``size`` equal words of an earlier text."""
+    seen, out = set(), []
+    for text in texts:
+        pieces = re.findall(r"\s*\S+", text)
+        words = [p.strip() for p in pieces]
+        runs = [tuple(words[k : k + size]) for k in range(len(words) - size + 1)]
+        gone = {i for k, run in enumerate(runs) if run in seen for i in range(k, k + size)}
+        seen.update(runs)
+        out.append("".join(p for i, p in enumerate(pieces) if i not in gone) if gone else text)
+    return out
+
+
+def test_repeated_passages_equal_brute_force(spark, draw):
+    passages = [sentence(draw, n).replace(" ", " \n", 3) for n in (49, 50, 51, 57, 80, 200, 700)]
+    texts = [sentence(draw, 90), *passages[:3]]
+    for _ in range(60):
+        # Words of a text's own stand between the passages, so that no neighbour is equal by chance.
+        parts = [f"own{draw.random()} {sentence(draw, draw.randint(50, 90))} own{draw.random()}" for _ in range(draw.randint(1, 4))]
+        texts.append(" ".join(f"{own} {passage}" for own, passage in zip(parts, draw.sample(passages, len(parts)))))
+    texts += texts[5:8]
+    found = line_dedup.remove_repeated_runs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in found} == dict(enumerate(without_seen_passages(texts)))
+    assert all(len(texts[r.doc_id].split()) - len(r.text.split()) == r.removed_words for r in found)
+
+
+def test_passages_repeated_within_a_text_stay_once(spark, draw):
+    passage, own = sentence(draw, 60), sentence(draw, 70)
+    texts = [f"{passage} {own} {passage} end", "so " * 400]
+    found = line_dedup.remove_repeated_runs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {0: f"{passage} {own} end", 1: " ".join(["so"] * 50)}
 
 
 def test_repeated_passages_of_odd_rows(odd_docs, no_docs):
     found = line_dedup.remove_repeated_runs(odd_docs)
-    assert found.columns == [*odd_docs.columns, "removed_lines"]
-    assert sorted(found.drop("removed_lines").collect(), key=repr) == sorted(odd_docs.collect(), key=repr)
+    assert found.columns == [*odd_docs.columns, "removed_words"]
+    # The long text says the same 977 words over and over; they stay once.
+    cut = {r.doc_id: (r.removed_words, len(r.text.split())) for r in found.where("removed_words > 0").collect()}
+    assert cut == {6: (60_000 - 977, 978)}
+    others = [r for r in odd_docs.collect() if r.doc_id != 6]
+    assert sorted(found.drop("removed_words").where("doc_id is null or doc_id <> 6").collect(), key=repr) == sorted(others, key=repr)
     assert line_dedup.remove_repeated_runs(no_docs).count() == 0
-    clashing = odd_docs.selectExpr("line as row", "source as runs", "text", "doc_id as doc", "doc_id")
-    assert sorted(line_dedup.remove_repeated_runs(clashing).drop("removed_lines").collect(), key=repr) == sorted(clashing.collect(), key=repr)
-
-
-def test_passages_are_removed_without_python(odd_docs):
-    plan = line_dedup.remove_repeated_runs(odd_docs)._jdf.queryExecution().executedPlan().toString()
-    assert not re.search("Python|Pandas|Arrow", plan)
+    clashing = odd_docs.where("length(text) < 1000").selectExpr("line as row", "source as runs", "text", "doc_id as doc", "doc_id")
+    assert sorted(line_dedup.remove_repeated_runs(clashing).drop("removed_words").collect(), key=repr) == sorted(clashing.collect(), key=repr)
 
 
 def test_fingerprints_follow_the_next_document(odd_docs, no_docs):
