@@ -48,8 +48,14 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 50 or more words that an earlier document has; drop documents of which nothing is left."""
-    return _restored(line_dedup.remove_repeated_runs(_set_apart(docs, "doc_id")).where(F.col("text").rlike(r"\S")), docs)
+    """Cut passages of 50 or more words that an earlier document has.
+
+    A document goes if nothing is left, or only scraps between such passages:
+    fewer words than a passage has, and fewer than were cut.
+    """
+    left = F.regexp_count("text", F.lit(r"\S+"))
+    scraps = (left < line_dedup.MIN_WORDS) & (left < F.col("removed_words"))
+    return _restored(line_dedup.remove_repeated_runs(_set_apart(docs, "doc_id")).where((left > 0) & ~scraps), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
