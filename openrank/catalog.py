@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from openrank.operators import campaigns as camp
 from openrank.operators import events as ev
-from openrank.operators import messages
+from openrank.operators import certainty, messages
 from openrank.operators import scoring as sc
 from openrank.operators import sketches
 from openrank.operators.state import merge_state, merge_summary, state_changes
@@ -233,6 +233,11 @@ def campaign_drop_off(spark: SparkSession, folder: str) -> DataFrame:
     return messages.drop_off(Feeds(spark, folder).events)
 
 
+def message_fatigue(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of opened messages by how many a user had already got in the week before."""
+    return messages.fatigue(Feeds(spark, folder).events)
+
+
 # -------------------------------------------------------------------- state
 
 
@@ -326,6 +331,11 @@ def campaign_dense_rank(spark: SparkSession, folder: str, start=None, end=None)
     return ranked.select("campaign_name", "campaign_id", "average_percent_completion", "rank")
 
 
+def rank_certainty(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Each campaign's rank and the range it would lie in had chance picked other users."""
+    return certainty.rank_certainty(Feeds(spark, folder, start, end).completion())
+
+
 def ranking_order(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """The presented ranking: name, two-place mean, rank, in rank then name order."""
     return sc.present_ranking(sc.dense_rank_campaigns(sc.campaign_means(Feeds(spark, folder, start, end).completion())))
@@ -360,16 +370,14 @@ def engagement_ranking_report(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- timelines
 
 
-def _ranking_timeline(feeds: Feeds) -> DataFrame:
+def _ranking_timeline(feeds: Feeds, changes: DataFrame | None = None) -> DataFrame:
     dates = rebuild.run_dates(feeds.campaigns, feeds.start, feeds.end).withColumnRenamed("feed_date", "report_date")
-    return timeline.ranking_timeline(feeds.changes(), feeds.history(feeds.end), dates, feeds.end)
+    return timeline.ranking_timeline(changes or feeds.changes(), feeds.history(feeds.end), dates, feeds.end)
 
 
-def ranking_history(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
-    """Every run date's ranking as that day's run reported it; also written as dated CSVs."""
-    feeds = Feeds(spark, folder, start, end)
-    warehouse = Warehouse(spark, new_work_folder(spark, "ranking-history"))
-    ranked = _ranking_timeline(feeds).checkpoint()
+def _stored_rankings(feeds: Feeds, ranked: DataFrame, name: str) -> DataFrame:
+    """The rankings of all run dates, after each was written as the CSV of its date."""
+    warehouse, ranked = Warehouse(feeds.spark, new_work_folder(feeds.spark, name)), ranked.checkpoint()
     days = rebuild.run_date_list(feeds.campaigns, feeds.start, feeds.end)
     warehouse.write_reports_by_date(
         {("ranking", d): sc.present_ranking(ranked.where(F.col("report_date") == F.lit(d))) for d in days}
@@ -377,6 +385,23 @@ def ranking_history(spark: SparkSession, folder: str, start=None, end=None) -> D
     return sc.present_ranking(ranked, "report_date")
 
 
+def ranking_history(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Every run date's ranking as that day's run reported it; also written as dated CSVs."""
+    feeds = Feeds(spark, folder, start, end)
+    return _stored_rankings(feeds, _ranking_timeline(feeds), "ranking-history")
+
+
+def restated_rankings(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
+    """Every run date's ranking with each event counted once, on the day it happened; also written as dated CSVs.
+
+    Late files thus correct the reports that they missed. Events from before the first run date count from that date on.
+    """
+    feeds = Feeds(spark, folder, start, end)
+    rollups = rebuild.rollups_by_event_date(feeds.events, feeds.start, feeds.end)
+    changes = state_changes(feeds.stored_state, rollups, feeds.stored_as_of)
+    return _stored_rankings(feeds, _ranking_timeline(feeds, changes), "restated-rankings")
+
+
 def rank_movement(spark: SparkSession, folder: str, start=None, end=None) -> DataFrame:
     """Each report's rank per campaign and its move since the campaign's previous report."""
     return timeline.rank_moves(_ranking_timeline(Feeds(spark, folder, start, end)))

@@ -77,3 +77,28 @@ def drop_off(events: DataFrame) -> DataFrame:
     messages = messages.withColumn("last_opened", F.max(F.when(opened, F.col("position"))).over(per_user))
     dropped = opened & (F.col("position") == F.col("last_opened")) & (F.col("position") < F.col("last"))
     return messages.groupBy("campaign", "position").agg(F.count("*").alias("delivered"), F.count_if(opened).alias("opened"), F.count_if(dropped).alias("dropped"))
+
+
+DAY = 86_400_000_000
+
+
+def fatigue(events: DataFrame, days: int = 7) -> DataFrame:
+    """``earlier_messages, deliveries, opened, open_share``: how opens depend on messages of the past ``days`` days.
+
+    A delivery's earlier messages are those of any campaign to the same user, at most ``days`` days older;
+    those of the same moment don't count for each other. Each delivery adds one to a running count and takes it
+    back when it is too old. The count runs within a user's day; between days only its level is carried on.
+    """
+    at = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("delivered_at"))
+    moments = deliveries(events).groupBy("userId", at.alias("at")).agg(F.count("*").alias("n"), F.count("opened_at").alias("opened"))
+    ends = F.array(
+        F.struct("at", F.col("n").alias("change"), "n", "opened"),
+        F.struct((F.col("at") + days * DAY).alias("at"), (-F.col("n")).alias("change"), F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("opened")),
+    )
+    steps = moments.select("userId", F.inline(ends)).withColumn("day", F.floor(F.col("at") / DAY))
+    before = Window.partitionBy("userId").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    levels = steps.groupBy("userId", "day").agg(F.sum("change").alias("change")).select("userId", "day", F.coalesce(F.sum("change").over(before), F.lit(0)).alias("level"))
+    within = Window.partitionBy("userId", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    placed = steps.withColumn("since", F.coalesce(F.sum("change").over(within), F.lit(0))).where("n > 0").join(levels, ["userId", "day"])
+    counts = placed.groupBy((F.col("level") + F.col("since")).alias("earlier_messages")).agg(F.sum("n").alias("deliveries"), F.sum("opened").alias("opened"))
+    return counts.withColumn("open_share", F.col("opened") / F.col("deliveries"))

@@ -58,3 +58,12 @@ def daily_rollups(events: DataFrame, dates: DataFrame | None = None, start=None,
     if dates is not None:
         scoped = scoped.join(F.broadcast(dates.select("feed_date")), "feed_date", "left_semi")
     return rollup_activity(accepted_events(prepare_events(scoped)))
+
+
+def rollups_by_event_date(events: DataFrame, start, end) -> DataFrame:
+    """Rollups of distinct records by the date they happened, whichever files brought them.
+
+    ``feed_date`` is that date, or ``start`` for earlier events; those after ``end`` are left out.
+    """
+    accepted = in_range(accepted_events(prepare_events(events, per=())), "event_date", end=end)
+    return rollup_activity(accepted.withColumn("feed_date", F.greatest("event_date", F.lit(as_date(start)))))

@@ -391,6 +391,14 @@ RANKING_HISTORY = f"""WITH {CLEAN_CTE}, {HISTORY_CTE}, {DATED_STATES_CTE}
 SELECT report_date, campaign_name, CAST(round(m12, 2) AS DOUBLE) AS average_percent_completion, rank
 FROM dated_ranked ORDER BY report_date, rank, campaign_name NULLS LAST"""
 
+# Each distinct record once, on the date it happened, with no regard to the file that brought it.
+_BY_EVENT_DATE = CLEAN_CTE.replace("SELECT DISTINCT feed_date, ", "SELECT DISTINCT ").replace("SELECT feed_date, userId", "SELECT event_date AS feed_date, userId").replace("GROUP BY feed_date", "GROUP BY event_date")
+_ALL_DATES = DATED_STATES_CTE.replace("  WHERE feed_date IN (SELECT feed_date FROM run_dates)\n", "", 1)
+
+RESTATED_RANKINGS = f"""WITH {_BY_EVENT_DATE}, {HISTORY_CTE}, {_ALL_DATES}
+SELECT report_date, campaign_name, CAST(round(m12, 2) AS DOUBLE) AS average_percent_completion, rank
+FROM dated_ranked ORDER BY report_date, rank, campaign_name NULLS LAST"""
+
 RANK_MOVEMENT = f"""WITH {CLEAN_CTE}, {HISTORY_CTE}, {DATED_STATES_CTE}
 SELECT report_date, campaign_id, campaign_name, CAST(round(m12, 2) AS DOUBLE) AS average_percent_completion, rank,
        lag(rank) OVER (PARTITION BY campaign_id, campaign_name ORDER BY report_date) AS previous_rank,
@@ -528,6 +536,16 @@ SELECT campaign, CAST(position AS INTEGER) AS position, count(*) AS delivered, c
          AND NOT EXISTS (SELECT 1 FROM placed q WHERE q.userId = p.userId AND q.campaign = p.campaign AND q.position > p.position AND q.opened_at IS NOT NULL)) AS dropped
 FROM placed p GROUP BY campaign, position"""
 
+MESSAGE_FATIGUE = f"""{_opened_cte()},
+counted AS (
+  SELECT m.userId, m.campaign, m.delivered_at, m.opened_at, count(e.userId) AS earlier_messages
+  FROM messages m LEFT JOIN messages e
+    ON e.userId = m.userId AND e.delivered_at < m.delivered_at AND e.delivered_at >= m.delivered_at - INTERVAL 168 HOUR
+  GROUP BY ALL
+)
+SELECT earlier_messages, count(*) AS deliveries, count(opened_at) AS opened, count(opened_at) / count(*) AS open_share
+FROM counted GROUP BY earlier_messages"""
+
 def _completion_on(day: str, name: str) -> str:
     return f"""{name} AS (
   SELECT s.userId, h.campaign_id, h.campaign_name, s.open_count AS o, h.number_of_steps AS n, s.open_count / h.number_of_steps AS p

@@ -46,6 +46,8 @@ CASES = [
     ("never_reached_users", sql.NEVER_REACHED_USERS, False),
     ("time_to_open", sql.TIME_TO_OPEN, False),
     ("campaign_drop_off", sql.CAMPAIGN_DROP_OFF, False),
+    ("message_fatigue", sql.MESSAGE_FATIGUE, False),
+    ("restated_rankings", sql.RESTATED_RANKINGS, True),
     ("completion_dates", sql.COMPLETION_DATES, False),
     ("score_change_causes", sql.SCORE_CHANGE_CAUSES, False),
     ("resumed_dates", sql.RESUMED_DATES, False),
