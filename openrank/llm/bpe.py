@@ -1,10 +1,12 @@
 """Byte-level BPE as a streaming transducer, and the way back from ids to text.
 
-Whether two neighbouring tokens merge depends on bytes to the right only as
-far as merges of ever lower rank can chain. The longest such chain in the
-merge list is the sufficient lookahead: with that many bytes beyond its end
-in view, a token is final and can be emitted. A word of any length is thus
-encoded in a window of constant size.
+A list of tokens is what the merges make of a text exactly if they make each two
+neighbours of it out of those two alone. So the last token of every prefix
+follows from the prefixes before it, byte by byte. A later token can only begin
+where the bytes since then begin some token; what the token lists up to all such
+places share is final and leaves at once, also inside a word. In any case a token is
+final with the sufficient lookahead beyond its end in view: the longest chain of
+merges that decide about one another. So a word of any length takes constant memory.
 """
 
 import codecs
@@ -12,6 +14,7 @@ import hashlib
 import heapq
 import json
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +50,17 @@ class Merges:
         self.ranks = {(a, b): (rank, c) for rank, (a, b, c) in enumerate(merges)}
         self._lengths = lengths
         self.lookahead = self._sufficient_lookahead(merges)
-        self._window = max(256, 4 * self.lookahead)
+        self._spelled = {t: [t] for t, length in lengths.items() if length == 1}
+        for a, b, c in merges:
+            self._spelled[c] = self._spelled[a] + self._spelled[b]
+        # The trie of all tokens, with one entry for each node and next symbol.
+        self._next, self._token = {}, {}
+        for token, spelled in self._spelled.items():
+            node = 0
+            for symbol in spelled:
+                node = self._next.setdefault(node << 32 | symbol, len(self._next) + 1)
+            self._token[node] = token
+        self._adjoin = lru_cache(1 << 18)(self._adjoining)
 
     def _sufficient_lookahead(self, merges: list[tuple[int, int, int]]) -> int:
         """Longest reach to the right of a token's end that can decide whether it stays a token.
@@ -87,20 +100,43 @@ class Merges:
                 heapq.heappush(queue, (found[0], before[k], found[1], (symbols[before[k]], merged)))
         return [s for s in symbols if s >= 0]
 
+    def _adjoining(self, left: int | None, right: int) -> bool:
+        """Whether two tokens stay as they are side by side."""
+        pair = [right] if left is None else [left, right]
+        return self.merge([symbol for token in pair for symbol in self._spelled[token]]) == pair
+
     def stream(self, symbols: Iterable[int]) -> Iterator[int]:
-        """Tokens of a stream of byte tokens, each emitted as soon as its lookahead is in view."""
-        view: list[int] = []
+        """Tokens of a stream of byte tokens, each emitted as soon as no further byte can change it."""
+        # For each prefix since the last emitted token: its last token, and where its first one ends.
+        last: list[int | None] = [None]
+        first = [0]
+        # Where a token that is still open may begin, and its node in the trie.
+        begun = [(0, 0)]
         for symbol in symbols:
-            view.append(symbol)
-            if len(view) >= self._window:
-                done = 0
-                for token in self.merge(view):
-                    if done + self._lengths[token] > len(view) - self.lookahead:
-                        break
-                    done += self._lengths[token]
-                    yield token
-                view = view[done:]
-        yield from self.merge(view)
+            still, found = [], None
+            for start, node in begun:
+                node = self._next.get(node << 32 | symbol)
+                if node is None:
+                    continue
+                still.append((start, node))
+                if found is None and (token := self._token.get(node)) is not None and self._adjoin(last[start], token):
+                    found = start, token
+            begun = [*still, (len(last), 0)]
+            first.append(first[found[0]] or len(last))
+            last.append(found[1])
+            while (end := first[-1]) and (len(last) - 1 - end >= self.lookahead or all(first[start] == end for start, _ in begun)):
+                yield last[end]
+                last, first = last[end:], [0]
+                for place in range(1, len(last)):
+                    start = place - self._lengths[last[place]]
+                    # A prefix whose tokens disagree with the emitted one cannot be part of the text's tokens.
+                    first.append((first[start] or place) if start >= 0 else -1)
+                begun = [(start - end, node) for start, node in begun if start >= end and first[start - end] >= 0]
+        rest, place = [], len(last) - 1
+        while place:
+            rest.append(last[place])
+            place -= self._lengths[last[place]]
+        yield from reversed(rest)
 
 
 class ByteBPE:

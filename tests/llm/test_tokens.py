@@ -47,7 +47,7 @@ def test_bpe_equals_the_library_both_ways(odd_docs, no_docs, tokenizer):
     assert bpe.round_trip_digests(no_docs, path).count() == 0
 
 
-def test_streamed_tokens_are_final_with_the_least_lookahead(draw):
+def test_streamed_tokens_are_final_and_leave_within_the_lookahead(draw):
     for _ in range(300):
         names, lengths, merges = ["a", "b", "c"], {0: 1, 1: 1, 2: 1}, []
         for _ in range(draw.randint(1, 12)):
@@ -57,9 +57,27 @@ def test_streamed_tokens_are_final_with_the_least_lookahead(draw):
                 lengths[len(names)] = len(left + right)
                 names.append(left + right)
         table = bpe.Merges(merges, lengths)
-        table._window = table.lookahead + 1
-        symbols = draw.choices(range(3), k=60)
-        assert list(table.stream(symbols)) == table.merge(symbols)
+        symbols, taken, left = draw.choices(range(3), k=60), [], 0
+
+        def feed():
+            for symbol in symbols:
+                assert len(taken) - left <= table.lookahead + max(lengths.values())
+                taken.append(symbol)
+                yield symbol
+
+        tokens = []
+        for token in table.stream(feed()):
+            tokens.append(token)
+            left += lengths[token]
+        assert tokens == table.merge(symbols)
+
+
+def test_tokens_leave_inside_an_ordinary_word(tokenizer):
+    encoder, taken = bpe.load(tokenizer("byte_bpe_50k.json")), []
+    word = "counterrevolutionaries"
+    tokens = encoder.merges.stream(taken.append(b) or encoder._bytes[b] for b in word.encode())
+    next(tokens)
+    assert len(taken) < len(word)
 
 
 def test_a_broken_character_decodes_like_the_library(tokenizer):
