@@ -4,7 +4,8 @@ Terms are word beginnings that are far more frequent in documents labelled
 toxic. Their trie is crossed with a Levenshtein automaton into one
 deterministic automaton, which all words of a batch run through at once. A
 word counts if it begins with a term, or is one edit away from a whole term.
-Each hit weighs less inside quotation marks or near a reporting verb.
+How much a misspelled term weighs is learned from the labelled texts that hold
+one. Each hit weighs less inside quotation marks or near a reporting verb.
 """
 
 import math
@@ -25,9 +26,10 @@ SAMPLE_ROWS = 12_000
 SHORTEST, LONGEST = 4, 12
 # Shorter terms have too many neighbours among ordinary words.
 EDITED_FROM = 5
-MAX_TERMS = 200
 
-MISSPELLED, QUOTED = 0.7, 0.3
+QUOTED = 0.3
+# So many imagined toxic texts are added to those that show how much a misspelled term tells.
+PRIOR_TEXTS = 2
 # Characters looked at on either side of a hit.
 WINDOW = 60
 _OPEN, _CLOSE = "\"“„«‘‚", "\"”“»’‘"
@@ -156,7 +158,7 @@ def learn_terms(toxic: list[str], clean: list[str]) -> dict[str, float]:
         longer = [t for t in found if len(t) == len(term) + 1 and t.startswith(term)]
         if not any(hits[t] >= 0.9 * hits[term] for t in longer) and not any(term.startswith(k) for k in kept):
             kept[term] = found[term]
-    return dict(sorted(kept.items(), key=lambda x: (-hits[x[0]], x[0]))[:MAX_TERMS])
+    return dict(sorted(kept.items(), key=lambda x: (-hits[x[0]], x[0])))
 
 
 def _divergence(p: float, q: float) -> float:
@@ -167,11 +169,12 @@ def _divergence(p: float, q: float) -> float:
 class ToxicityModel:
     """Scores texts with terms given as ``{term: chance that a hit means abuse}``.
 
+    ``misspelled`` is the share of that chance which a misspelled term keeps.
     Words in ``ordinary`` never count as misspelled terms.
     """
 
-    def __init__(self, terms: dict[str, float], ordinary: frozenset[str] = frozenset()):
-        self.ordinary = ordinary
+    def __init__(self, terms: dict[str, float], ordinary: frozenset[str] = frozenset(), misspelled: float = 1.0):
+        self.ordinary, self.misspelled = ordinary, misspelled
         self.terms = {t.lower(): min(max(p, 0.0), 0.999) for t, p in terms.items() if t}
         self._automaton = TermAutomaton([*self.terms])
         self._chance = np.array([*self.terms.values()], float)
@@ -191,7 +194,7 @@ class ToxicityModel:
             number = int(np.searchsorted(bounds, a, side="right")) - 1
             before = joined[max(int(bounds[number]), a - WINDOW) : a]
             after = joined[b : min(int(bounds[number + 1]) - 1, b + WINDOW)]
-            weight = self._chance[term] * (MISSPELLED if misspelled else 1) * (QUOTED if quoted(before, after) else 1)
+            weight = self._chance[term] * (self.misspelled if misspelled else 1) * (QUOTED if quoted(before, after) else 1)
             yield number, a - int(bounds[number]), b - int(bounds[number]), self._automaton.terms[term], float(weight)
 
     def scores(self, texts: list[str]) -> np.ndarray:
@@ -210,12 +213,25 @@ def quoted(before: str, after: str) -> bool:
 
 
 def learn(toxic: list[str], clean: list[str]) -> ToxicityModel:
-    """A model from labelled texts; words of clean texts that are one edit from a term are taken as ordinary."""
-    terms = learn_terms(toxic, clean)
-    model, ordinary = ToxicityModel(terms), set()
-    for text in map(str.lower, clean if terms else ()):
-        ordinary |= {text[a:b] for _, a, b, term, _ in model.hits([text]) if not text.startswith(term, a)}
-    return ToxicityModel(terms, frozenset(ordinary))
+    """A model from labelled texts; words of clean texts that are one edit from a term are taken as ordinary.
+
+    A misspelled term weighs as much as the share of toxic texts among those
+    that hold one, and as much as the term itself until examples say otherwise.
+    Each half of the clean texts is judged by the ordinary words of the other
+    half, as a new text would be.
+    """
+    model = ToxicityModel(learn_terms(toxic, clean))
+
+    def misspellings(texts: list[str]) -> list[set[str]]:
+        lowered = map(str.lower, texts if model.terms else ())
+        return [{t[a:b] for _, a, b, term, _ in model.hits([t]) if not t.startswith(term, a)} for t in lowered]
+
+    abusive, halves = misspellings(toxic), [misspellings(clean[k::2]) for k in (0, 1)]
+    known = [frozenset().union(*half) for half in halves]
+    alarms = sum(bool(words - other) for half, other in zip(halves, known[::-1]) for words in half)
+    ordinary = known[0] | known[1]
+    found = sum(bool(words - ordinary) for words in abusive)
+    return ToxicityModel(model.terms, ordinary, (found + PRIOR_TEXTS) / (found + alarms + PRIOR_TEXTS))
 
 
 def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityModel:

@@ -42,7 +42,7 @@ def test_models_take_odd_rows(odd_docs, no_docs):
 
 def test_misspelled_and_quoted_terms_weigh_less():
     """The abusive terms and sentences are made up for the test."""
-    model = toxicity.ToxicityModel({"blockhead": 0.9, "twit": 0.9}, frozenset({"blackhead"}))
+    model = toxicity.ToxicityModel({"blockhead": 0.9, "twit": 0.9}, frozenset({"blackhead"}), misspelled=0.7)
     plain, near, quoted, short, ordinary, clean = model.scores(
         ["you blockheads", "you blokhead", 'they wrote "blockhead" there', "a twist", "a blackhead", "a block ahead"]
     )
@@ -50,6 +50,20 @@ def test_misspelled_and_quoted_terms_weigh_less():
     assert short == ordinary == clean == 0
 
 
+def test_weight_of_misspelled_terms_is_learned(draw):
+    """The abusive term and the sentences are made up for the test."""
+    plain = [f"w{k}x" for k in range(300)]
+    letters = "abcdefghijkl"
+    terms = ["numbskull"] * 60 + [f"{c}umbskull" for c in letters]
+    abusive = [" ".join([*draw.choices(plain, k=8), term, *draw.choices(plain, k=8)]) for term in terms]
+    harmless = [" ".join(draw.choices(plain, k=17)) for _ in range(400)]
+    model = toxicity.learn(abusive, harmless)
+    assert model.misspelled == 1 and model.scores(["what a numbskxll he is", "what a nice day it is"]).round().tolist() == [1, 0]
+    # The same kind of words in clean texts, each a word of its own, make a misspelling tell less.
+    alike = [f"{text} n{c}mbskull" for text, c in zip(harmless, letters)]
+    assert toxicity.learn(abusive, harmless + alike).misspelled < 0.7
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.RandomState(4)
     vectors = [(k, [float(x) for x in draw.normal(0, 0.2, 8).round(1)]) for k in range(700)]
