@@ -88,7 +88,10 @@ def _matched_runs(anchors: DataFrame) -> DataFrame:
     place = F.struct(*_DOC, "at")
     firsts = anchors.groupBy("line").agg(F.min(F.struct(*_DOC, "at", "next", "link")).alias("first"), F.max(place).alias("last"))
     firsts = firsts.where(F.struct("first.doc", "first.version", "first.at") < F.col("last")).drop("last")
-    later = anchors.join(firsts, "line").where(place > F.struct("first.doc", "first.version", "first.at"))
+    # A line that makes up over a thousandth of all anchors would fill a task of its own; there are under a thousand of them.
+    often = F.col("line").isin((anchors.stat.freqItems(["line"], 0.001).first() or [None])[0] or [])
+    matches = anchors.where(~often).join(firsts.where(~often), "line").unionByName(anchors.where(often).join(F.broadcast(firsts.where(often)), "line"))
+    later = matches.where(place > F.struct("first.doc", "first.version", "first.at"))
     own = (F.col("doc") == F.col("first.doc")) & (F.col("version") == F.col("first.version"))
     later = later.select(
         *_DOC, "at", F.col("first.doc").alias("origin_doc"), F.col("first.version").alias("origin_version"), F.col("first.at").alias("origin_at"),
