@@ -83,14 +83,23 @@ def _anchors(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.where("text is not null").select(*_key(), "text").mapInArrow(rows, "doc long, version long, at int, next int, line long, link long")
 
 
+def _joined(rows: DataFrame, firsts: DataFrame, keys: list[str]) -> DataFrame:
+    """Join ``rows`` with ``firsts``, which has each key once, so that no key fills a task of its own.
+
+    Keys of over a thousandth of all rows, under a thousand of them, are broadcast.
+    """
+    key = F.xxhash64(*keys)
+    found = rows.select(key.alias("key")).stat.freqItems(["key"], 0.001).first()
+    often = key.isin((found[0] if found else None) or [])
+    return rows.where(~often).join(firsts.where(~often), keys).unionByName(rows.where(often).join(F.broadcast(firsts.where(often)), keys))
+
+
 def _matched_runs(anchors: DataFrame) -> DataFrame:
     """``start, end`` of equal words around later anchors, and the same for the first place that has them."""
     place = F.struct(*_DOC, "at")
     firsts = anchors.groupBy("line").agg(F.min(F.struct(*_DOC, "at", "next", "link")).alias("first"), F.max(place).alias("last"))
     firsts = firsts.where(F.struct("first.doc", "first.version", "first.at") < F.col("last")).drop("last")
-    # A line that makes up over a thousandth of all anchors would fill a task of its own; there are under a thousand of them.
-    often = F.col("line").isin((anchors.stat.freqItems(["line"], 0.001).first() or [None])[0] or [])
-    matches = anchors.where(~often).join(firsts.where(~often), "line").unionByName(anchors.where(often).join(F.broadcast(firsts.where(often)), "line"))
+    matches = _joined(anchors, firsts, ["line"])
     later = matches.where(place > F.struct("first.doc", "first.version", "first.at"))
     own = (F.col("doc") == F.col("first.doc")) & (F.col("version") == F.col("first.version"))
     later = later.select(
@@ -182,7 +191,8 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     _anchors(docs, min_words).write.parquet(f"{folder}/anchors")
     _matched_runs(spark.read.parquet(f"{folder}/anchors")).write.parquet(f"{folder}/runs")
     runs = spark.read.parquet(f"{folder}/runs")
-    around = runs.join(_surroundings(docs, runs, min_words), _ORIGIN)
+    _surroundings(docs, runs, min_words).write.parquet(f"{folder}/surroundings")
+    around = _joined(runs, spark.read.parquet(f"{folder}/surroundings"), _ORIGIN)
     own = (F.col("doc") == F.col("origin_doc")) & (F.col("version") == F.col("origin_version"))
     shift = F.when(own, F.col("start") - F.col("origin_start")).otherwise(F.lit(min_words)).alias("shift")
     found = around.groupBy(*_DOC).agg(F.collect_list(F.struct("start", "end", shift, "before", "after")).alias("runs"))
