@@ -17,7 +17,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from openrank.operators.campaigns import flatten_campaigns, stamp_snapshots, unique_snapshots
 from openrank.operators.events import accepted_events, prepare_events, rejected_events, rollup_activity
 from openrank.operators.scoring import present_ranking, unmatched_by_date
-from openrank.operators.state import expand_changes, merge_state, state_changes
+from openrank.operators.state import changed_versions, merge_state, state_changes
 from openrank.plans.rebuild import as_date, in_range, run_date_list
 from openrank.plans.timeline import ranking_timeline
 from openrank.sources.scratch import shared_folder
@@ -91,7 +91,8 @@ def backfill(
         )
         base_date = prior_date or (start - dt.timedelta(days=1))
         changes = state_changes(prior_state, rollup_activity(accepted_events(prepared)), base_date).checkpoint()
-        versions = pool.submit(warehouse.write_state_versions, expand_changes(changes, as_of, end), dates)
+        whole = warehouse.whole_dates(dates, prior_date)
+        versions = pool.submit(warehouse.write_state_versions, changed_versions(changes, dates, whole), dates, whole)
         snapshots.result()
         left_out = unmatched_by_date(changes, warehouse.read_history(through=end), as_of, end)
         unmatched = pool.submit(warehouse.write_dated, left_out, warehouse.unmatched, "report_date", dates)

@@ -9,7 +9,7 @@ Order of work for run date D:
    state is an error and nothing is written.
 3. Store, as concurrent jobs, D's snapshot rows (replacing D's partition),
    the overview CSV, unusable campaign elements, rejected events, and the
-   state merged with D's rollup as version D.
+   state merged with D's rollup as version D (the changed rows, once a month all).
 4. Read version D and the history through D back, score, rank, and write
    the ranking CSV and the unmatched state rows.
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from openrank.operators.campaigns import flatten_campaigns, stamp_snapshots, unique_snapshots, validate_campaigns
 from openrank.operators.events import accepted_events, prepare_events, rejected_events, rollup_activity
 from openrank.operators.scoring import lookup_exact, rank_report, unmatched_state
-from openrank.operators.state import merge_state
+from openrank.operators.state import merge_changed, merge_state
 from openrank.plans.rebuild import as_date
 from openrank.sources.landing import (
     CAMPAIGN_FEED,
@@ -92,7 +92,8 @@ def run_daily(
     snapshots = unique_snapshots(stamp_snapshots(campaigns, F.lit(day)))
     prepared = prepare_events(events)
     rollup = rollup_activity(accepted_events(prepared))
-    state_folder = f"{warehouse.state}/as_of={day.isoformat()}"
+    whole = bool(warehouse.whole_dates([day], prior_date))
+    merged = (merge_state if whole else merge_changed)(prior_state, rollup)
 
     # The day's writes are independent Spark jobs; they run concurrently.
     with ThreadPoolExecutor(max_workers=5) as pool:
@@ -103,12 +104,12 @@ def run_daily(
                 warehouse.write_one_date, validate_campaigns(campaigns), warehouse.campaign_rejects, "feed_date", day
             ),
             pool.submit(warehouse.write_one_date, rejected_events(prepared), warehouse.quarantine, "feed_date", day),
-            pool.submit(warehouse.write_state_version, merge_state(prior_state, rollup), day),
+            pool.submit(warehouse.write_state_version, merged, day, whole),
         ]
         for write in writes:
             write.result()
 
-        state = warehouse.read_state_folder(state_folder)
+        state = warehouse.read_state_as_of(day)
         history = warehouse.read_history(through=day)
         ranking = rank_report(lookup_exact(state, history))
         unmatched = unmatched_state(state, history)

@@ -5,8 +5,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from openrank.operators.scoring import campaign_means, dense_rank_campaigns, lookup_exact, present_ranking, user_completion
-from openrank.schemas import USER_STATE
+from openrank.operators.scoring import present_ranking
+from openrank.plans.backfill import date_table
+from openrank.plans.timeline import ranking_timeline
 from openrank.sources.scratch import shared_folder
 from openrank.sources.store import Warehouse
 
@@ -29,12 +30,8 @@ def erase_users(spark: SparkSession, warehouse: Warehouse, users: DataFrame) ->
 
 def reissue_rankings(warehouse: Warehouse, dates: list[dt.date]) -> None:
     """Write the rankings of some run dates again, from the state versions and the history as they are stored."""
-    versions = [path for day, path in warehouse.state_versions().items() if day in set(dates)]
-    if not versions:
+    if not dates or not warehouse.state_versions():
         return
-    stored = warehouse.spark.read.option("basePath", warehouse.state).parquet(*versions)
-    states = stored.select(F.col("as_of").cast("date").alias("as_of"), *USER_STATE.fieldNames())
-    # A run sees no snapshot later than its own date.
-    matched = lookup_exact(states.where("last_event_date <= as_of"), warehouse.read_history(), "as_of")
-    ranked = dense_rank_campaigns(campaign_means(user_completion(matched), "as_of"), "as_of").checkpoint()
-    warehouse.write_reports_by_date({("ranking", day): present_ranking(ranked.where(F.col("as_of") == F.lit(day))) for day in dates})
+    report_dates = date_table(warehouse.spark, dates, "report_date")
+    ranked = ranking_timeline(warehouse.read_state_values(), warehouse.read_history(), report_dates, max(dates)).checkpoint()
+    warehouse.write_reports_by_date({("ranking", day): present_ranking(ranked.where(F.col("report_date") == F.lit(day))) for day in dates})

@@ -8,6 +8,8 @@ No table data passes through these helpers.
 from pyspark.sql import SparkSession
 
 MARKER = "_SUCCESS"
+# Beside the completion marker of a state version that needs no earlier one.
+WHOLE = "_WHOLE"
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -34,22 +36,22 @@ def list_names(spark: SparkSession, path: str, directories: bool | None = None)
     return sorted(names)
 
 
-def complete_children(spark: SparkSession, path: str) -> set[str]:
-    """Names of the folders directly under ``path`` that hold a completion marker.
+def complete_children(spark: SparkSession, path: str, marker: str = MARKER) -> set[str]:
+    """Names of the folders directly under ``path`` that hold a completion marker, or another one.
 
     One glob lists every marker at once, instead of one existence check per
     folder, so a history of thousands of dated folders costs one listing.
     """
-    fs, p = _fs_and_path(spark, f"{path.rstrip('/')}/*/{MARKER}")
+    fs, p = _fs_and_path(spark, f"{path.rstrip('/')}/*/{marker}")
     found = fs.globStatus(p)
     if found is None:
         return set()
     return {status.getPath().getParent().getName() for status in found}
 
 
-def mark_complete(spark: SparkSession, folder: str) -> None:
-    """Write an empty completion marker into ``folder``."""
-    fs, p = _fs_and_path(spark, f"{folder.rstrip('/')}/{MARKER}")
+def mark_complete(spark: SparkSession, folder: str, marker: str = MARKER) -> None:
+    """Write an empty completion marker, or another one, into ``folder``."""
+    fs, p = _fs_and_path(spark, f"{folder.rstrip('/')}/{marker}")
     fs.create(p, True).close()
 
 

@@ -3,7 +3,7 @@
 Layout under one root (any URI Spark can write)::
 
     internal/campaign_snapshot/snapshot_date=YYYY-MM-DD/   one partition per run date
-    internal/user_state/as_of=YYYY-MM-DD/                  one full state version per run date
+    internal/user_state/as_of=YYYY-MM-DD/                  one state version per run date
     internal/event_quarantine/feed_date=YYYY-MM-DD/        rejected event records
     internal/unmatched_users/report_date=YYYY-MM-DD/       state rows the report could not match
     internal/campaign_rejects/feed_date=YYYY-MM-DD/        unusable campaign elements
@@ -18,6 +18,11 @@ A dated folder counts only once it holds a completion marker, so a run that
 stopped part-way is ignored and later rewritten. A run for date D reads the
 latest complete state version before D and writes version D; it never writes
 into a folder it reads.
+
+A state version holds the rows of the pairs that its run changed; those of all
+others are found in earlier versions. The first version of each month is whole, so
+that a read goes back no further than that, and what is stored grows with
+activity instead of with users times days.
 """
 
 import datetime as dt
@@ -29,6 +34,7 @@ from pyspark.sql.types import BooleanType, DateType, StringType, StructField, St
 
 from openrank.functions.dates import event_time
 from openrank.operators.sizing import broadcast_if_small
+from openrank.operators.state import latest_rows, value_spans
 from openrank.schemas import EVENT_KEYS, OVERVIEW, RANKING, SNAPSHOT, TAKEN_IN, USER_STATE
 from openrank.sources import fs
 
@@ -69,9 +75,9 @@ class Warehouse:
         self.reports = f"{self.root}/output/reports"
 
     # dated folders ---------------------------------------------------------
-    def _dated(self, base: str, column: str, complete_only: bool = True) -> dict[dt.date, str]:
+    def _dated(self, base: str, column: str, complete_only: bool = True, marker: str = fs.MARKER) -> dict[dt.date, str]:
         names = (
-            fs.complete_children(self.spark, base)
+            fs.complete_children(self.spark, base, marker)
             if complete_only
             else set(fs.list_names(self.spark, base, directories=True))
         )
@@ -82,8 +88,29 @@ class Warehouse:
         }
 
     def state_versions(self) -> dict[dt.date, str]:
-        """Complete state versions by date."""
-        return self._dated(self.state, "as_of")
+        """State versions by date that are complete, as are the earlier ones that they rest on."""
+        complete, whole = self._dated(self.state, "as_of"), self._whole_versions()
+        usable, sound = {}, True
+        for day, folder in self._dated(self.state, "as_of", complete_only=False).items():
+            sound = day in complete and (sound or day in whole)
+            if sound:
+                usable[day] = folder
+        return usable
+
+    def _whole_versions(self) -> dict[dt.date, str]:
+        return self._dated(self.state, "as_of", marker=fs.WHOLE)
+
+    def whole_dates(self, dates: list[dt.date], prior: dt.date | None) -> list[dt.date]:
+        """Of some run dates in order, those to store the whole state for; ``prior`` is the version that they start from.
+
+        These are the first of each month, or of all, and any that follows a version that a stopped run left incomplete.
+        """
+        stopped = self._dated(self.state, "as_of", complete_only=False).keys() - self._dated(self.state, "as_of").keys() - set(dates)
+        return [
+            day
+            for before, day in zip([prior, *dates], dates)
+            if before is None or (before.year, before.month) != (day.year, day.month) or any(before < d < day for d in stopped)
+        ]
 
     def snapshot_dates(self) -> dict[dt.date, str]:
         """Complete snapshot partitions by date."""
@@ -120,8 +147,9 @@ class Warehouse:
 
         An absent state folder means a first run (empty state), and so does
         running the store's recorded first date again. Otherwise a folder
-        with no complete version before the date, or a version whose stored
-        schema differs from the declared one, is an error.
+        with no complete version before the date, a version whose stored
+        schema differs from the declared one, or one that rests on a version
+        left incomplete by a later run of its date, is an error.
         """
         day = _date(run_date)
         if not fs.exists(self.spark, self.state):
@@ -132,33 +160,50 @@ class Warehouse:
         if not earlier:
             raise StateError(f"{self.state} exists but holds no complete version before {day}")
         version = max(earlier)
-        return self.read_state_folder(earlier[version]), version
-
-    def read_state_folder(self, folder: str) -> DataFrame:
-        """Read one state version, checking the stored schema against the declared one."""
+        if stranded := [d for d in self._dated(self.state, "as_of") if version < d < day]:
+            raise StateError(f"the version of {min(stranded)} in {self.state} rests on an incomplete one: run the dates after {version} again")
+        self._check_state_schema(earlier[version])
+        whole = max(self._whole_versions().keys() & earlier.keys(), default=min(earlier))
+        rows = self._read_versions([folder for d, folder in earlier.items() if d >= whole])
+        return (rows.drop("as_of") if whole == version else latest_rows(rows, "as_of")), version
+
+    def _read_versions(self, folders: list[str]) -> DataFrame:
+        schema = StructType([*USER_STATE.fields, StructField("as_of", DateType())])
+        return self.spark.read.schema(schema).option("basePath", self.state).parquet(*folders)
+
+    def read_state_values(self) -> DataFrame:
+        """Every value that the stored versions give a pair, with the dates it holds: ``valid_from`` up to before ``valid_until``."""
+        return value_spans(self._read_versions(list(self.state_versions().values())), "as_of")
+
+    def _check_state_schema(self, folder: str) -> None:
         data_files = [n for n in fs.list_names(self.spark, folder, directories=False) if not n.startswith(("_", "."))]
         if not data_files:
-            return self.spark.read.schema(USER_STATE).parquet(folder)
+            return
         stored = self.spark.read.parquet(folder).schema
         expected = {f.name: f.dataType for f in USER_STATE.fields}
         actual = {f.name: f.dataType for f in stored.fields}
         if any(actual.get(name) != kind for name, kind in expected.items()):
             raise StateError(f"{folder} does not have the user state schema: {stored.simpleString()}")
-        return self.spark.read.schema(USER_STATE).parquet(folder)
 
     def read_state_as_of(self, run_date) -> DataFrame:
         """The state as it stood at the end of ``run_date``: the latest complete version on or before it."""
         day = _date(run_date)
         return self.read_state_before(day + dt.timedelta(days=1))[0]
 
-    def write_state_version(self, state: DataFrame, run_date) -> str:
+    def write_state_version(self, state: DataFrame, run_date, whole: bool = True) -> str:
+        """Write a date's version: the whole state, or else the rows of the pairs that changed since the version before."""
         folder = f"{self.state}/as_of={_date(run_date).isoformat()}"
         state.write.mode("overwrite").parquet(folder)
+        if whole:
+            fs.mark_complete(self.spark, folder, fs.WHOLE)
         return folder
 
-    def write_state_versions(self, versions: DataFrame, dates) -> list[dt.date]:
-        """Write many dated versions (column ``as_of``) in one job, then mark each complete."""
-        return self._write_partitions(versions, self.state, "as_of", dates)
+    def write_state_versions(self, versions: DataFrame, dates, whole=()) -> list[dt.date]:
+        """Write many dated versions (column ``as_of``) in one job, then mark each complete, and those of ``whole`` as such."""
+        written = self._write_partitions(versions, self.state, "as_of", dates)
+        for day in whole:
+            fs.mark_complete(self.spark, f"{self.state}/as_of={_date(day).isoformat()}", fs.WHOLE)
+        return written
 
     # snapshot history ------------------------------------------------------
     def read_unmatched(self, run_date) -> DataFrame:
@@ -253,10 +298,12 @@ class Warehouse:
             return []
         stored = self.spark.read.option("basePath", base).parquet(*filled.values()).withColumn(column, F.col(column).cast("date"))
         dates = sorted(r[column] for r in self._of_erased(stored, "left_semi").select(column).distinct().collect())
-        complete = self._dated(base, column)
+        complete, whole = self._dated(base, column), self._dated(base, column, marker=fs.WHOLE)
         if replaced := [d for d in dates if d in complete]:
             rest = self.without_erased(stored.where(F.col(column).isin(replaced))).checkpoint()
             self._write_partitions(rest, base, column, replaced)
+            for day in whole.keys() & set(replaced):
+                fs.mark_complete(self.spark, whole[day], fs.WHOLE)
         for day in set(dates) - set(replaced):
             no_marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
             stored.drop(column).limit(0).write.options(**no_marker).mode("overwrite").parquet(folders[day])

@@ -4,8 +4,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
+from openrank.plans.backfill import backfill
 from openrank.schemas import SNAPSHOT, USER_STATE
-from openrank.sources.store import Warehouse
+from openrank.sources.store import StateError, Warehouse
+from openrank.sources.tables import CAMPAIGN_FEED, ENGAGEMENT_EVENTS
 
 D1, D2 = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
 
@@ -48,3 +52,30 @@ def test_ranking_file_keeps_rank_then_name_order(spark):
     assert len(parts) == 1
     back = [tuple(r) for r in store.read_report("ranking", D1).collect()]
     assert back == [("a", 0.9, 1), ("a2", 0.9, 1), ("b", 0.5, 2), ("c", 0.5, 2), (None, 0.1, 3)]
+
+
+def test_a_rebuild_stores_only_changed_state_rows_between_whole_versions(spark):
+    """Made-up users: many that are active once, and one that is active daily."""
+    root = tempfile.mkdtemp(prefix="openrank-store-")
+    store, days = Warehouse(spark, root), [dt.date(2024, 3, 30) + dt.timedelta(days=k) for k in range(4)]
+    campaigns = spark.createDataFrame([(d, "c.json", "A", None, None) for d in days], CAMPAIGN_FEED)
+    seen = [(days[0], f"u{k}") for k in range(50)] + [(d, "daily") for d in days]
+    events = spark.createDataFrame([(d, "e.json", u, "A", f"{d}T08:00:00", "MESSAGE_OPENED") for d, u in seen], ENGAGEMENT_EVENTS)
+    backfill(spark, store, campaigns, events, days[0], days[-1])
+    held = {str(r.as_of): r["count"] for r in spark.read.parquet(store.state).groupBy("as_of").count().collect()}
+    assert held == {"2024-03-30": 51, "2024-03-31": 1, "2024-04-01": 51, "2024-04-02": 1}
+    for k, day in enumerate(days):
+        state = {r.userId: (r.open_count, r.last_event_date) for r in store.read_state_as_of(day).collect()}
+        assert len(state) == 51 and state["u7"] == (1, days[0]) and state["daily"] == (k + 1, day)
+
+
+def test_a_version_that_rests_on_an_incomplete_one_is_an_error(spark):
+    root = tempfile.mkdtemp(prefix="openrank-store-")
+    store, days = Warehouse(spark, root), [D1, D2, D2 + dt.timedelta(days=1)]
+    for k, day in enumerate(days):
+        store.write_state_version(spark.createDataFrame([(f"u{k}", "A", 1, day)], USER_STATE), day, whole=k == 0)
+    assert {r.userId for r in store.read_state_as_of(days[2]).collect()} == {"u0", "u1", "u2"}
+    os.remove(os.path.join(root, "internal", "user_state", f"as_of={D2}", "_SUCCESS"))
+    assert store.read_state_before(D2)[1] == D1 and sorted(store.state_versions()) == [D1]
+    with pytest.raises(StateError):
+        store.read_state_as_of(days[2])
