@@ -3,7 +3,9 @@
 import random
 from collections import defaultdict
 
-from openrank.operators.certainty import rank_certainty
+import numpy as np
+
+from openrank.operators.certainty import picks_by_redraw, rank_certainty
 
 SCHEMA = "userId string, campaign_name string, campaign_id string, open_count long, number_of_steps int, percent_completion double"
 
@@ -56,3 +58,13 @@ def test_order_of_rows_changes_nothing_and_no_rows_give_none(spark):
     first, second = (sorted(map(str, rank_certainty(spark.createDataFrame(r, SCHEMA).repartition(n), 50).collect())) for r, n in ((rows, 1), (rows[::-1], 5)))
     assert first == second
     assert rank_certainty(spark.createDataFrame([], SCHEMA), 50).count() == 0
+
+
+def test_redraws_are_summed_per_campaign_before_they_are_told_apart(spark):
+    rows = [(f"reader-{k}", f"c{k % 3}", None, k % 5, 4 + k % 2, 0.5) for k in range(600)]
+    plan = rank_certainty(spark.createDataFrame(rows, SCHEMA), 50)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate posexplode") < plan.index("MapInArrow")
+    seeds = np.arange(4000, dtype=np.int64) * 0x1E3779B97F4A7C15 % 2**62
+    picks = picks_by_redraw(seeds, 50)
+    assert (picks[:, 0] == 1).all() and abs(picks[:, 1:].mean() - 1) < 0.02 and abs(picks[:, 1:].var() - 1) < 0.04
+    assert (picks_by_redraw(seeds[7:9], 50) == picks[7:9]).all()
