@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from openrank.operators.campaigns import flatten_campaigns, stamp_snapshots, unique_snapshots
-from openrank.operators.events import accepted_events, prepare_events, rejected_events, rollup_activity
+from openrank.operators.events import accepted_events, judge_events, prepare_events, rejected_events, rollup_activity
 from openrank.operators.scoring import present_ranking, unmatched_by_date
 from openrank.operators.state import changed_versions, merge_state, state_changes
 from openrank.plans.rebuild import as_date, in_range, run_date_list
 from openrank.plans.timeline import ranking_timeline
-from openrank.sources.scratch import shared_folder
+from openrank.schemas import STATE_KEYS
+from openrank.sources.scratch import shared_folder, stored_once
 from openrank.sources.store import Warehouse
 
 
@@ -79,7 +80,8 @@ def backfill(
     runs = date_table(spark, dates, "feed_date")
     as_of = runs.withColumnRenamed("feed_date", "as_of")
     delivered = warehouse.without_erased(in_range(events, "feed_date", start, end).join(F.broadcast(runs), "feed_date", "left_semi"))
-    prepared = prepare_events(warehouse.take_in(delivered, dates) if count_once else delivered)
+    # Records taken in are distinct already. Dealt by user and campaign, all steps up to the changes need no further shuffle.
+    prepared = judge_events(warehouse.take_in(delivered, dates).repartition(*STATE_KEYS)) if count_once else prepare_events(delivered.repartition(*STATE_KEYS))
 
     # Independent writes run as concurrent Spark jobs; each waits only for what it reads.
     with ThreadPoolExecutor(max_workers=3) as pool:
@@ -90,7 +92,7 @@ def backfill(
             warehouse.write_dated, rejected_events(prepared), warehouse.quarantine, "feed_date", dates
         )
         base_date = prior_date or (start - dt.timedelta(days=1))
-        changes = state_changes(prior_state, rollup_activity(accepted_events(prepared)), base_date).checkpoint()
+        changes = stored_once(state_changes(prior_state, rollup_activity(accepted_events(prepared)), base_date))
         whole = warehouse.whole_dates(dates, prior_date)
         versions = pool.submit(warehouse.write_state_versions, changed_versions(changes, dates, whole), dates, whole)
         snapshots.result()

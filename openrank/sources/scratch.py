@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 FALLBACK = "_openrank_checkpoints"
 
@@ -26,3 +26,13 @@ def shared_folder(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder for one job's files."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored_once(df: DataFrame) -> DataFrame:
+    """``df`` as read back from Parquet files, so that several jobs share the work of computing it.
+
+    Unlike a checkpoint, which holds rows uncompressed, this takes little more room than a table.
+    """
+    folder = new_work_folder(df.sparkSession, "stored")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -8,6 +8,7 @@ import pytest
 
 from openrank.plans.backfill import backfill
 from openrank.schemas import SNAPSHOT, USER_STATE
+from openrank.sources.scratch import stored_once
 from openrank.sources.store import StateError, Warehouse
 from openrank.sources.tables import CAMPAIGN_FEED, ENGAGEMENT_EVENTS
 
@@ -79,3 +80,11 @@ def test_a_version_that_rests_on_an_incomplete_one_is_an_error(spark):
     assert store.read_state_before(D2)[1] == D1 and sorted(store.state_versions()) == [D1]
     with pytest.raises(StateError):
         store.read_state_as_of(days[2])
+
+
+def test_work_that_several_jobs_share_is_kept_as_a_table(spark):
+    rows = spark.range(1000).selectExpr("id", "if(id % 7 = 0, null, repeat('tea ', 50)) AS text")
+    kept = stored_once(rows)
+    assert kept.exceptAll(rows).count() == 0 and kept.count() == 1000
+    files = [f.removeprefix("file:").replace("///", "/") for f in kept.inputFiles()]
+    assert all(f.endswith(".parquet") for f in files) and sum(map(os.path.getsize, files)) < 100_000
