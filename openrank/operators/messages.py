@@ -22,7 +22,9 @@ def deliveries(events: DataFrame) -> DataFrame:
     """
     timed = with_event_time(events).where("valid and userId is not null and campaign is not null")
     opens = F.col("action") == OPENED
-    rows = timed.where(opens | (F.col("action") == DELIVERED)).select(*PAIR, "event_date", "event_ts", opens.alias("opens")).distinct()
+    sent_or_opened = timed.where(opens | (F.col("action") == DELIVERED)).select(*PAIR, "event_date", "event_ts", opens.alias("opens"))
+    # Dealt by day at once, the rows stay where they are for the steps within a day.
+    rows = sent_or_opened.repartition(*PAIR, "event_date").distinct()
 
     # The latest delivery of earlier days, for opens before the first one of their day.
     by_day = Window.partitionBy(*PAIR).orderBy("event_date")
