@@ -289,8 +289,8 @@ class Warehouse:
     def erase_stored(self, base: str, column: str) -> list[dt.date]:
         """Take erased users out of the dated folders under ``base``; returns the dates that held any.
 
-        Their other rows are stored apart before a folder is replaced. A folder that a stopped run
-        left incomplete is emptied and stays incomplete.
+        Their other rows are written apart before a folder is replaced, by the tasks that read them, as
+        each file holds one date only. A folder that a stopped run left incomplete is emptied and stays incomplete.
         """
         folders = self._dated(base, column, complete_only=False)
         filled = {day: f for day, f in folders.items() if any(not n.startswith(("_", ".")) for n in fs.list_names(self.spark, f, directories=False))}
@@ -300,8 +300,8 @@ class Warehouse:
         dates = sorted(r[column] for r in self._of_erased(stored, "left_semi").select(column).distinct().collect())
         complete, whole = self._dated(base, column), self._dated(base, column, marker=fs.WHOLE)
         if replaced := [d for d in dates if d in complete]:
-            rest = self.without_erased(stored.where(F.col(column).isin(replaced))).checkpoint()
-            self._write_partitions(rest, base, column, replaced)
+            rest = self.without_erased(stored.where(F.col(column).isin(replaced)))
+            self._write_partitions(rest, base, column, replaced, gathered=True)
             for day in whole.keys() & set(replaced):
                 fs.mark_complete(self.spark, whole[day], fs.WHOLE)
         for day in set(dates) - set(replaced):
@@ -318,7 +318,7 @@ class Warehouse:
         df.drop(column).write.mode("overwrite").parquet(folder)
         return folder
 
-    def _write_partitions(self, df: DataFrame, base: str, column: str, dates, *sort: str) -> list[dt.date]:
+    def _write_partitions(self, df: DataFrame, base: str, column: str, dates, *sort: str, gathered: bool = False) -> list[dt.date]:
         """Replace the partitions of ``dates`` in one job, then mark each of them complete.
 
         Only the given dates are marked, so an incomplete folder left by an
@@ -327,7 +327,7 @@ class Warehouse:
         Spark replaces only partitions that have new ones, so folders whose
         files are still the old ones are overwritten on their own. The rebalance hint lets adaptive
         execution gather each small date into few files and split a large
-        date across many tasks.
+        date across many tasks. Rows that are ``gathered`` by date already are not dealt again.
         """
         days = sorted({_date(d) for d in dates})
         folders = {day: f"{base}/{column}={day.isoformat()}" for day in days}
@@ -338,7 +338,7 @@ class Warehouse:
             return {day: [n for n in fs.list_names(self.spark, f) if not n.startswith(("_", "."))] for day, f in kept.items()}
 
         before = data_files()
-        dealt = df.hint("rebalance", column)
+        dealt = df if gathered else df.hint("rebalance", column)
         (
             (dealt.sortWithinPartitions(column, *sort) if sort else dealt)
             .write.mode("overwrite")

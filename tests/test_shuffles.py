@@ -7,6 +7,8 @@ import datetime as dt
 import tempfile
 
 from openrank import catalog
+from openrank.schemas import USER_STATE
+from openrank.sources.store import Warehouse
 from openrank.sources.tables import TABLE_SCHEMAS
 
 D1, D2 = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
@@ -26,3 +28,17 @@ def test_repeated_records_are_sorted_only_after_they_were_dealt(spark):
     assert sorted((r.feed_date, r.source_file) for r in found.collect()) == [(D1, "a.json"), (D2, "b.json")]
     dealt, as_read = plan(catalog.events_dedup(spark, folder)).split("Exchange", 1)
     assert "Sort" in dealt and "Sort" not in as_read
+
+
+def test_users_are_erased_without_dealing_or_copying_the_other_rows(spark, monkeypatch):
+    store = Warehouse(spark, tempfile.mkdtemp(prefix="openrank-store-"))
+    for day in (D1, D2):
+        store.write_state_version(spark.createDataFrame([("ana", "tea", 1, day), ("ben", "tea", 2, day)], USER_STATE), day)
+    store.list_erased(spark.createDataFrame([("ana",)], "userId string"))
+    written = []
+    write = Warehouse._write_partitions
+    monkeypatch.setattr(Warehouse, "_write_partitions", lambda self, df, *a, **k: written.append((plan(df), k)) or write(self, df, *a, **k))
+    assert store.erase_stored(store.state, "as_of") == [D1, D2]
+    assert [(r.userId, r.open_count) for r in store.read_state_as_of(D2).collect()] == [("ben", 2)]
+    (rest, options), = written
+    assert "FileScan parquet [userId" in rest and options == {"gathered": True}
