@@ -29,6 +29,7 @@ from openrank.operators.events import accepted_events, prepare_events, rejected_
 from openrank.operators.scoring import lookup_exact, rank_report, unmatched_state
 from openrank.operators.state import merge_changed, merge_state
 from openrank.plans.rebuild import as_date
+from openrank.schemas import STATE_KEYS
 from openrank.sources.landing import (
     CAMPAIGN_FEED,
     EVENT_FEED,
@@ -36,6 +37,7 @@ from openrank.sources.landing import (
     read_campaign_files,
     read_event_files,
 )
+from openrank.sources.scratch import stored_once
 from openrank.sources.store import Warehouse
 
 
@@ -90,7 +92,8 @@ def run_daily(
         events = warehouse.take_in(events.withColumn("feed_date", F.lit(day)), [day])
 
     snapshots = unique_snapshots(stamp_snapshots(campaigns, F.lit(day)))
-    prepared = prepare_events(events)
+    # Dealt by user and campaign, the events need no further shuffle up to the merge, nor does the state.
+    prepared = prepare_events(events.repartition(*STATE_KEYS))
     rollup = rollup_activity(accepted_events(prepared))
     whole = bool(warehouse.whole_dates([day], prior_date))
     merged = (merge_state if whole else merge_changed)(prior_state, rollup)
@@ -109,7 +112,7 @@ def run_daily(
         for write in writes:
             write.result()
 
-        state = warehouse.read_state_as_of(day)
+        state = stored_once(warehouse.read_state_as_of(day))
         history = warehouse.read_history(through=day)
         ranking = rank_report(lookup_exact(state, history))
         unmatched = unmatched_state(state, history)

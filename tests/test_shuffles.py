@@ -7,9 +7,11 @@ import datetime as dt
 import tempfile
 
 from openrank import catalog
+from openrank.plans import daily
 from openrank.schemas import USER_STATE
 from openrank.sources.store import Warehouse
 from openrank.sources.tables import TABLE_SCHEMAS
+from tests.test_daily import MON, TUE, world
 
 D1, D2 = dt.date(2024, 3, 1), dt.date(2024, 3, 2)
 
@@ -42,3 +44,12 @@ def test_users_are_erased_without_dealing_or_copying_the_other_rows(spark, monke
     assert [(r.userId, r.open_count) for r in store.read_state_as_of(D2).collect()] == [("ben", 2)]
     (rest, options), = written
     assert "FileScan parquet [userId" in rest and options == {"gathered": True}
+
+
+def test_the_state_is_put_together_once_after_a_daily_run(spark, world):
+    root, landing = world
+    store = Warehouse(spark, f"{root}/store")
+    for day in (MON, TUE):
+        run = daily.run_daily(spark, store, landing, day)
+    assert "Exchange" not in plan(run.state)
+    assert sorted(map(tuple, run.state.collect())) == sorted(map(tuple, store.read_state_as_of(TUE).collect()))
