@@ -1,10 +1,13 @@
 """Messages and how users respond: each open belongs to the latest delivery before it.
 
-Events name no message, so two sequences are matched by time. The work is cut
-by user, campaign and day, so one user with very many events spreads over
-tasks; between days only the latest delivery of each is carried on.
+Events name no message, so two sequences are matched by time. Records are dealt
+once, by user and campaign or by user, and each later step works where they lie. Steps run
+in order of time with running values, so their cost grows with the records of a
+user, never with their square.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,29 +16,21 @@ from openrank.operators.events import DELIVERED, OPENED, with_event_time
 PAIR = ["userId", "campaign"]
 
 
-def deliveries(events: DataFrame) -> DataFrame:
+def deliveries(events: DataFrame, dealt_by: Sequence[str] = PAIR) -> DataFrame:
     """``userId, campaign, delivered_at, opened_at``: every delivery with its earliest open, if any.
 
     Deliveries and opens are distinct by user, campaign and time, so repeated records
     count once. An open at the moment of a delivery belongs to it; one without a
     delivery before it is ignored, as are rows without user, campaign or usable time.
+    ``dealt_by`` names the columns of ``PAIR`` that later steps group by.
     """
     timed = with_event_time(events).where("valid and userId is not null and campaign is not null")
     opens = F.col("action") == OPENED
-    sent_or_opened = timed.where(opens | (F.col("action") == DELIVERED)).select(*PAIR, "event_date", "event_ts", opens.alias("opens"))
-    # Dealt by day at once, the rows stay where they are for the steps within a day.
-    rows = sent_or_opened.repartition(*PAIR, "event_date").distinct()
-
-    # The latest delivery of earlier days, for opens before the first one of their day.
-    by_day = Window.partitionBy(*PAIR).orderBy("event_date")
-    days = rows.groupBy(*PAIR, "event_date").agg(F.max(F.when(~F.col("opens"), F.col("event_ts"))).alias("latest"))
-    before = F.last("latest", ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
-    carried = days.withColumn("carried", before).drop("latest")
-
-    within = Window.partitionBy(*PAIR, "event_date").orderBy("event_ts", "opens")
-    latest = F.last(F.when(~F.col("opens"), F.col("event_ts")), ignorenulls=True).over(within)
-    placed = rows.withColumn("latest", latest).join(carried, [*PAIR, "event_date"])
-    matched = placed.select(*PAIR, F.coalesce("latest", "carried").alias("delivered_at"), F.when(F.col("opens"), F.col("event_ts")).alias("opened_at"))
+    sent_or_opened = timed.where(opens | (F.col("action") == DELIVERED)).select(*PAIR, "event_ts", opens.alias("opens"))
+    rows = sent_or_opened.repartition(*dealt_by).distinct()
+    so_far = Window.partitionBy(*PAIR).orderBy("event_ts", "opens").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = F.last(F.when(~F.col("opens"), F.col("event_ts")), ignorenulls=True).over(so_far)
+    matched = rows.select(*PAIR, latest.alias("delivered_at"), F.when(F.col("opens"), F.col("event_ts")).alias("opened_at"))
     return matched.where("delivered_at is not null").groupBy(*PAIR, "delivered_at").agg(F.min("opened_at").alias("opened_at"))
 
 
@@ -88,19 +83,17 @@ def fatigue(events: DataFrame, days: int = 7) -> DataFrame:
     """``earlier_messages, deliveries, opened, open_share``: how opens depend on messages of the past ``days`` days.
 
     A delivery's earlier messages are those of any campaign to the same user, at most ``days`` days older;
-    those of the same moment don't count for each other. Each delivery adds one to a running count and takes it
-    back when it is too old. The count runs within a user's day; between days only its level is carried on.
+    those of the same moment don't count for each other. Each delivery adds one to a user's running count and
+    takes it back when it is too old.
     """
     at = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("delivered_at"))
-    moments = deliveries(events).groupBy("userId", at.alias("at")).agg(F.count("*").alias("n"), F.count("opened_at").alias("opened"))
+    moments = deliveries(events, ["userId"]).groupBy("userId", at.alias("at")).agg(F.count("*").alias("n"), F.count("opened_at").alias("opened"))
     ends = F.array(
         F.struct("at", F.col("n").alias("change"), "n", "opened"),
         F.struct((F.col("at") + days * DAY).alias("at"), (-F.col("n")).alias("change"), F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("opened")),
     )
-    steps = moments.select("userId", F.inline(ends)).withColumn("day", F.floor(F.col("at") / DAY))
-    before = Window.partitionBy("userId").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    levels = steps.groupBy("userId", "day").agg(F.sum("change").alias("change")).select("userId", "day", F.coalesce(F.sum("change").over(before), F.lit(0)).alias("level"))
-    within = Window.partitionBy("userId", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    placed = steps.withColumn("since", F.coalesce(F.sum("change").over(within), F.lit(0))).where("n > 0").join(levels, ["userId", "day"])
-    counts = placed.groupBy((F.col("level") + F.col("since")).alias("earlier_messages")).agg(F.sum("n").alias("deliveries"), F.sum("opened").alias("opened"))
+    before = Window.partitionBy("userId").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = F.coalesce(F.sum("change").over(before), F.lit(0))
+    placed = moments.select("userId", F.inline(ends)).withColumn("earlier_messages", earlier).where("n > 0")
+    counts = placed.groupBy("earlier_messages").agg(F.sum("n").alias("deliveries"), F.sum("opened").alias("opened"))
     return counts.withColumn("open_share", F.col("opened") / F.col("deliveries"))
