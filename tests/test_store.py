@@ -3,8 +3,10 @@
 import datetime as dt
 import os
 import tempfile
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from openrank.plans.backfill import backfill
 from openrank.schemas import SNAPSHOT, USER_STATE
@@ -88,3 +90,16 @@ def test_work_that_several_jobs_share_is_kept_as_a_table(spark):
     assert kept.exceptAll(rows).count() == 0 and kept.count() == 1000
     files = [f.removeprefix("file:").replace("///", "/") for f in kept.inputFiles()]
     assert all(f.endswith(".parquet") for f in files) and sum(map(os.path.getsize, files)) < 100_000
+
+
+def test_stored_tables_take_less_room_than_their_user_ids(spark):
+    # Made-up users with random ids, as real ones are.
+    n = 50_000
+    state = spark.range(n).selectExpr("md5(cast(id as string)) as userId", "'tea' as campaign", "id as open_count", "date'2024-03-01' as last_event_date")
+    store = Warehouse(spark, tempfile.mkdtemp(prefix="openrank-store-"))
+    day = dt.date(2024, 3, 1)
+    store.write_state_version(state, day)
+    store.write_dated(state.withColumn("report_date", F.lit(day)), store.unmatched, "report_date", [day])
+    for rows in (store.read_state_as_of(day), spark.read.parquet(store.unmatched), stored_once(state)):
+        assert rows.count() == n
+        assert sum(os.path.getsize(urlparse(f).path) for f in rows.inputFiles()) < 32 * n
