@@ -57,6 +57,16 @@ def _compact(day: dt.date) -> str:
     return day.strftime("%Y%m%d")
 
 
+def deal_by_week(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with the rows of a week's dates together, so that each date is written to few files.
+
+    Most of a row is its user's id. Rows that repeat one over several dates lie side by side in
+    the shuffle, which compresses them to less than half of what it takes date by date. The rebalance hint lets
+    adaptive execution join small weeks and split a large one across many tasks.
+    """
+    return df.withColumn("week", F.trunc(column, "week")).hint("rebalance", "week").drop("week")
+
+
 class Warehouse:
     """Paths and typed access to the stored tables and reports under ``root``."""
 
@@ -325,9 +335,7 @@ class Warehouse:
         earlier stopped run is never promoted by accident. A date with no rows
         gets an empty complete folder, also where an earlier run left rows:
         Spark replaces only partitions that have new ones, so folders whose
-        files are still the old ones are overwritten on their own. The rebalance hint lets adaptive
-        execution gather each small date into few files and split a large
-        date across many tasks. Rows that are ``gathered`` by date already are not dealt again.
+        files are still the old ones are overwritten on their own. Rows that are ``gathered`` by date already are not dealt again.
         """
         days = sorted({_date(d) for d in dates})
         folders = {day: f"{base}/{column}={day.isoformat()}" for day in days}
@@ -338,7 +346,7 @@ class Warehouse:
             return {day: [n for n in fs.list_names(self.spark, f) if not n.startswith(("_", "."))] for day, f in kept.items()}
 
         before = data_files()
-        dealt = df if gathered else df.hint("rebalance", column)
+        dealt = df if gathered else deal_by_week(df, column)
         (
             (dealt.sortWithinPartitions(column, *sort) if sort else dealt)
             .write.mode("overwrite")

@@ -6,10 +6,12 @@ All users and events here are made up for the tests.
 import datetime as dt
 import tempfile
 
+from pyspark.sql import functions as F
+
 from openrank import catalog
 from openrank.plans import daily
 from openrank.schemas import USER_STATE
-from openrank.sources.store import Warehouse
+from openrank.sources.store import Warehouse, deal_by_week
 from openrank.sources.tables import TABLE_SCHEMAS
 from tests.test_daily import MON, TUE, world
 
@@ -53,3 +55,19 @@ def test_the_state_is_put_together_once_after_a_daily_run(spark, world):
         run = daily.run_daily(spark, store, landing, day)
     assert "Exchange" not in plan(run.state)
     assert sorted(map(tuple, run.state.collect())) == sorted(map(tuple, store.read_state_as_of(TUE).collect()))
+
+
+def test_a_users_rows_of_one_week_are_dealt_together(spark):
+    monday = dt.date(2024, 3, 4)
+    rows = spark.createDataFrame([("ana", monday + dt.timedelta(days=i)) for i in range(14)], "userId string, report_date date").repartition(3)
+    joining = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(joining, "false")
+    try:
+        dealt = deal_by_week(rows, "report_date")
+        assert dealt.columns == rows.columns
+        tasks = dealt.select("report_date", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.unset(joining)
+    assert len(tasks) == 14
+    for week in (0, 1):
+        assert len({r.task for r in tasks if (r.report_date - monday).days // 7 == week}) == 1
